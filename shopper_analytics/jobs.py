@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import popularity
+from .operators import joins
+from .plans import activity, demographics, features, popularity, profiles, quality
 from .sources import tables
 
 
@@ -60,3 +61,150 @@ def top_sellers_per_gender(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return popularity.top_sellers_per_gender(
         tables.user_log(spark, data_dir), tables.user_info(spark, data_dir), k
     )
+
+
+def _log_info(spark: SparkSession, data_dir: str):
+    return tables.user_log(spark, data_dir), tables.user_info(spark, data_dir)
+
+
+def buyer_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.buyer_gender_share(*_log_info(spark, data_dir))
+
+
+def buyer_gender_share_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gender split written as SQL over the named views user_log and user_info."""
+    return demographics.buyer_shares_sql(
+        spark, *_log_info(spark, data_dir), demographics.BUYER_GENDER_SHARE_SQL
+    )
+
+
+def buyer_age_code_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.buyer_age_code_share(*_log_info(spark, data_dir))
+
+
+def buyer_age_code_share_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.buyer_shares_sql(
+        spark, *_log_info(spark, data_dir), demographics.BUYER_AGE_CODE_SHARE_SQL
+    )
+
+
+def buyer_age_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.buyer_age_band_share(*_log_info(spark, data_dir))
+
+
+def seller_buyer_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.seller_buyer_gender_share(*_log_info(spark, data_dir))
+
+
+def seller_buyer_age_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.seller_buyer_age_band_share(*_log_info(spark, data_dir))
+
+
+def buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.buyer_profiles(*_log_info(spark, data_dir))
+
+
+def distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.distinct_buyers(tables.user_log(spark, data_dir))
+
+
+def profile_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.profile_code_counts(tables.user_info(spark, data_dir))
+
+
+def profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.profile_conflicts(tables.user_info(spark, data_dir))
+
+
+def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.profile_completeness(tables.user_info(spark, data_dir))
+
+
+def users_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.users_without_profile(*_log_info(spark, data_dir))
+
+
+def log_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return joins.join_log_profiles(*_log_info(spark, data_dir))
+
+
+def action_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.action_type_counts(tables.user_log(spark, data_dir))
+
+
+def daily_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_action_counts(tables.user_log(spark, data_dir))
+
+
+def daily_seller_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_seller_engagements(tables.user_log(spark, data_dir))
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_activity_summary(tables.user_log(spark, data_dir))
+
+
+def seller_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.seller_conversion(tables.user_log(spark, data_dir))
+
+
+def item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.item_conversion(tables.user_log(spark, data_dir))
+
+
+def pair_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.pair_activity_span(tables.user_log(spark, data_dir))
+
+
+def repeated_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_log_rows(tables.user_log(spark, data_dir))
+
+
+def log_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.log_field_quality(tables.user_log(spark, data_dir))
+
+
+def pair_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.pair_action_counts(tables.user_log(spark, data_dir))
+
+
+def pair_features_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, info = _log_info(spark, data_dir)
+    return features.pair_features_train(tables.train_pairs(spark, data_dir), log, info)
+
+
+def pair_features_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, info = _log_info(spark, data_dir)
+    return features.pair_features_test(tables.test_pairs(spark, data_dir), log, info)
+
+
+def pair_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.pair_feature_vectors(pair_features_train(spark, data_dir))
+
+
+def preview_pair_features(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return features.preview_pair_features(pair_features_train(spark, data_dir), n)
+
+
+def pairs_without_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.pairs_without_activity(
+        tables.train_pairs(spark, data_dir),
+        tables.test_pairs(spark, data_dir),
+        tables.user_log(spark, data_dir),
+    )
+
+
+def merchant_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.merchant_repeat_rate(tables.train_pairs(spark, data_dir))
+
+
+def repeat_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.repeat_rate_by_age_band(
+        tables.train_pairs(spark, data_dir), tables.user_info(spark, data_dir)
+    )
+
+
+def repeat_rate_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.repeat_rate_by_activity(
+        tables.train_pairs(spark, data_dir), tables.user_log(spark, data_dir)
+    )

@@ -56,3 +56,9 @@ def attach_profile(pairs: DataFrame, info: DataFrame) -> DataFrame:
 def attach_pair_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     """Add per shopper-merchant counts on the two-column key; pairs with no actions stay."""
     return pairs.join(counts, ["user_id", "merchant_id"], "left")
+
+
+LOG_WITH_PROFILES_SQL = """
+SELECT l.user_id, l.item_id, l.cat_id, l.seller_id, l.brand_id, l.time_stamp, l.action_type, i.age_range, i.gender
+FROM user_log l JOIN user_info i ON l.user_id = i.user_id
+"""
