@@ -6,10 +6,15 @@ DataFrames and know nothing of where the data lives.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from . import session
+
 from .operators import joins
-from .plans import activity, demographics, features, popularity, profiles, quality
+from .plans import activity, delivery, demographics, features, ingest, models, popularity, profiles, quality, reports
 from .sources import tables
 
 
@@ -208,3 +213,108 @@ def repeat_rate_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.repeat_rate_by_activity(
         tables.train_pairs(spark, data_dir), tables.user_log(spark, data_dir)
     )
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    return session.cut_lineage(df)
+
+
+def _fit_split(spark: SparkSession, data_dir: str, which):
+    return models.fit_on_split(pair_features_train(spark, data_dir), which=which, materialize=_materialize)
+
+
+def train_holdout_split(spark: SparkSession, data_dir: str, fraction: float = 0.7, seed: int = 1) -> DataFrame:
+    return models.split_rows(pair_features_train(spark, data_dir), fraction, seed)
+
+
+def repeat_buyer_lr_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fit_split(spark, data_dir, [models.LOGISTIC])
+    return models.model_weights(fitted.logistic, models.LOGISTIC)
+
+
+def repeat_buyer_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fit_split(spark, data_dir, [models.SVM])
+    return models.model_weights(fitted.svm, models.SVM)
+
+
+def repeat_buyer_lr_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fit_split(spark, data_dir, [models.LOGISTIC])
+    return models.predictions(fitted.logistic, pair_features_test(spark, data_dir))
+
+
+def repeat_buyer_svm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fit_split(spark, data_dir, [models.SVM])
+    return models.predictions(fitted.svm, pair_features_test(spark, data_dir))
+
+
+def repeat_buyer_lr_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = _fit_split(spark, data_dir, [models.LOGISTIC])
+    return models.probabilities(fitted.logistic, pair_features_test(spark, data_dir))
+
+
+def repeat_buyer_lr_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.lr_holdout_metrics(_fit_split(spark, data_dir, [models.LOGISTIC]))
+
+
+def repeat_buyer_svm_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.svm_holdout_error(_fit_split(spark, data_dir, [models.SVM]))
+
+
+def repeat_buyer_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.model_comparison(_fit_split(spark, data_dir, [models.LOGISTIC, models.SVM]))
+
+
+def repeat_buyer_lr_scores_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = models.fit_all_logistic(pair_features_train(spark, data_dir))
+    return models.probabilities(model, pair_features_test(spark, data_dir))
+
+
+def repeat_buyer_svm_weights_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.feature_weights(models.fit_all_svm(pair_features_train(spark, data_dir)))
+
+
+def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.parse_log_lines(tables.raw_lines(spark, data_dir))
+
+
+def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.quarantine_log_lines(tables.raw_lines(spark, data_dir))
+
+
+def parse_profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.parse_profile_lines(tables.raw_lines(spark, data_dir))
+
+
+def infer_delivery_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.infer_delivery_schema(tables.raw_lines(spark, data_dir))
+
+
+def top_items_from_text(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return delivery.top_items_from_text(tables.raw_lines(spark, data_dir), k)
+
+
+def top_sellers_young_from_delivery(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return delivery.top_sellers_young_from_delivery(tables.raw_lines(spark, data_dir), k)
+
+
+def _delivery_tables(spark: SparkSession, data_dir: str):
+    """Durable table locations for one delivery folder, under the shared checkpoint folder."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    root = session.durable_path(spark, "delivery-loads", tag)
+    return os.path.join(root, "actions"), os.path.join(root, "quarantine")
+
+
+def ingest_log_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, quarantine = _delivery_tables(spark, data_dir)
+    return ingest.ingest_log_delivery(tables.raw_lines(spark, data_dir), table, quarantine).loaded
+
+
+def ranking_report_lines(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return reports.ranking_report_lines(top_items_report(spark, data_dir, k), "item_id")
+
+
+def buyer_share_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, info = _log_info(spark, data_dir)
+    return reports.buyer_share_report_lines(
+        demographics.buyer_gender_share(log, info), demographics.buyer_age_band_share(log, info)
+    )
