@@ -11,11 +11,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import session
+from . import schemas, session
 
 from .operators import joins
 from .plans import activity, delivery, demographics, features, ingest, models, popularity, profiles, quality, reports
 from .sources import tables
+from .streaming import io as stream_io
+from .streaming import jobs as stream_jobs
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,3 +320,67 @@ def buyer_share_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.buyer_share_report_lines(
         demographics.buyer_gender_share(log, info), demographics.buyer_age_band_share(log, info)
     )
+
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str):
+    """Checkpoint and output folders of one streaming job over one data folder."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    root = session.durable_path(spark, "streams", name, tag)
+    return os.path.join(root, "checkpoint"), os.path.join(root, "output")
+
+
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_io.stream_files(spark, tables.table_path(data_dir, "user_log"), schemas.USER_LOG)
+
+
+def stream_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_paths(spark, data_dir, "item_popularity")
+    stream_jobs.run_to_end(stream_jobs.start_item_popularity(_log_stream(spark, data_dir), checkpoint, output))
+    return stream_jobs.read_item_popularity(spark, output)
+
+
+def stream_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_paths(spark, data_dir, "top_items")
+    stream_jobs.run_to_end(stream_jobs.start_top_items(_log_stream(spark, data_dir), checkpoint, output))
+    return stream_jobs.read_top_items(spark, output)
+
+
+def stream_top_sellers_young(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_paths(spark, data_dir, "top_sellers_young")
+    query = stream_jobs.start_top_sellers_young(
+        _log_stream(spark, data_dir), tables.user_info(spark, data_dir), checkpoint, output
+    )
+    stream_jobs.run_to_end(query)
+    return stream_jobs.read_top_sellers(spark, output)
+
+
+def stream_buyer_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_paths(spark, data_dir, "buyer_gender_share")
+    query = stream_jobs.start_buyer_gender_share(
+        _log_stream(spark, data_dir), tables.user_info(spark, data_dir), checkpoint, output
+    )
+    stream_jobs.run_to_end(query)
+    return stream_jobs.read_gender_shares(spark, output)
+
+
+def stream_daily_seller_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_paths(spark, data_dir, "daily_seller_engagements")
+    stream_jobs.run_to_end(
+        stream_jobs.start_daily_seller_engagements(_log_stream(spark, data_dir), checkpoint, output)
+    )
+    return stream_jobs.read_daily_seller_engagements(spark, output)
+
+
+def stream_pair_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_paths(spark, data_dir, "pair_action_counts")
+    stream_jobs.run_to_end(stream_jobs.start_pair_action_counts(_log_stream(spark, data_dir), checkpoint, output))
+    return stream_jobs.read_pair_action_counts(spark, output)
+
+
+def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_paths(spark, data_dir, "ingest_log_lines")
+    table = os.path.join(output, "actions")
+    quarantine = os.path.join(output, "quarantine")
+    raw = stream_io.stream_files(spark, tables.table_path(data_dir, "raw_lines"), schemas.RAW_LINES)
+    stream_jobs.run_to_end(stream_jobs.start_ingest_log_lines(raw, checkpoint, table, quarantine))
+    return stream_jobs.read_ingested(spark, table)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions import codes
 from ..functions import text as T
+from .demographics import BUYER_AGE_BAND_SHARE_SQL, BUYER_GENDER_SHARE_SQL
+from .popularity import TOP_ITEMS_SQL
 
 
 def ranking_report_lines(ranked: DataFrame, key: str = "item_id", count: str = "popularity") -> DataFrame:
@@ -41,9 +43,6 @@ def buyer_share_report_lines(gender_share: DataFrame, band_share: DataFrame) ->
     return gender.unionByName(bands).withColumn("share_text", T.share_text("proportion"))
 
 
-from .demographics import BUYER_AGE_BAND_SHARE_SQL, BUYER_GENDER_SHARE_SQL  # noqa: E402
-from .popularity import TOP_ITEMS_SQL  # noqa: E402
-
 RANKING_REPORT_LINES_SQL = """
 SELECT rank,
        CAST(rank AS VARCHAR) || ': ' || CAST(item_id AS VARCHAR) || ', ' || chr(9) || CAST(popularity AS VARCHAR)
