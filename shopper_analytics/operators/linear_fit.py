@@ -32,6 +32,9 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STEP_CANDIDATES = np.array([2.0**-k for k in range(0, 20)])
+ROWS_PER_PARTITION = 500_000
+POLISH_FROM_WIDTH = 0.1
+WEIGHT_TOLERANCE = 1e-6
 
 
 def _batch_arrays(pdf: pd.DataFrame, dim: int):
@@ -77,6 +80,89 @@ def _candidate_sums(beta, step, dim, loss, width):
     return run
 
 
+def _margin_split(beta, dim, tau, limit):
+    """Per partition: the hinge sum over rows inside the margin and the rows on it.
+
+    Rows with margin s * x.beta below 1 - tau are inside (their hinge is
+    active), above 1 + tau outside, and the rest lie on the margin. Emits one
+    'sum' row and at most ``limit`` 'edge' rows (x, sign, weight); a
+    partition with more edge rows emits an 'overflow' row instead.
+    """
+
+    def run(batches):
+        inside = np.zeros(dim)
+        edges = []
+        count = 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x, y, w = _batch_arrays(pdf, dim)
+            sign = 2 * y - 1
+            margin = sign * (x @ beta)
+            active = margin < 1 - tau
+            inside += x[active].T @ (w[active] * sign[active])
+            on = ~active & (margin <= 1 + tau)
+            count += int(on.sum())
+            if count <= limit:
+                for xi, si, wi in zip(x[on], sign[on], w[on]):
+                    edges.append(list(xi) + [si, wi])
+        rows = [("sum", inside.tolist())]
+        if count > limit:
+            rows.append(("overflow", [float(count)]))
+        else:
+            rows.extend(("edge", e) for e in edges)
+        yield pd.DataFrame({"kind": [r[0] for r in rows], "v": [r[1] for r in rows]})
+
+    return run
+
+
+def _closest_in_box(b: np.ndarray, target: np.ndarray, iterations: int = 20_000) -> float:
+    """min over a in [0, 1]^m of |b a - target| (accelerated projected gradient).
+
+    b is d x m with d the (small) number of features; returns the smallest
+    residual norm reached.
+    """
+    m = b.shape[1]
+    lipschitz = float(np.linalg.norm(b, 2) ** 2) or 1.0
+    a = np.full(m, 0.5)
+    z = a.copy()
+    t = 1.0
+    best = float(np.linalg.norm(b @ a - target))
+    for _ in range(iterations):
+        grad = b.T @ (b @ z - target)
+        nxt = np.clip(z - grad / lipschitz, 0.0, 1.0)
+        t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
+        z = nxt + (t - 1) / t_next * (nxt - a)
+        a, t = nxt, t_next
+        best = min(best, float(np.linalg.norm(b @ a - target)))
+        if best == 0.0:
+            break
+    return best
+
+
+def _kkt_check(beta, candidate, dim, tau, tol):
+    """Per partition: count rows whose side of the margin under ``candidate`` breaks the assumption."""
+
+    def run(batches):
+        bad = 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x, y, w = _batch_arrays(pdf, dim)
+            sign = 2 * y - 1
+            before = sign * (x @ beta)
+            after = sign * (x @ candidate)
+            inside = before < 1 - tau
+            outside = before > 1 + tau
+            edge = ~inside & ~outside
+            bad += int((inside & (after > 1 + tol)).sum())
+            bad += int((outside & (after < 1 - tol)).sum())
+            bad += int((edge & (np.abs(after - 1) > tol)).sum())
+        yield pd.DataFrame({"v": [[float(bad)]]})
+
+    return run
+
+
 @dataclass
 class LinearFit:
     """Fitted weights, with the objective value and the number of Newton steps taken."""
@@ -114,6 +200,46 @@ class _Problem:
     def at(self, beta):
         return self.along(beta, np.zeros(self.dim))[0]
 
+    def polish_hinge(self, beta, tau: float, limit: int = 10_000):
+        """The hinge optimum (to within WEIGHT_TOLERANCE) if the margin sets seen at ``beta`` are final.
+
+        With I the rows inside the margin and E the rows on it, optimality
+        needs reg * N * w = sum_I c s x + sum_E a c s x with 0 <= a <= 1 and
+        s x.w = 1 on E. The weights solving that small system are unique;
+        one more pass checks that every row lies on its assumed side, and the
+        multipliers' fit bounds the remaining distance to the optimum.
+        Returns None when any check fails.
+        """
+        d = self.dim
+        parts = self.data.mapInPandas(_margin_split(beta, d, tau, limit), "kind string, v array<double>").collect()
+        if any(r["kind"] == "overflow" for r in parts):
+            return None
+        inside = np.sum([np.array(r["v"]) for r in parts if r["kind"] == "sum"], axis=0)
+        edges = np.array([r["v"] for r in parts if r["kind"] == "edge"], dtype=float).reshape(-1, d + 2)
+        if len(edges) > limit:
+            return None
+        scale = self.reg * self.total
+        if len(edges) == 0:
+            candidate = inside / scale
+        else:
+            x, sign, weight = edges[:, :d], edges[:, d], edges[:, d + 1]
+            b = (x * (weight * sign)[:, None]).T
+            c = x * sign[:, None]
+            a, *_ = np.linalg.lstsq(c @ b, scale - c @ inside, rcond=None)
+            # Every solution a gives the same weights, since b = c.T diag(weight).
+            candidate = (inside + b @ a) / scale
+            if np.abs(c @ candidate - 1).max() > 1e-9:
+                return None
+            # With every row on its assumed side, any a in the box gives the
+            # subgradient (scale * w - inside - b a) / N; strong convexity then
+            # bounds the distance to the optimum by its norm / reg.
+            if _closest_in_box(b, scale * candidate - inside) > WEIGHT_TOLERANCE * scale:
+                return None
+        checks = self.data.mapInPandas(_kkt_check(beta, candidate, d, tau, 1e-9), "v array<double>").collect()
+        if sum(r["v"][0] for r in checks) > 0:
+            return None
+        return candidate
+
 
 def _direction(g, h, dim):
     # A tiny diagonal shift keeps the solve defined when features are collinear.
@@ -150,7 +276,7 @@ def fit_linear(
     loss: str = "logistic",
     reg: float = 0.0,
     max_steps: int = 100,
-    tol: float = 1e-13,
+    tol: float = 1e-11,
     final_width: float = 1e-7,
     shrink: float = 0.1,
 ) -> LinearFit:
@@ -162,7 +288,11 @@ def fit_linear(
     """
     if loss not in ("logistic", "hinge"):
         raise ValueError("loss must be 'logistic' or 'hinge'")
-    cached = data.select("x", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = data.select("x", "label", "weight")
+    # Few, large partitions: a Newton pass costs a task per partition.
+    distinct_rows = rows.count()
+    rows = rows.coalesce(max(1, -(-distinct_rows // ROWS_PER_PARTITION)))
+    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         problem = _Problem(cached, dim, loss, reg)
         beta = np.zeros(dim)
@@ -178,6 +308,11 @@ def fit_linear(
             problem.width = width
             beta, used = _newton(problem, beta, max_steps - steps, tol, history)
             steps += used
+            if loss == "hinge" and reg > 0 and width <= POLISH_FROM_WIDTH:
+                exact = problem.polish_hinge(beta, tau=10 * width)
+                if exact is not None:
+                    beta = exact
+                    break
             if steps >= max_steps:
                 break
         if loss == "hinge":

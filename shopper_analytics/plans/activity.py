@@ -18,11 +18,14 @@ from ..functions import codes
 def action_type_counts(log: DataFrame) -> DataFrame:
     """action_type, actions, users, share for every action code present, null included.
 
-    The share is over all log rows; its window spans the handful of codes.
+    Rows are first counted per (code, shopper), then per code, which gives
+    the distinct shoppers without expanding the rows. The share is over all
+    log rows; its window spans the handful of codes.
     """
-    counts = log.groupBy("action_type").agg(
-        F.count(F.lit(1)).alias("actions"),
-        F.count_distinct("user_id").alias("users"),
+    per_user = log.groupBy("action_type", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_user.groupBy("action_type").agg(
+        F.sum("n").cast("long").alias("actions"),
+        F.count("user_id").alias("users"),
     )
     total = F.sum("actions").over(Window.partitionBy())
     return counts.withColumn("share", F.col("actions") / total)
@@ -51,39 +54,74 @@ def daily_seller_engagements(log: DataFrame) -> DataFrame:
     )
 
 
-def user_activity_summary(log: DataFrame) -> DataFrame:
-    """Per shopper: actions by type, distinct items, sellers and days, first and last day."""
-    a = F.col("action_type")
-    day = codes.day_of()
+def _distinct_per_user(rows: DataFrame, col: str, name: str) -> DataFrame:
+    """user_id and the number of distinct non-null values of ``col``, by two plain groupings."""
     return (
-        log.where(F.col("user_id").isNotNull())
-        .withColumn("day", day)
+        rows.where(F.col(col).isNotNull())
+        .groupBy("user_id", col)
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("actions"),
-            F.count_if(a == codes.CLICK).alias("clicks"),
-            F.count_if(a == codes.CART).alias("carts"),
-            F.count_if(a == codes.PURCHASE).alias("purchases"),
-            F.count_if(a == codes.FAVOURITE).alias("favourites"),
-            F.count_if(a.isNull() | ~a.isin(*codes.ACTION_CODES)).alias("other_actions"),
-            F.count_distinct("item_id").alias("items"),
-            F.count_distinct("seller_id").alias("sellers"),
-            F.count_distinct("day").alias("active_days"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
+        .agg(F.count(F.lit(1)).alias(name))
+    )
+
+
+def user_activity_summary(log: DataFrame) -> DataFrame:
+    """Per shopper: actions by type, distinct items, sellers and days, first and last day.
+
+    The counts come from one grouped aggregate; each distinct count is its
+    own two-level aggregate. All four results are hash partitioned on
+    user_id, so the joins that put them side by side add no shuffle.
+    """
+    a = F.col("action_type")
+    rows = log.where(F.col("user_id").isNotNull()).withColumn("day", codes.day_of())
+    counts = rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.count_if(a == codes.CLICK).alias("clicks"),
+        F.count_if(a == codes.CART).alias("carts"),
+        F.count_if(a == codes.PURCHASE).alias("purchases"),
+        F.count_if(a == codes.FAVOURITE).alias("favourites"),
+        F.count_if(a.isNull() | ~a.isin(*codes.ACTION_CODES)).alias("other_actions"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    joined = (
+        counts.join(_distinct_per_user(rows, "item_id", "items"), "user_id", "left")
+        .join(_distinct_per_user(rows, "seller_id", "sellers"), "user_id", "left")
+        .join(_distinct_per_user(rows, "day", "active_days"), "user_id", "left")
+    )
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        "user_id",
+        "actions",
+        "clicks",
+        "carts",
+        "purchases",
+        "favourites",
+        "other_actions",
+        F.coalesce("items", zero).alias("items"),
+        F.coalesce("sellers", zero).alias("sellers"),
+        F.coalesce("active_days", zero).alias("active_days"),
+        "first_day",
+        "last_day",
     )
 
 
 def seller_conversion(log: DataFrame) -> DataFrame:
-    """seller_id, visitors, buyers, conversion = buyers / visitors (distinct shoppers)."""
-    buyer = F.when(F.col("action_type") == codes.PURCHASE, F.col("user_id"))
-    return (
+    """seller_id, visitors, buyers, conversion = buyers / visitors (distinct shoppers).
+
+    One (seller, shopper) row with a bought flag, then one row per seller:
+    two plain groupings instead of two distinct counts.
+    """
+    per_visitor = (
         log.where(F.col("seller_id").isNotNull())
-        .groupBy("seller_id")
+        .groupBy("seller_id", "user_id")
+        .agg(F.max((F.col("action_type") == codes.PURCHASE).cast("int")).alias("bought"))
+    )
+    return (
+        per_visitor.groupBy("seller_id")
         .agg(
-            F.count_distinct("user_id").alias("visitors"),
-            F.count_distinct(buyer).alias("buyers"),
+            F.count("user_id").alias("visitors"),
+            F.count_if(F.col("user_id").isNotNull() & (F.col("bought") == 1)).alias("buyers"),
         )
         .withColumn("conversion", F.try_divide(F.col("buyers"), F.col("visitors")).cast("double"))
     )
@@ -107,17 +145,22 @@ def item_conversion(log: DataFrame) -> DataFrame:
 
 
 def pair_activity_span(log: DataFrame) -> DataFrame:
-    """Per (user_id, merchant_id): first_day, last_day, active_days and actions with a day."""
-    return (
+    """Per (user_id, merchant_id): first_day, last_day, active_days and actions with a day.
+
+    Counted per (shopper, merchant, day) first, so the distinct days are the
+    rows of the second grouping.
+    """
+    per_day = (
         log.withColumn("day", codes.day_of())
         .where(F.col("day").isNotNull())
-        .groupBy("user_id", F.col("seller_id").alias("merchant_id"))
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count_distinct("day").alias("active_days"),
-            F.count(F.lit(1)).alias("actions"),
-        )
+        .groupBy("user_id", F.col("seller_id").alias("merchant_id"), "day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_day.groupBy("user_id", "merchant_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("n").cast("long").alias("actions"),
     )
 
 

@@ -27,9 +27,10 @@ def profile_code_counts(info: DataFrame) -> DataFrame:
             )
         ).alias("kv"),
     ).select("user_id", "kv.attribute", "kv.code")
-    return long.groupBy("attribute", "code").agg(
-        F.count(F.lit(1)).alias("profile_rows"),
-        F.count_distinct("user_id").alias("users"),
+    per_user = long.groupBy("attribute", "code", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("attribute", "code").agg(
+        F.sum("n").cast("long").alias("profile_rows"),
+        F.count("user_id").alias("users"),
     )
 
 
