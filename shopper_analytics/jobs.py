@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import schemas, session
 
 from .operators import joins
-from .plans import activity, delivery, demographics, features, ingest, models, popularity, profiles, quality, reports
+from .plans import activity, approx, delivery, demographics, features, ingest, models, popularity, profiles, quality, reports
 from .sources import tables
 from .streaming import io as stream_io
 from .streaming import jobs as stream_jobs
@@ -384,3 +384,19 @@ def stream_ingest_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = stream_io.stream_files(spark, tables.table_path(data_dir, "raw_lines"), schemas.RAW_LINES)
     stream_jobs.run_to_end(stream_jobs.start_ingest_log_lines(raw, checkpoint, table, quarantine))
     return stream_jobs.read_ingested(spark, table)
+
+
+def approx_distinct_buyers_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_per_seller(tables.user_log(spark, data_dir))
+
+
+def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_users_per_day(tables.user_log(spark, data_dir))
+
+
+def approx_item_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_item_popularity_quantiles(tables.user_log(spark, data_dir))
+
+
+def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_items(tables.user_log(spark, data_dir))
