@@ -378,3 +378,19 @@ def fit_all_svm(train_features: DataFrame, max_steps: int = 200) -> LinearClassi
 def feature_weights(model) -> DataFrame:
     """position, feature, weight of a fitted model."""
     return model_weights(model, "model").select("position", "feature", "weight")
+
+
+def predict_pairs_lr(train: DataFrame, test: DataFrame, log: DataFrame, info: DataFrame, materialize=None) -> DataFrame:
+    """user_id, merchant_id, prediction: logistic regression fitted on 70% of the labelled pairs."""
+    from .features import pair_features_test, pair_features_train
+
+    fitted = fit_on_split(pair_features_train(train, log, info), which=[LOGISTIC], materialize=materialize)
+    return predictions(fitted.logistic, pair_features_test(test, log, info))
+
+
+def predict_pairs_svm(train: DataFrame, test: DataFrame, log: DataFrame, info: DataFrame, materialize=None) -> DataFrame:
+    """user_id, merchant_id, prediction: linear SVM fitted on the same 70% of the labelled pairs."""
+    from .features import pair_features_test, pair_features_train
+
+    fitted = fit_on_split(pair_features_train(train, log, info), which=[SVM], materialize=materialize)
+    return predictions(fitted.svm, pair_features_test(test, log, info))

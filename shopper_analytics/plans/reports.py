@@ -23,6 +23,18 @@ def ranking_report_lines(ranked: DataFrame, key: str = "item_id", count: str = "
     )
 
 
+def format_shares(shares: DataFrame, group: str) -> DataFrame:
+    """Label each share row in words and add its proportion as four-decimal text.
+
+    ``group`` is 'gender' (labels 'female' and 'male') or 'age_band' (the
+    band label itself).
+    """
+    label = codes.gender_label(group) if group == "gender" else F.col(group)
+    return shares.select(
+        label.alias("label"), "buyers", "proportion", T.share_text("proportion").alias("share_text")
+    )
+
+
 def buyer_share_report_lines(gender_share: DataFrame, band_share: DataFrame) -> DataFrame:
     """report, label, buyers, proportion, share_text for gender and age-band shares.
 

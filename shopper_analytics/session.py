@@ -7,6 +7,7 @@ checkpoint folder, read from the session setting ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,19 @@ def build_session(app_name: str = "shopper-analytics", master: str | None = None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; raises when none is set."""
+    """The shared checkpoint folder named by the session.
+
+    On a cluster the session must name one (``spark.checkpoint.dir``) that
+    every executor reaches; this raises otherwise. A local-mode session,
+    whose executors share the driver's disk, gets a fresh temporary folder
+    recorded in its settings when it names none.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="shopper-analytics-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach before running this job"
