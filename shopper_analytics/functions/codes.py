@@ -102,19 +102,16 @@ def day_of(time_stamp="time_stamp") -> Column:
     return F.when(is_calendar_mmdd(t), t)
 
 
-def round_half_up(numerator, denominator, digits: int = 4) -> Column:
-    """numerator / denominator rounded half up, in exact integer arithmetic.
+def round_half_up(numerator: str, denominator: str, digits: int = 4) -> Column:
+    """numerator / denominator rounded half up to ``digits`` decimals, in exact integer arithmetic.
 
-    Floating-point rounding of a ratio such as 57/800 can fall either side of
-    the half; integer division of the scaled ratio cannot. Both inputs are
-    non-negative counts; a zero denominator gives null.
+    Both arguments name non-negative integer columns. Floating-point rounding
+    of a ratio such as 57/800 can fall either side of the half; integer
+    division of the scaled ratio cannot. A zero denominator gives null.
     """
-    n = col_of(numerator).cast("long")
-    d = col_of(denominator).cast("long")
     scale = 10**digits
-    q = F.when(d > 0, F.floor((n * (2 * scale) + d) / (d * 2)))
-    # floor of a double quotient can be off by one for very large counts; fix it exactly.
-    q = q.cast("long")
-    q = F.when((q * d * 2) > (n * (2 * scale) + d), q - 1).otherwise(q)
-    q = F.when(((q + 1) * d * 2) <= (n * (2 * scale) + d), q + 1).otherwise(q)
-    return q / F.lit(float(scale))
+    n = f"CAST(`{numerator}` AS BIGINT)"
+    d = f"CAST(`{denominator}` AS BIGINT)"
+    return F.expr(
+        f"CASE WHEN {d} > 0 THEN (({n} * {2 * scale} + {d}) div ({d} * 2)) / {float(scale)}D END"
+    )

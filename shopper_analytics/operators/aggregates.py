@@ -77,8 +77,12 @@ def share_of_total(
     With ``within`` (e.g. ``seller_id``) the window is partitioned and scales.
     """
     w = Window.partitionBy(*within)
-    total = F.sum(count_col).over(w)
-    return counts.withColumn(name, codes.round_half_up(F.col(count_col), total, digits))
+    total = "__total"
+    return (
+        counts.withColumn(total, F.sum(count_col).over(w))
+        .withColumn(name, codes.round_half_up(count_col, total, digits))
+        .drop(total)
+    )
 
 
 def merge_age_bands(code_counts: DataFrame, count_col: str = "buyers") -> DataFrame:

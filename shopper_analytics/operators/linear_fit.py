@@ -2,9 +2,10 @@
 
 Each Newton step is one distributed pass: every partition sums its rows'
 contributions to the objective, the gradient and the (d x d) Hessian of a
-weighted loss at the current weights (numpy over Arrow batches), and only
-those partial sums, one short vector per partition, reach the driver, which
-adds them and solves the d x d system. Step lengths are chosen from a batch
+weighted loss at the current weights, and the partial sums are added up in a
+tree on the executors, so only one short vector reaches the driver, which
+solves the d x d system. The rows are turned once into one numpy block per
+partition and kept cached, so each pass is plain array arithmetic. Step lengths are chosen from a batch
 of candidates evaluated in one more pass. With d = 6 features this reaches
 the optimum itself in tens of steps, where first-order solvers stop near it.
 
@@ -22,7 +23,6 @@ import sys
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +35,7 @@ STEP_CANDIDATES = np.array([2.0**-k for k in range(0, 20)])
 ROWS_PER_PARTITION = 500_000
 POLISH_FROM_WIDTH = 0.1
 WEIGHT_TOLERANCE = 1e-6
-
-
-def _batch_arrays(pdf: pd.DataFrame, dim: int):
-    x = np.asarray(pdf["x"].tolist(), dtype=float).reshape(-1, dim)
-    return x, pdf["label"].to_numpy(dtype=float), pdf["weight"].to_numpy(dtype=float)
+STAGE_TOLERANCE = 1e-7
 
 
 def _loss_terms(z: np.ndarray, y: np.ndarray, loss: str, width: float):
@@ -59,59 +55,51 @@ def _loss_terms(z: np.ndarray, y: np.ndarray, loss: str, width: float):
 
 
 def _candidate_sums(beta, step, dim, loss, width):
-    """Per partition: objective, gradient and Hessian sums at beta - t * step for every candidate t."""
+    """Per block: objective, gradient and Hessian sums at beta - t * step for every candidate t."""
     size = 1 + dim + dim * dim
 
-    def run(batches):
+    def run(block):
+        x, y, w = block
         acc = np.zeros((len(STEP_CANDIDATES), size))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x, y, w = _batch_arrays(pdf, dim)
-            z0 = x @ beta
-            dz = x @ step
-            for k, t in enumerate(STEP_CANDIDATES):
-                value, d1, d2 = _loss_terms(z0 - t * dz, y, loss, width)
-                acc[k, 0] += float(w @ value)
-                acc[k, 1 : 1 + dim] += x.T @ (w * d1)
-                acc[k, 1 + dim :] += ((x * (w * d2)[:, None]).T @ x).ravel()
-        yield pd.DataFrame({"v": [acc.ravel().tolist()]})
+        z0 = x @ beta
+        dz = x @ step
+        for k, t in enumerate(STEP_CANDIDATES):
+            value, d1, d2 = _loss_terms(z0 - t * dz, y, loss, width)
+            acc[k, 0] = float(w @ value)
+            acc[k, 1 : 1 + dim] = x.T @ (w * d1)
+            acc[k, 1 + dim :] = ((x * (w * d2)[:, None]).T @ x).ravel()
+        return acc
 
     return run
 
 
-def _margin_split(beta, dim, tau, limit):
-    """Per partition: the hinge sum over rows inside the margin and the rows on it.
+def _to_blocks(rows, dim):
+    """One (x, label, weight) numpy block per partition."""
+    xs, ys, ws = [], [], []
+    for r in rows:
+        xs.append(r["x"])
+        ys.append(r["label"])
+        ws.append(r["weight"])
+    if xs:
+        yield (np.asarray(xs, dtype=float).reshape(-1, dim), np.asarray(ys, dtype=float), np.asarray(ws, dtype=float))
+
+
+def _margin_split(beta, tau):
+    """Per block: the hinge sum over rows inside the margin, and the rows on it.
 
     Rows with margin s * x.beta below 1 - tau are inside (their hinge is
-    active), above 1 + tau outside, and the rest lie on the margin. Emits one
-    'sum' row and at most ``limit`` 'edge' rows (x, sign, weight); a
-    partition with more edge rows emits an 'overflow' row instead.
+    active), above 1 + tau outside, and the rest lie on the margin.
     """
 
-    def run(batches):
-        inside = np.zeros(dim)
-        edges = []
-        count = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x, y, w = _batch_arrays(pdf, dim)
-            sign = 2 * y - 1
-            margin = sign * (x @ beta)
-            active = margin < 1 - tau
-            inside += x[active].T @ (w[active] * sign[active])
-            on = ~active & (margin <= 1 + tau)
-            count += int(on.sum())
-            if count <= limit:
-                for xi, si, wi in zip(x[on], sign[on], w[on]):
-                    edges.append(list(xi) + [si, wi])
-        rows = [("sum", inside.tolist())]
-        if count > limit:
-            rows.append(("overflow", [float(count)]))
-        else:
-            rows.extend(("edge", e) for e in edges)
-        yield pd.DataFrame({"kind": [r[0] for r in rows], "v": [r[1] for r in rows]})
+    def run(block):
+        x, y, w = block
+        sign = 2 * y - 1
+        margin = sign * (x @ beta)
+        active = margin < 1 - tau
+        inside = x[active].T @ (w[active] * sign[active])
+        on = ~active & (margin <= 1 + tau)
+        edges = np.column_stack([x[on], sign[on], w[on]])
+        return inside, edges
 
     return run
 
@@ -140,25 +128,19 @@ def _closest_in_box(b: np.ndarray, target: np.ndarray, iterations: int = 20_000)
     return best
 
 
-def _kkt_check(beta, candidate, dim, tau, tol):
-    """Per partition: count rows whose side of the margin under ``candidate`` breaks the assumption."""
-
-    def run(batches):
-        bad = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x, y, w = _batch_arrays(pdf, dim)
-            sign = 2 * y - 1
-            before = sign * (x @ beta)
-            after = sign * (x @ candidate)
-            inside = before < 1 - tau
-            outside = before > 1 + tau
-            edge = ~inside & ~outside
-            bad += int((inside & (after > 1 + tol)).sum())
-            bad += int((outside & (after < 1 - tol)).sum())
-            bad += int((edge & (np.abs(after - 1) > tol)).sum())
-        yield pd.DataFrame({"v": [[float(bad)]]})
+def _kkt_check(beta, candidate, tau, tol):
+    """Per block: rows whose side of the margin under ``candidate`` breaks the assumption."""
+
+    def run(block):
+        x, y, w = block
+        sign = 2 * y - 1
+        before = sign * (x @ beta)
+        after = sign * (x @ candidate)
+        inside = before < 1 - tau
+        outside = before > 1 + tau
+        edge = ~inside & ~outside
+        bad = (inside & (after > 1 + tol)) | (outside & (after < 1 - tol)) | (edge & (np.abs(after - 1) > tol))
+        return int(bad.sum())
 
     return run
 
@@ -173,21 +155,28 @@ class LinearFit:
     history: list = field(default_factory=list)
 
 
+def _add(a, b):
+    return a + b
+
+
+def _merge_splits(a, b):
+    return a[0] + b[0], np.vstack([a[1], b[1]])
+
+
 class _Problem:
-    def __init__(self, data: DataFrame, dim: int, loss: str, reg: float):
-        self.data = data
+    def __init__(self, blocks, dim: int, loss: str, reg: float, total: float):
+        self.blocks = blocks
         self.dim = dim
         self.loss = loss
         self.reg = reg
         self.width = 1.0
-        self.total = float(data.agg(F.sum("weight")).first()[0] or 0.0)
+        self.total = total
 
     def along(self, beta, step):
         """(objective, gradient, Hessian) at beta - t * step for every candidate t, in one pass."""
         d = self.dim
-        parts = self.data.mapInPandas(_candidate_sums(beta, step, d, self.loss, self.width), "v array<double>")
-        sums = np.sum([np.array(r["v"]) for r in parts.collect()], axis=0)
-        sums = sums.reshape(len(STEP_CANDIDATES), -1) / self.total
+        sums = self.blocks.map(_candidate_sums(beta, step, d, self.loss, self.width)).treeReduce(_add, depth=2)
+        sums = sums / self.total
         out = []
         for k, t in enumerate(STEP_CANDIDATES):
             b = beta - t * step
@@ -208,16 +197,15 @@ class _Problem:
         s x.w = 1 on E. The weights solving that small system are unique;
         one more pass checks that every row lies on its assumed side, and the
         multipliers' fit bounds the remaining distance to the optimum.
-        Returns None when any check fails.
+        Returns None when any check fails or more than ``limit`` rows lie on
+        the margin.
         """
         d = self.dim
-        parts = self.data.mapInPandas(_margin_split(beta, d, tau, limit), "kind string, v array<double>").collect()
-        if any(r["kind"] == "overflow" for r in parts):
-            return None
-        inside = np.sum([np.array(r["v"]) for r in parts if r["kind"] == "sum"], axis=0)
-        edges = np.array([r["v"] for r in parts if r["kind"] == "edge"], dtype=float).reshape(-1, d + 2)
-        if len(edges) > limit:
+        on_margin = self.blocks.map(_margin_split(beta, tau))
+        count = on_margin.map(lambda pair: len(pair[1])).sum()
+        if count > limit:
             return None
+        inside, edges = on_margin.treeReduce(_merge_splits, depth=2)
         scale = self.reg * self.total
         if len(edges) == 0:
             candidate = inside / scale
@@ -235,8 +223,7 @@ class _Problem:
             # bounds the distance to the optimum by its norm / reg.
             if _closest_in_box(b, scale * candidate - inside) > WEIGHT_TOLERANCE * scale:
                 return None
-        checks = self.data.mapInPandas(_kkt_check(beta, candidate, d, tau, 1e-9), "v array<double>").collect()
-        if sum(r["v"][0] for r in checks) > 0:
+        if self.blocks.map(_kkt_check(beta, candidate, tau, 1e-9)).sum() > 0:
             return None
         return candidate
 
@@ -289,15 +276,16 @@ def fit_linear(
     if loss not in ("logistic", "hinge"):
         raise ValueError("loss must be 'logistic' or 'hinge'")
     rows = data.select("x", "label", "weight")
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("total")).first()
     # Few, large partitions: a Newton pass costs a task per partition.
-    distinct_rows = rows.count()
-    rows = rows.coalesce(max(1, -(-distinct_rows // ROWS_PER_PARTITION)))
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(1, -(-int(stats["n"]) // ROWS_PER_PARTITION))
+    blocks = rows.coalesce(parts).rdd.mapPartitions(lambda it: _to_blocks(it, dim))
+    cached = blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        problem = _Problem(cached, dim, loss, reg)
+        problem = _Problem(cached, dim, loss, reg, float(stats["total"] or 0.0))
         beta = np.zeros(dim)
         history: list = []
-        if problem.total == 0:
+        if problem.total == 0 or stats["n"] == 0:
             return LinearFit(beta, float("nan"), 0, history)
         widths = [1.0]
         if loss == "hinge":
@@ -306,7 +294,10 @@ def fit_linear(
         steps = 0
         for width in widths:
             problem.width = width
-            beta, used = _newton(problem, beta, max_steps - steps, tol, history)
+            # A stage followed by a verified exact finish only needs to find the
+            # margin sets, not to converge tightly.
+            stage_tol = STAGE_TOLERANCE if loss == "hinge" and width <= POLISH_FROM_WIDTH and width > final_width else tol
+            beta, used = _newton(problem, beta, max_steps - steps, stage_tol, history)
             steps += used
             if loss == "hinge" and reg > 0 and width <= POLISH_FROM_WIDTH:
                 exact = problem.polish_hinge(beta, tau=10 * width)

@@ -44,14 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster the session must name one (``spark.checkpoint.dir``) that
     every executor reaches; this raises otherwise. A local-mode session,
     whose executors share the driver's disk, gets a fresh temporary folder
-    recorded in its settings when it names none.
+    as its context's checkpoint folder when it names none.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="shopper-analytics-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopper-analytics-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach before running this job"

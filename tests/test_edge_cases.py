@@ -101,6 +101,8 @@ def test_share_rounds_half_up_exactly(spark):
 
     df = spark.createDataFrame([(57, 800), (1, 3), (2, 3), (0, 5), (5, 5), (1, 0)], "n long, d long")
     got = [r[0] for r in df.select(round_half_up("n", "d")).collect()]
+    big = spark.createDataFrame([(10**12 + 5 * 10**7, 2 * 10**12)], "n long, d long")
+    assert big.select(round_half_up("n", "d")).first()[0] == 0.5
     assert got == [0.0713, 0.3333, 0.6667, 0.0, 1.0, None]
 
 
