@@ -3,7 +3,7 @@
     python -m shopper_analytics run top_items_report --data DIR [--show 20]
     python -m shopper_analytics top-items-report --data DIR --out PATH [--k 100] [--layout tab|tuple]
     python -m shopper_analytics top-sellers-young-report --data DIR --out PATH [--ages 1,2,3]
-    python -m shopper_analytics predict --data DIR --out PATH --model lr|svm [--model-out PATH]
+    python -m shopper_analytics predict --data DIR --out PATH --model lr|svm [--model-out PATH] [--single-file]
     python -m shopper_analytics ingest --data DIR --table PATH --quarantine PATH
 
 ``--master`` picks the Spark master (default: the one spark-submit provides).
@@ -65,7 +65,7 @@ def _predict(args):
     holdout = model.transform(fitted.holdout())
     report = (models.holdout_metrics if which == models.LOGISTIC else models.error_rate)(holdout).first().asDict()
     print(json.dumps({"model": which, "holdout": report, "weights": [float(w) for w in model.weights]}))
-    sinks.write_predictions_csv(models.predictions(model, test), args.out)
+    sinks.write_predictions_csv(models.predictions(model, test), args.out, single_file=args.single_file)
     if args.model_out:
         model.save(spark, args.model_out)
 
@@ -104,6 +104,11 @@ def main(argv=None):
     p.add_argument("--out", required=True)
     p.add_argument("--model", choices=["lr", "svm"], default="lr")
     p.add_argument("--model-out", default=None)
+    p.add_argument(
+        "--single-file",
+        action="store_true",
+        help="write one CSV file (written by one task) instead of one part per task",
+    )
     p.set_defaults(fn=_predict)
 
     p = sub.add_parser("ingest", help="load delivered log lines into a durable table with a quarantine")

@@ -36,12 +36,13 @@ def write_ranking_text(
     )
 
 
-def write_predictions_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
+def write_predictions_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write rows as CSV with a header; refuses an existing path unless ``mode`` says otherwise.
 
-    ``single_file`` gathers the rows into one file, which is what a
-    delivery expects; turn it off for very large outputs so every task writes
-    its own part.
+    By default every task writes its own part file (each with the header), so
+    the write scales with the cluster. ``single_file`` gathers all rows into
+    one file for consumers that need exactly one; that file is written by a
+    single task, so keep it for outputs of modest size.
     """
     out = df.repartition(1) if single_file else df
     out.write.mode(mode).option("header", True).csv(path)

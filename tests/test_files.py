@@ -96,7 +96,7 @@ def test_report_lines_in_both_layouts(spark):
 def test_predictions_csv_is_one_file_with_header_and_refuses_existing_path(spark, scratch):
     df = spark.createDataFrame([(1, 100, 1.0), (2, 200, 0.0)], "user_id long, merchant_id long, prediction double")
     out = os.path.join(scratch, "pred")
-    sinks.write_predictions_csv(df.repartition(3), out)
+    sinks.write_predictions_csv(df.repartition(3), out, single_file=True)
     parts = [p for p in os.listdir(out) if p.startswith("part-")]
     assert len(parts) == 1
     with open(os.path.join(out, parts[0])) as fh:
@@ -110,3 +110,11 @@ def test_share_text_has_four_decimals(spark):
 
     df = spark.createDataFrame([(0.6722,), (1.0,), (0.05,)], "p double")
     assert [r[0] for r in df.select(share_text(F.col("p"))).collect()] == ["0.6722", "1.0000", "0.0500"]
+
+
+def test_predictions_csv_parts_read_back_whole(spark, scratch):
+    df = spark.createDataFrame([(i, i % 7, float(i % 2)) for i in range(50)], "user_id long, merchant_id long, prediction double")
+    out = os.path.join(scratch, "pred")
+    sinks.write_predictions_csv(df.repartition(4), out)
+    back = spark.read.option("header", True).schema(df.schema).csv(out)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())

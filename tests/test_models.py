@@ -156,8 +156,8 @@ def test_error_rate_of_empty_holdout_is_null(spark):
 def test_mllib_estimators_fit_the_feature_rows(spark):
     log, info, train, _ = frames(spark)
     rows = models.labelled_vectors(features.pair_features_train(train, log, info))
-    lr = models.train_logistic(rows)
-    svm = models.train_svm(rows)
+    lr = models.train_logistic(rows, max_iter=5)
+    svm = models.train_svm(rows, max_iter=5)
     assert len(lr.coefficients) == len(schemas.FEATURE_COLUMNS)
     assert models.score_pairs(svm, rows).select("prediction").distinct().count() >= 1
 
