@@ -58,6 +58,14 @@ def top_items_per_seller(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return popularity.top_items_per_seller(tables.user_log(spark, data_dir), k)
 
 
+def top_items_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return popularity.top_items_per_category(tables.user_log(spark, data_dir), k)
+
+
+def festival_share_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.festival_share_by_seller(tables.user_log(spark, data_dir))
+
+
 def top_sellers_per_age_band(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return popularity.top_sellers_per_age_band(
         tables.user_log(spark, data_dir), tables.user_info(spark, data_dir), k

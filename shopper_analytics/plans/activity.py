@@ -54,6 +54,43 @@ def daily_seller_engagements(log: DataFrame) -> DataFrame:
     )
 
 
+FESTIVAL_DAY = "1111"
+
+
+def festival_share_by_seller(log: DataFrame, festival_day: str = FESTIVAL_DAY) -> DataFrame:
+    """Per seller: engagements and purchases on the festival day against the whole season.
+
+    Over engagement rows with a readable day: engagements,
+    festival_engagements, festival_share, purchases, festival_purchases and
+    festival_purchase_share (null without purchases).
+    """
+    day = F.col("day")
+    purchase = F.col("action_type") == codes.PURCHASE
+    counts = (
+        log.where(codes.is_engagement() & F.col("seller_id").isNotNull())
+        .withColumn("day", codes.day_of())
+        .where(day.isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("engagements"),
+            F.count_if(day == festival_day).alias("festival_engagements"),
+            F.count_if(purchase).alias("purchases"),
+            F.count_if(purchase & (day == festival_day)).alias("festival_purchases"),
+        )
+    )
+    return counts.select(
+        "seller_id",
+        "engagements",
+        "festival_engagements",
+        (F.col("festival_engagements") / F.col("engagements")).alias("festival_share"),
+        "purchases",
+        "festival_purchases",
+        F.when(F.col("purchases") > 0, F.col("festival_purchases") / F.col("purchases")).alias(
+            "festival_purchase_share"
+        ),
+    )
+
+
 def _distinct_per_user(rows: DataFrame, col: str, name: str) -> DataFrame:
     """user_id and the number of distinct non-null values of ``col``, by two plain groupings."""
     return (
@@ -230,3 +267,18 @@ FROM (SELECT user_id, seller_id, {DAY_SQL} AS day FROM user_log) d
 WHERE day IS NOT NULL
 GROUP BY user_id, seller_id
 """
+
+FESTIVAL_SHARE_BY_SELLER_SQL = f"""
+SELECT seller_id, CAST(count(*) AS BIGINT) AS engagements,
+       CAST(count(*) FILTER (WHERE day = '1111') AS BIGINT) AS festival_engagements,
+       count(*) FILTER (WHERE day = '1111') / count(*) AS festival_share,
+       CAST(count(*) FILTER (WHERE action_type = 2) AS BIGINT) AS purchases,
+       CAST(count(*) FILTER (WHERE action_type = 2 AND day = '1111') AS BIGINT) AS festival_purchases,
+       CASE WHEN count(*) FILTER (WHERE action_type = 2) > 0
+            THEN count(*) FILTER (WHERE action_type = 2 AND day = '1111') / count(*) FILTER (WHERE action_type = 2)
+       END AS festival_purchase_share
+FROM (SELECT seller_id, action_type, {DAY_SQL} AS day FROM user_log
+      WHERE action_type IS NOT NULL AND action_type <> 0 AND seller_id IS NOT NULL) d
+WHERE day IS NOT NULL
+GROUP BY seller_id
+"""

@@ -152,6 +152,16 @@ def top_items_per_seller(log: DataFrame, k: int = 10) -> DataFrame:
     return ranking.top_k_per_group(counts, "seller_id", "item_id", "popularity", k)
 
 
+def top_items_per_category(log: DataFrame, k: int = 10) -> DataFrame:
+    """cat_id, rank, item_id, popularity: each category's k most engaged items."""
+    counts = (
+        log.where(codes.is_engagement() & F.col("cat_id").isNotNull() & F.col("item_id").isNotNull())
+        .groupBy("cat_id", "item_id")
+        .agg(F.count(F.lit(1)).alias("popularity"))
+    )
+    return ranking.top_k_per_group(counts, "cat_id", "item_id", "popularity", k)
+
+
 def top_sellers_per_age_band(log: DataFrame, info: DataFrame, k: int = 10) -> DataFrame:
     """age_band, rank, seller_id, popularity: the k top sellers among shoppers of each band.
 
@@ -236,6 +246,18 @@ SELECT seller_id, rank, item_id, popularity FROM (
 WHERE rank <= 10
 """
 
+TOP_ITEMS_PER_CATEGORY_SQL = """
+SELECT cat_id, rank, item_id, popularity FROM (
+  SELECT cat_id, item_id, popularity,
+         CAST(row_number() OVER (PARTITION BY cat_id ORDER BY popularity DESC, item_id) AS BIGINT) AS rank
+  FROM (SELECT cat_id, item_id, CAST(count(*) AS BIGINT) AS popularity
+        FROM user_log
+        WHERE action_type IS NOT NULL AND action_type <> 0
+          AND cat_id IS NOT NULL AND item_id IS NOT NULL
+        GROUP BY cat_id, item_id) AS counts) AS ranked
+WHERE rank <= 10
+"""
+
 # Age band labels per code, as text: 1 '<18', 2 '[18,24]', 3 '[25,29]', 4 '[30,34]',
 # 5 '[35,39]', 6 '[40,49]', 7 and 8 '>=50'.
 AGE_BAND_CASE_SQL = """CASE age_range WHEN 1 THEN '<18' WHEN 2 THEN '[18,24]' WHEN 3 THEN '[25,29]'
