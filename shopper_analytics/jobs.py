@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas, session
@@ -229,8 +230,27 @@ def _materialize(df: DataFrame) -> DataFrame:
     return session.cut_lineage(df)
 
 
-def _fit_split(spark: SparkSession, data_dir: str, which):
-    return models.fit_on_split(pair_features_train(spark, data_dir), which=which, materialize=_materialize)
+def _keep(df: DataFrame) -> DataFrame:
+    """Keep a small intermediate in executor memory (spilling to disk) for a job's later actions.
+
+    Lost blocks are recomputed from lineage, so this only saves work.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fit_split(spark: SparkSession, data_dir: str, which, counts=None):
+    log, info = _log_info(spark, data_dir)
+    train = features.pair_features_train(tables.train_pairs(spark, data_dir), log, info, counts)
+    return models.fit_on_split(train, which=which, materialize=_materialize)
+
+
+def _model_inputs(spark: SparkSession, data_dir: str, which):
+    """A model fitted on the split, and the test feature rows, from one pass over the log."""
+    log, info = _log_info(spark, data_dir)
+    train_pairs, test_pairs = tables.train_pairs(spark, data_dir), tables.test_pairs(spark, data_dir)
+    counts = features.shared_pair_counts(train_pairs, test_pairs, log, _keep)
+    fitted = _fit_split(spark, data_dir, which, counts)
+    return fitted, features.pair_features_test(test_pairs, log, info, counts)
 
 
 def train_holdout_split(spark: SparkSession, data_dir: str, fraction: float = 0.7, seed: int = 1) -> DataFrame:
@@ -248,18 +268,18 @@ def repeat_buyer_svm_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_buyer_lr_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fit_split(spark, data_dir, [models.LOGISTIC])
-    return models.predictions(fitted.logistic, pair_features_test(spark, data_dir))
+    fitted, test = _model_inputs(spark, data_dir, [models.LOGISTIC])
+    return models.predictions(fitted.logistic, test)
 
 
 def repeat_buyer_svm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fit_split(spark, data_dir, [models.SVM])
-    return models.predictions(fitted.svm, pair_features_test(spark, data_dir))
+    fitted, test = _model_inputs(spark, data_dir, [models.SVM])
+    return models.predictions(fitted.svm, test)
 
 
 def repeat_buyer_lr_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = _fit_split(spark, data_dir, [models.LOGISTIC])
-    return models.probabilities(fitted.logistic, pair_features_test(spark, data_dir))
+    fitted, test = _model_inputs(spark, data_dir, [models.LOGISTIC])
+    return models.probabilities(fitted.logistic, test)
 
 
 def repeat_buyer_lr_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,8 +295,11 @@ def repeat_buyer_model_comparison(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def repeat_buyer_lr_scores_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = models.fit_all_logistic(pair_features_train(spark, data_dir))
-    return models.probabilities(model, pair_features_test(spark, data_dir))
+    log, info = _log_info(spark, data_dir)
+    train_pairs, test_pairs = tables.train_pairs(spark, data_dir), tables.test_pairs(spark, data_dir)
+    counts = features.shared_pair_counts(train_pairs, test_pairs, log, _keep)
+    model = models.fit_all_logistic(features.pair_features_train(train_pairs, log, info, counts))
+    return models.probabilities(model, features.pair_features_test(test_pairs, log, info, counts))
 
 
 def repeat_buyer_svm_weights_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,28 +27,46 @@ def pair_action_counts(log: DataFrame) -> DataFrame:
     return aggregates.pair_action_counts(log)
 
 
-def pair_features(pairs: DataFrame, log: DataFrame, info: DataFrame) -> DataFrame:
+def pair_features(pairs: DataFrame, log: DataFrame, info: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Pairs with age_range, gender and the four action counts; missing values become 0.
 
     ``pairs`` keeps its own columns (label for labelled pairs); a missing
     gender reads as 0, the code for female, and other codes pass through.
+    ``counts`` may hold precomputed pair counts (see ``shared_pair_counts``).
     """
     keep = [c for c in pairs.columns if c != "prob"]
-    counts = aggregates.pair_action_counts(log)
+    if counts is None:
+        counts = aggregates.pair_action_counts(log)
     with_counts = joins.attach_pair_counts(pairs.select(*keep), counts)
     with_profile = joins.attach_profile(with_counts, info)
     filled = filters.fill_missing(with_profile, schemas.FEATURE_COLUMNS, 0)
     return filled.select(*keep, *schemas.FEATURE_COLUMNS)
 
 
-def pair_features_train(train: DataFrame, log: DataFrame, info: DataFrame) -> DataFrame:
+def pair_features_train(train: DataFrame, log: DataFrame, info: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """user_id, merchant_id, label and the six features for every labelled pair."""
-    return pair_features(train.select("user_id", "merchant_id", "label"), log, info)
+    return pair_features(train.select("user_id", "merchant_id", "label"), log, info, counts)
 
 
-def pair_features_test(test: DataFrame, log: DataFrame, info: DataFrame) -> DataFrame:
+def pair_features_test(test: DataFrame, log: DataFrame, info: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """user_id, merchant_id and the six features for every pair to score."""
-    return pair_features(test.select("user_id", "merchant_id"), log, info)
+    return pair_features(test.select("user_id", "merchant_id"), log, info, counts)
+
+
+def shared_pair_counts(train: DataFrame, test: DataFrame, log: DataFrame, materialize=None) -> DataFrame:
+    """Pair counts for just the labelled and the to-be-scored pairs, computed from one log pass.
+
+    Jobs that build both feature tables share this, so the log is aggregated
+    once; ``materialize`` (e.g. ``session.cut_lineage``) stores the small
+    result so later actions do not rescan the log.
+    """
+    keys = (
+        train.select("user_id", "merchant_id")
+        .unionByName(test.select("user_id", "merchant_id"))
+        .distinct()
+    )
+    counts = aggregates.pair_action_counts(log).join(keys, ["user_id", "merchant_id"], "left_semi")
+    return materialize(counts) if materialize is not None else counts
 
 
 def feature_array(cols=schemas.FEATURE_COLUMNS):
