@@ -353,10 +353,15 @@ def buyer_share_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Bump when a streaming query's plan or state changes: a checkpoint written by
+# another plan cannot be resumed, so each plan version keeps its own folders.
+STREAM_PLAN_VERSION = 2
+
+
 def _stream_paths(spark: SparkSession, data_dir: str, name: str):
     """Checkpoint and output folders of one streaming job over one data folder."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    root = session.durable_path(spark, "streams", name, tag)
+    root = session.durable_path(spark, "streams", f"{name}-v{STREAM_PLAN_VERSION}", tag)
     return os.path.join(root, "checkpoint"), os.path.join(root, "output")
 
 
