@@ -1,12 +1,13 @@
 """Load a delivery's log lines into a durable action table, with a quarantine for bad lines.
 
-Both tables are parquet folders partitioned by the delivered ``file_name``
-and written with dynamic partition overwrite: a run replaces exactly the
-partitions of the files it loads, and Spark stages the new files and swaps
-them in only at job commit. Running again on the same delivery, or
-restarting after a stop at any point, therefore leaves one row per good
-line and one quarantine row per bad line, never two. Equal contents on
-different lines stay separate rows, because a repeated action counts.
+Both tables are parquet folders partitioned by the delivered ``file_name``.
+A run appends only the lines whose (file_name, line_no) the table does not
+hold yet, checking just the partitions of the files it loads. Files become
+visible only when a write commits, so running again on the same delivery, or
+restarting after a stop at any point, leaves one row per good line and one
+quarantine row per bad line, never two, and never deletes anything. Equal
+contents on different lines stay separate rows, because a repeated action
+counts.
 """
 
 from __future__ import annotations
@@ -30,13 +31,10 @@ class IngestResult:
     counts: dict
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(path)
-    )
+def _append_new_lines(df: DataFrame, path: str, files: DataFrame) -> None:
+    from ..streaming.io import append_missing
+
+    append_missing(df, path, ["file_name", "line_no"], files, ["file_name"])
 
 
 def read_action_table(spark: SparkSession, path: str) -> DataFrame:
@@ -56,12 +54,13 @@ def ingest_log_delivery(raw: DataFrame, table_path: str, quarantine_path: str) -
     """
     spark = raw.sparkSession
     log_lines = delivery.lines_of(raw, delivery.LOG_SOURCE)
+    files = log_lines.select("file_name").distinct()
     classified = delivery.classify_log_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = classified.where(F.col("reason").isNull()).select(*schemas.PARSED_LOG.fieldNames())
         bad = classified.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
-        _write_partitions(good, table_path)
-        _write_partitions(bad, quarantine_path)
+        _append_new_lines(good, table_path, files)
+        _append_new_lines(bad, quarantine_path, files)
         stats = classified.agg(
             F.count_if(F.col("reason").isNull()).alias("loaded"),
             F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
@@ -74,7 +73,6 @@ def ingest_log_delivery(raw: DataFrame, table_path: str, quarantine_path: str) -
         "skipped": int(total - stats["loaded"] - stats["quarantined"]),
         "quarantined": int(stats["quarantined"]),
     }
-    files = log_lines.select("file_name").distinct()
     loaded = read_action_table(spark, table_path).join(files, "file_name", "left_semi")
     quarantined = read_quarantine(spark, quarantine_path).join(files, "file_name", "left_semi")
     return IngestResult(loaded=loaded, quarantined=quarantined, counts=counts)

@@ -39,22 +39,36 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id``, replacing that batch's folder only.
+def append_missing(df: DataFrame, path: str, keys: list[str], scope: DataFrame | None = None, partition_by=None) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet.
 
-    Dynamic partition overwrite makes the write idempotent: when Spark
-    replays a batch after a failure, the replay replaces the first attempt.
+    ``scope`` (a frame of partition values, e.g. one batch id) limits the
+    check to the partitions this write can touch. Files become visible only
+    when a write commits, so after a failed attempt a rerun finds exactly the
+    rows still missing: appends are idempotent and nothing is ever deleted.
     """
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    if exists(spark, path):
+        stored = spark.read.schema(df.schema).parquet(path)
+        if scope is not None:
+            stored = stored.join(scope, scope.columns, "left_semi")
+        df = df.join(stored.select(*keys), keys, "left_anti")
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
+    """Store one micro-batch's rows under ``batch_id``; a replayed batch adds only what is missing."""
+    spark = df.sparkSession
+    rows = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    scope = spark.createDataFrame([(batch_id,)], f"{BATCH} long")
+    append_missing(rows, path, [BATCH, *keys], scope, [BATCH])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

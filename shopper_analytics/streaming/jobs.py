@@ -73,16 +73,16 @@ def _start(df: DataFrame, mode: str, checkpoint: str, sink, name: str | None, tr
     return writer.start()
 
 
-def _upserts(output: str):
+def _upserts(output: str, keys: list[str]):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        io.write_batch(batch, output, batch_id)
+        io.write_batch(batch, output, batch_id, keys)
 
     return sink
 
 
-def _snapshot(output: str, shape):
+def _snapshot(output: str, shape, keys: list[str]):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        io.write_batch(shape(batch), output, batch_id)
+        io.write_batch(shape(batch), output, batch_id, keys)
 
     return sink
 
@@ -90,7 +90,7 @@ def _snapshot(output: str, shape):
 def start_item_popularity(log: DataFrame, checkpoint: str, output: str, trigger=None) -> StreamingQuery:
     """Engagements per item; every batch publishes the items whose count changed."""
     counts = aggregates.popularity(log, "item_id")
-    return _start(counts, "update", checkpoint, _upserts(output), None, trigger)
+    return _start(counts, "update", checkpoint, _upserts(output, ["item_id"]), None, trigger)
 
 
 def start_top_items(log: DataFrame, checkpoint: str, output: str, k: int = 100, trigger=None) -> StreamingQuery:
@@ -99,7 +99,7 @@ def start_top_items(log: DataFrame, checkpoint: str, output: str, k: int = 100,
     def shape(batch: DataFrame) -> DataFrame:
         return ranking.rank_top_k(batch, "item_id", "popularity", k)
 
-    return _start(counts, "complete", checkpoint, _snapshot(output, shape), None, trigger)
+    return _start(counts, "complete", checkpoint, _snapshot(output, shape, ["rank"]), None, trigger)
 
 
 def start_top_sellers_young(
@@ -126,7 +126,7 @@ def start_top_sellers_young(
     def shape(batch: DataFrame) -> DataFrame:
         return ranking.rank_top_k(batch, "seller_id", "popularity", k)
 
-    return _start(counts, "complete", checkpoint, _snapshot(output, shape), None, trigger)
+    return _start(counts, "complete", checkpoint, _snapshot(output, shape, ["rank"]), None, trigger)
 
 
 def start_buyer_gender_share(
@@ -144,7 +144,7 @@ def start_buyer_gender_share(
     def shape(batch: DataFrame) -> DataFrame:
         return aggregates.share_of_total(batch, "buyers").select("gender", "buyers", "proportion")
 
-    return _start(counts, "complete", checkpoint, _snapshot(output, shape), None, trigger)
+    return _start(counts, "complete", checkpoint, _snapshot(output, shape, ["gender"]), None, trigger)
 
 
 def start_daily_seller_engagements(log: DataFrame, checkpoint: str, output: str, trigger=None) -> StreamingQuery:
@@ -159,13 +159,13 @@ def start_daily_seller_engagements(log: DataFrame, checkpoint: str, output: str,
             F.count_if(F.col("action_type") == codes.PURCHASE).alias("purchases"),
         )
     )
-    return _start(counts, "update", checkpoint, _upserts(output), None, trigger)
+    return _start(counts, "update", checkpoint, _upserts(output, ["day", "seller_id"]), None, trigger)
 
 
 def start_pair_action_counts(log: DataFrame, checkpoint: str, output: str, trigger=None) -> StreamingQuery:
     """Per (shopper, merchant) engagement counts by type; changed pairs are published per batch."""
     counts = aggregates.pair_action_counts(log)
-    return _start(counts, "update", checkpoint, _upserts(output), None, trigger)
+    return _start(counts, "update", checkpoint, _upserts(output, ["user_id", "merchant_id"]), None, trigger)
 
 
 def start_ingest_log_lines(
@@ -174,7 +174,8 @@ def start_ingest_log_lines(
     """Load delivered log lines as they arrive; each (file_name, line_no) is loaded once.
 
     A line delivered again in a later batch is dropped by the de-duplication
-    state; a batch replayed after a failure rewrites only its own folders.
+    state; a batch replayed after a failure appends only the rows its first
+    attempt did not commit.
     """
     lines = raw.dropDuplicates(["file_name", "line_no"])
 
@@ -183,8 +184,8 @@ def start_ingest_log_lines(
         try:
             good = classified.where(F.col("reason").isNull()).select(*schemas.PARSED_LOG.fieldNames())
             bad = classified.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
-            io.write_batch(good, table, batch_id)
-            io.write_batch(bad, quarantine, batch_id)
+            io.write_batch(good, table, batch_id, ["file_name", "line_no"])
+            io.write_batch(bad, quarantine, batch_id, ["file_name", "line_no"])
         finally:
             classified.unpersist()
 
