@@ -173,3 +173,25 @@ def test_model_jobs_run_on_the_tables(spark, data_root):
     assert probs.where("prob < 0 OR prob > 1 OR prob IS NULL").count() == 0
     weights = jobs.repeat_buyer_svm_weights_all(spark, path)
     assert [r["feature"] for r in weights.orderBy("position").collect()] == schemas.FEATURE_COLUMNS
+
+
+def test_holdout_laws_at_the_largest_scale(spark, data_root):
+    from shopper_analytics.session import cut_lineage
+
+    fitted = models.fit_on_split(jobs.pair_features_train(spark, f"{data_root}/sf0.1"), materialize=cut_lineage)
+    holdout = fitted.holdout()
+    rows = holdout.count()
+    assert rows >= 1000
+    always_zero = holdout.agg(F.avg("label")).first()[0]
+    for model in (fitted.logistic, fitted.svm):
+        assert models.error_rate(model.transform(holdout)).first()["error_rate"] <= always_zero + 0.03
+    scored = fitted.logistic.transform(holdout)
+    log_loss = scored.select(
+        F.avg(
+            -(
+                F.col("label") * F.log(F.greatest("prob", F.lit(1e-300)))
+                + (1 - F.col("label")) * F.log(F.greatest(1 - F.col("prob"), F.lit(1e-300)))
+            )
+        )
+    ).first()[0]
+    assert log_loss < np.log(2)
