@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import linear_fit
 
+# Newton decrement at which logistic fitting stops: scores of rows with a
+# finite optimum are then converged far below any reporting precision.
+LOGISTIC_TOLERANCE = 1e-10
 TRAIN = "train"
 HOLDOUT = "holdout"
 WEIGHT = "weight"
@@ -137,7 +140,9 @@ def fit_logistic_exact(train_rows: DataFrame, max_steps: int = 100) -> LinearCla
     which drives the probabilities of those rows towards 0 or 1 while every
     other row converges.
     """
-    fit = linear_fit.fit_linear(compress_arrays(train_rows), len(schemas.FEATURE_COLUMNS), "logistic", 0.0, max_steps)
+    fit = linear_fit.fit_linear(
+        compress_arrays(train_rows), len(schemas.FEATURE_COLUMNS), "logistic", 0.0, max_steps, tol=LOGISTIC_TOLERANCE
+    )
     return LinearClassifier(fit.weights, "logistic", fit.objective, fit.steps)
 
 
