@@ -43,19 +43,14 @@ def approx_quantiles(df: DataFrame, col: str, quantiles, accuracy: int = 10_000)
 def _misra_gries(key: str, k: int):
     def run(batches):
         summary = pd.Series(dtype="int64")
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             counts = pdf[key].value_counts()
             summary = summary.add(counts, fill_value=0)
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        out = pd.DataFrame({key: summary.index.astype("int64"), "count": summary.to_numpy().astype("int64")})
-        out["rows"] = 0
-        total = pd.DataFrame({key: [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield pd.DataFrame({key: summary.index.astype("int64"), "count": summary.to_numpy().astype("int64")})
 
     return run
 
@@ -66,23 +61,20 @@ def frequent_items(df: DataFrame, key: str, share: float, k: int = 20_000) -> Da
     Pass 1: per task a Misra-Gries summary of at most k counters, which
     undercounts any value by at most rows/(k+1); summed over tasks the
     undercount stays within total/(k+1). Values whose summed counter reaches
-    (share - 1/(k+1)) * total are candidates - at most 1/(share - 1/(k+1)) of
-    them - and pass 2 counts just those exactly, with the candidate list
-    broadcast (its size is bounded by that same number).
+    (share - 1/(k+1)) * total are candidates: since the counters sum to at most
+    total, there are at most 1/(share - 1/(k+1)) of them (about 1,053 for
+    share 0.001), so the list is small by construction. Pass 2 counts just
+    those values exactly.
     """
     if not 0 < share < 1 or share <= 1.0 / (k + 1):
         raise ValueError("share must lie in (1/(k+1), 1)")
     rows = df.select(key).where(F.col(key).isNotNull())
-    schema = f"{key} long, count long, rows long"
-    summaries = rows.mapInPandas(_misra_gries(key, k), schema)
-    merged = summaries.groupBy(key).agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    stats = merged.agg(
-        F.sum(F.when(F.col(key).isNull(), F.col("rows"))).alias("total"),
-    ).first()
-    total = int(stats["total"] or 0)
+    total = rows.count()
     if total == 0:
         return rows.limit(0).select(key, F.lit(0).cast("long").alias("count"))
     floor = (share - 1.0 / (k + 1)) * total
-    candidates = merged.where(F.col(key).isNotNull() & (F.col("count") >= floor)).select(key)
-    exact = rows.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    summaries = rows.mapInPandas(_misra_gries(key, k), f"{key} long, count long")
+    merged = summaries.groupBy(key).agg(F.sum("count").alias("count"))
+    candidates = [r[0] for r in merged.where(F.col("count") >= floor).select(key).collect()]
+    exact = rows.where(F.col(key).isin(candidates)).groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     return exact.where(F.col("count") >= share * total)
