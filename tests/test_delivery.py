@@ -125,3 +125,14 @@ def test_ranking_from_delivery_uses_both_file_kinds(spark):
     ranked = [tuple(r) for r in delivery.top_sellers_young_from_delivery(raw(spark)).orderBy("rank").collect()]
     # young profiles: user 1 (code 1) and user 12 (code 3, two rows)
     assert ranked == [(1, 300, 4), (2, 100, 1)]
+
+
+def test_ingest_after_a_partial_earlier_load_adds_only_missing_lines(spark, scratch):
+    table = os.path.join(scratch, "actions")
+    quarantine = os.path.join(scratch, "quarantine")
+    good = delivery.good_log_rows(raw(spark))
+    # made-up earlier run that stopped after storing two of the five good lines
+    good.orderBy("line_no").limit(2).write.partitionBy("file_name").parquet(table)
+    result = ingest.ingest_log_delivery(raw(spark), table, quarantine)
+    lines = sorted(r["line_no"] for r in result.loaded.collect())
+    assert lines == [2, 3, 16, 17, 18]

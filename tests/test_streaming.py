@@ -127,3 +127,31 @@ def test_ingest_stream_loads_each_line_once_even_when_delivered_again(spark, scr
         sj.run_to_end(sj.start_ingest_log_lines(stream, checkpoint, table, quarantine))
     same(sj.read_ingested(spark, table), delivery.good_log_rows(raw))
     same(sj.read_quarantined(spark, quarantine), delivery.quarantine_log_lines(raw))
+
+
+def test_sink_failure_mid_batch_then_restart_counts_each_row_once(spark, scratch, odd, monkeypatch):
+    log, _, _ = odd
+    chunks = stage_chunks(log, scratch, "log")
+    inbox = os.path.join(scratch, "inbox")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    output = os.path.join(scratch, "output")
+    real_write = io.write_batch
+    calls = {"n": 0}
+
+    def half_then_fail(df, path, batch_id, keys):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # made-up crash: store part of the batch, then stop before the batch commits
+            real_write(df.limit(max(1, df.count() // 2)), path, batch_id, keys)
+            raise RuntimeError("simulated executor loss during the sink write")
+        real_write(df, path, batch_id, keys)
+
+    deliver(chunks[:2], inbox)
+    monkeypatch.setattr(io, "write_batch", half_then_fail)
+    with pytest.raises(Exception):
+        sj.run_to_end(sj.start_item_popularity(io.stream_files(spark, inbox, schemas.USER_LOG, max_files_per_trigger=1), checkpoint, output))
+    monkeypatch.setattr(io, "write_batch", real_write)
+    sj.run_to_end(sj.start_item_popularity(io.stream_files(spark, inbox, schemas.USER_LOG, max_files_per_trigger=1), checkpoint, output))
+    deliver(chunks[2:], inbox)
+    sj.run_to_end(sj.start_item_popularity(io.stream_files(spark, inbox, schemas.USER_LOG, max_files_per_trigger=1), checkpoint, output))
+    same(sj.read_item_popularity(spark, output), popularity.item_popularity(log))
