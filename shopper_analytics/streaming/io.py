@@ -74,17 +74,74 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+BASE_VERSION = "upto"
+
+
+def base_path(path: str) -> str:
+    """Folder of compacted bases of the change table at ``path``."""
+    return path.rstrip("/") + "_base"
+
+
+def _newest_base(spark: SparkSession, path: str, schema: T.StructType):
+    """(rows, batch) of the newest compacted base, or (None, -1) when there is none."""
+    bases = base_path(path)
+    if not exists(spark, bases):
+        return None, -1
+    versioned = spark.read.schema(
+        T.StructType(list(schema.fields) + [T.StructField(BASE_VERSION, T.LongType())])
+    ).parquet(bases)
+    newest = versioned.agg(F.max(BASE_VERSION)).first()[0]
+    if newest is None:
+        return None, -1
+    return versioned.where(F.col(BASE_VERSION) == newest).drop(BASE_VERSION), int(newest)
+
+
 def read_latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest published row of every key from a table of per-batch changes."""
+    """The newest published row of every key from a table of per-batch changes.
+
+    When the table has been compacted, only the newest base and the batches
+    after it are read.
+    """
+    base, upto = _newest_base(spark, path, schema)
     if not exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return base if base is not None else spark.createDataFrame([], schema)
     data_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    changes = spark.read.schema(data_schema).parquet(path)
+    changes = spark.read.schema(data_schema).parquet(path).where(F.col(BATCH) > upto)
+    if base is not None:
+        changes = changes.unionByName(base.withColumn(BATCH, F.lit(upto).cast("long")))
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> int:
+    """Fold every committed batch into a new base; returns the newest batch folded in (-1 if none).
+
+    Readers then skip the folded batches. Nothing is deleted: older bases and
+    batch folders stay until an operator prunes them. Safe to run next to a
+    live query, since a base only covers batches already visible.
+    """
+    if not exists(spark, path):
+        return -1
+    data_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    upto = spark.read.schema(data_schema).parquet(path).agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return -1
+    _, current = _newest_base(spark, path, schema)
+    if upto <= current:
+        return current
+    data = spark.read.schema(data_schema).parquet(path).where(F.col(BATCH) <= upto)
+    base, _ = _newest_base(spark, path, schema)
+    if base is not None:
+        data = data.where(F.col(BATCH) > current).unionByName(base.withColumn(BATCH, F.lit(current).cast("long")))
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = data.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+    folded = latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    target = os.path.join(base_path(path), f"{BASE_VERSION}={int(upto)}")
+    append_missing(folded, target, keys)
+    return int(upto)
+
+
 def read_latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of the newest batch folder of a table of per-batch snapshots."""
     if not exists(spark, path):
@@ -95,6 +152,3 @@ def read_latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -
     return snapshots.join(newest, snapshots[BATCH] == newest["newest"], "left_semi").select(*schema.fieldNames())
 
 
-def compact_latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], target: str) -> None:
-    """Write the newest row of every key to ``target`` as one base table (e.g. before pruning old batches)."""
-    read_latest_rows(spark, path, schema, keys).write.mode("errorifexists").parquet(target)

@@ -32,3 +32,17 @@ def test_newest_snapshot_is_read(spark, scratch):
 def test_missing_outputs_read_as_empty(spark, scratch):
     assert io.read_latest_rows(spark, os.path.join(scratch, "none"), SCHEMA, ["item_id"]).count() == 0
     assert io.read_latest_snapshot(spark, os.path.join(scratch, "none"), SCHEMA).count() == 0
+
+
+def test_compaction_keeps_answers_and_reads_only_newer_batches(spark, scratch):
+    out = os.path.join(scratch, "counts")
+    io.write_batch(spark.createDataFrame([(1, 5), (2, 3)], SCHEMA), out, 0, ["item_id"])
+    io.write_batch(spark.createDataFrame([(1, 6)], SCHEMA), out, 1, ["item_id"])
+    assert io.compact(spark, out, SCHEMA, ["item_id"]) == 1
+    assert io.compact(spark, out, SCHEMA, ["item_id"]) == 1
+    io.write_batch(spark.createDataFrame([(2, 4), (3, 1)], SCHEMA), out, 2, ["item_id"])
+    latest = sorted(tuple(r) for r in io.read_latest_rows(spark, out, SCHEMA, ["item_id"]).collect())
+    assert latest == [(1, 6), (2, 4), (3, 1)]
+    assert io.compact(spark, out, SCHEMA, ["item_id"]) == 2
+    again = sorted(tuple(r) for r in io.read_latest_rows(spark, out, SCHEMA, ["item_id"]).collect())
+    assert again == latest
