@@ -436,3 +436,9 @@ def approx_item_popularity_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_heavy_items(tables.user_log(spark, data_dir))
+
+
+def pair_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.pair_recency(
+        tables.train_pairs(spark, data_dir), tables.test_pairs(spark, data_dir), tables.user_log(spark, data_dir)
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import codes
 from ..operators import aggregates, filters, joins, ranking
+from .activity import DAY_SQL, pair_activity_span
 
 
 def pair_action_counts(log: DataFrame) -> DataFrame:
@@ -105,6 +106,38 @@ def pairs_without_activity(train: DataFrame, test: DataFrame, log: DataFrame) ->
     )
 
 
+SEASON_END = "1112"
+
+
+def _mmdd_date(day):
+    """The MMDD text as a date in a leap year, so that 0229 is a day too."""
+    return F.make_date(F.lit(2000), F.substring(day, 1, 2).cast("int"), F.substring(day, 3, 2).cast("int"))
+
+
+def pair_recency(train: DataFrame, test: DataFrame, log: DataFrame, season_end: str = SEASON_END) -> DataFrame:
+    """source, user_id, merchant_id, last_day, days_to_season_end for every distinct pair.
+
+    last_day is the pair's latest readable log day at that merchant (any
+    action); days_to_season_end counts days from it to ``season_end`` and is
+    null for pairs with no readable day.
+    """
+    pairs = (
+        train.select(F.lit("train").alias("source"), "user_id", "merchant_id")
+        .unionByName(test.select(F.lit("test").alias("source"), "user_id", "merchant_id"))
+        .distinct()
+    )
+    last = pair_activity_span(log).select("user_id", "merchant_id", "last_day")
+    joined = pairs.join(last, ["user_id", "merchant_id"], "left")
+    days = F.datediff(_mmdd_date(F.lit(season_end)), _mmdd_date(F.col("last_day")))
+    return joined.select(
+        "source",
+        "user_id",
+        "merchant_id",
+        "last_day",
+        F.when(F.col("last_day").isNotNull(), days).alias("days_to_season_end"),
+    )
+
+
 def _labelled(train: DataFrame) -> DataFrame:
     return train.where(F.col("label").isin(0, 1))
 
@@ -270,3 +303,16 @@ LEFT JOIN (SELECT user_id, seller_id, count(*) FILTER (WHERE action_type = 2) AS
 WHERE p.label IN (0, 1)
 GROUP BY 1, 2
 """
+
+DAY_SPAN_SQL = f"""SELECT user_id, seller_id AS merchant_id, {DAY_SQL} AS day FROM user_log"""
+
+PAIR_RECENCY_SQL = f"""
+WITH pairs AS (SELECT DISTINCT 'train' AS source, user_id, merchant_id FROM train_pairs
+               UNION SELECT DISTINCT 'test', user_id, merchant_id FROM test_pairs),
+last AS (SELECT user_id, merchant_id, max(day) AS last_day FROM ({DAY_SPAN_SQL}) s GROUP BY ALL)
+SELECT p.source, p.user_id, p.merchant_id, l.last_day,
+       CAST(date_diff('day', make_date(2000, CAST(substr(l.last_day, 1, 2) AS INTEGER),
+                                       CAST(substr(l.last_day, 3, 2) AS INTEGER)),
+                      DATE '2000-11-12') AS INTEGER) AS days_to_season_end
+FROM pairs p LEFT JOIN last l ON p.user_id = l.user_id AND p.merchant_id = l.merchant_id
+"""
