@@ -442,3 +442,7 @@ def pair_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.pair_recency(
         tables.train_pairs(spark, data_dir), tables.test_pairs(spark, data_dir), tables.user_log(spark, data_dir)
     )
+
+
+def repeat_buyer_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.feature_importance(pair_features_train(spark, data_dir), materialize=_materialize)

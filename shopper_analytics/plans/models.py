@@ -25,7 +25,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -399,3 +399,37 @@ def predict_pairs_svm(train: DataFrame, test: DataFrame, log: DataFrame, info: D
 
     fitted = fit_on_split(pair_features_train(train, log, info), which=[SVM], materialize=materialize)
     return predictions(fitted.svm, pair_features_test(test, log, info))
+
+
+def _without_feature(rows: DataFrame, position: int) -> DataFrame:
+    """The rows with one feature (0-based ``position``) set to 0, which removes it from a model without intercept."""
+    arr = vector_to_array("features")
+    masked = F.transform(arr, lambda v, j: F.when(j == position, F.lit(0.0)).otherwise(v))
+    return rows.withColumn("features", array_to_vector(masked))
+
+
+def feature_importance(train_features: DataFrame, fraction: float = 0.7, seed: int = 1, materialize=None) -> DataFrame:
+    """dropped_feature, holdout_rows, errors, error_rate, error_change for the logistic regression.
+
+    The model is refitted on the same 'train' rows without each feature in
+    turn ('none' is the full model) and scored on the same holdout;
+    error_change is the error rate minus the full model's.
+    """
+    split = split_train_holdout(labelled_vectors(train_features), fraction, seed)
+    if materialize is not None:
+        split = materialize(split)
+    fit_rows = split.where(F.col("split") == TRAIN)
+    holdout = split.where(F.col("split") == HOLDOUT)
+    parts = []
+    for position, name in [(-1, "none")] + list(enumerate(schemas.FEATURE_COLUMNS)):
+        rows = fit_rows if position < 0 else _without_feature(fit_rows, position)
+        model = fit_logistic_exact(rows)
+        scored = model.transform(holdout if position < 0 else _without_feature(holdout, position))
+        parts.append(error_rate(scored).withColumn("dropped_feature", F.lit(name)))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    full = F.max(F.when(F.col("dropped_feature") == "none", F.col("error_rate"))).over(Window.partitionBy())
+    return result.select(
+        "dropped_feature", "holdout_rows", "errors", "error_rate", (F.col("error_rate") - full).alias("error_change")
+    )

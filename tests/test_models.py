@@ -195,3 +195,21 @@ def test_holdout_laws_at_the_largest_scale(spark, data_root):
         )
     ).first()[0]
     assert log_loss < np.log(2)
+
+
+def test_feature_importance_refits_without_each_feature(spark):
+    x, y = synthetic(seed=13, n=300)
+    rows = [
+        (i, i % 17, int(lbl), *[int(v) for v in xi]) for i, (xi, lbl) in enumerate(zip(x, y))
+    ]
+    train = spark.createDataFrame(
+        rows,
+        "user_id long, merchant_id long, label int, age_range int, gender int, "
+        "log_count long, cart_count long, buy_count long, collect_count long",
+    )
+    got = {r["dropped_feature"]: r for r in models.feature_importance(train).collect()}
+    assert set(got) == {"none", *schemas.FEATURE_COLUMNS}
+    assert got["none"]["error_change"] == 0.0
+    assert len({r["holdout_rows"] for r in got.values()}) == 1
+    for name, row in got.items():
+        assert row["error_change"] == pytest.approx(row["error_rate"] - got["none"]["error_rate"])
