@@ -296,7 +296,9 @@ def fit_linear(
             problem.width = width
             # A stage followed by a verified exact finish only needs to find the
             # margin sets, not to converge tightly.
-            stage_tol = STAGE_TOLERANCE if loss == "hinge" and width <= POLISH_FROM_WIDTH and width > final_width else tol
+            stage_tol = tol
+            if loss == "hinge" and width > final_width:
+                stage_tol = max(STAGE_TOLERANCE, 1e-3 * width)
             beta, used = _newton(problem, beta, max_steps - steps, stage_tol, history)
             steps += used
             if loss == "hinge" and reg > 0 and width <= POLISH_FROM_WIDTH:
