@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,17 +27,18 @@ def stream_files(
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
+    if _is_file(spark, path, fmt):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+def _is_file(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when ``path`` names a single data file rather than a folder of them."""
+    if not exists(spark, path):
+        return False
+    files = spark.read.format(fmt).load(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def append_missing(df: DataFrame, path: str, keys: list[str], scope: DataFrame | None = None, partition_by=None) -> None:
@@ -68,10 +70,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int, keys: list[str]) -> Non
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """True when ``path`` exists (a file or a folder Spark can list)."""
+    probe = T.StructType([T.StructField("_probe", T.StringType())])
+    try:
+        spark.read.schema(probe).format("parquet").load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in (exc.getCondition() or "") or "Path does not exist" in str(exc):
+            return False
+        raise
+    return True
 
 
 BASE_VERSION = "upto"
