@@ -1,15 +1,24 @@
 """Physical plans have the shape the jobs rely on at scale."""
 
+import contextlib
+import io
+
 from shopper_analytics import jobs
 
 
+def _explain(df, mode):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
+
+
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    return _explain(df, "simple")
 
 
 def formatted(df):
-    mode = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return df._jdf.queryExecution().explainString(mode)
+    return _explain(df, "formatted")
 
 
 def test_top_items_is_a_partial_top_k_with_pushed_filter(spark, data_root):
