@@ -105,39 +105,43 @@ def _distinct_per_user(rows: DataFrame, col: str, name: str) -> DataFrame:
 def user_activity_summary(log: DataFrame) -> DataFrame:
     """Per shopper: actions by type, distinct items, sellers and days, first and last day.
 
-    The counts come from one grouped aggregate; each distinct count is its
-    own two-level aggregate. All four results are hash partitioned on
-    user_id, so the joins that put them side by side add no shuffle.
+    Counts by type are first summed per (shopper, day), which also yields the
+    distinct days as the non-null day rows of the second grouping; items and
+    sellers are each their own two-level grouping. All three results are
+    hash partitioned on user_id, so the joins that put them side by side add
+    no shuffle.
     """
     a = F.col("action_type")
-    rows = log.where(F.col("user_id").isNotNull()).withColumn("day", codes.day_of())
-    counts = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("actions"),
-        F.count_if(a == codes.CLICK).alias("clicks"),
-        F.count_if(a == codes.CART).alias("carts"),
-        F.count_if(a == codes.PURCHASE).alias("purchases"),
-        F.count_if(a == codes.FAVOURITE).alias("favourites"),
-        F.count_if(a.isNull() | ~a.isin(*codes.ACTION_CODES)).alias("other_actions"),
+    rows = log.where(F.col("user_id").isNotNull())
+    per_day = (
+        rows.withColumn("day", codes.day_of())
+        .groupBy("user_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("actions"),
+            F.count_if(a == codes.CLICK).alias("clicks"),
+            F.count_if(a == codes.CART).alias("carts"),
+            F.count_if(a == codes.PURCHASE).alias("purchases"),
+            F.count_if(a == codes.FAVOURITE).alias("favourites"),
+            F.count_if(a.isNull() | ~a.isin(*codes.ACTION_CODES)).alias("other_actions"),
+        )
+    )
+    sums = ["actions", "clicks", "carts", "purchases", "favourites", "other_actions"]
+    counts = per_day.groupBy("user_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in sums],
+        F.count("day").alias("active_days"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
-    joined = (
-        counts.join(_distinct_per_user(rows, "item_id", "items"), "user_id", "left")
-        .join(_distinct_per_user(rows, "seller_id", "sellers"), "user_id", "left")
-        .join(_distinct_per_user(rows, "day", "active_days"), "user_id", "left")
+    joined = counts.join(_distinct_per_user(rows, "item_id", "items"), "user_id", "left").join(
+        _distinct_per_user(rows, "seller_id", "sellers"), "user_id", "left"
     )
     zero = F.lit(0).cast("long")
     return joined.select(
         "user_id",
-        "actions",
-        "clicks",
-        "carts",
-        "purchases",
-        "favourites",
-        "other_actions",
+        *sums,
         F.coalesce("items", zero).alias("items"),
         F.coalesce("sellers", zero).alias("sellers"),
-        F.coalesce("active_days", zero).alias("active_days"),
+        "active_days",
         "first_day",
         "last_day",
     )
