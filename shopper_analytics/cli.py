@@ -5,6 +5,7 @@
     python -m shopper_analytics top-sellers-young-report --data DIR --out PATH [--ages 1,2,3]
     python -m shopper_analytics predict --data DIR --out PATH --model lr|svm [--model-out PATH] [--single-file]
     python -m shopper_analytics ingest --data DIR --table PATH --quarantine PATH
+    python -m shopper_analytics compact item_popularity --output STREAM_OUTPUT
 
 ``--master`` picks the Spark master (default: the one spark-submit provides).
 """
@@ -78,6 +79,23 @@ def _ingest(args):
     print(json.dumps(result.counts))
 
 
+COMPACTABLE = {
+    "item_popularity": ("ITEM_COUNTS", ["item_id"]),
+    "daily_seller_engagements": ("DAILY_SELLER", ["day", "seller_id"]),
+    "pair_action_counts": ("PAIR_COUNTS", ["user_id", "merchant_id"]),
+}
+
+
+def _compact(args):
+    from .streaming import io as stream_io
+    from .streaming import jobs as stream_jobs
+
+    spark = _session(args)
+    schema_name, keys = COMPACTABLE[args.table_kind]
+    upto = stream_io.compact(spark, args.output, getattr(stream_jobs, schema_name), keys)
+    print(json.dumps({"compacted_through_batch": upto}))
+
+
 def main(argv=None):
     parser = argparse.ArgumentParser(prog="shopper_analytics")
     parser.add_argument("--master", default=None)
@@ -117,6 +135,11 @@ def main(argv=None):
     p.add_argument("--quarantine", required=True)
     p.set_defaults(fn=_ingest)
 
+    p = sub.add_parser("compact", help="fold a stream's published change table into a base")
+    p.add_argument("table_kind", choices=sorted(COMPACTABLE))
+    p.add_argument("--output", required=True, help="the stream's output folder")
+    p.set_defaults(fn=_compact)
+
     args = parser.parse_args(argv)
     args.fn(args)
 

@@ -39,3 +39,16 @@ def test_ingest_reports_counts(spark, data_root, scratch, capsys):
     cli.main(args)
     second = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert first == second and first["loaded"] > 0
+
+
+def test_compact_a_stream_change_table(spark, scratch, capsys):
+    from shopper_analytics.streaming import io as stream_io
+    from shopper_analytics.streaming import jobs as stream_jobs
+
+    out = os.path.join(scratch, "stream-output")
+    stream_io.write_batch(spark.createDataFrame([(1, 2), (3, 4)], stream_jobs.ITEM_COUNTS), out, 0, ["item_id"])
+    stream_io.write_batch(spark.createDataFrame([(1, 5)], stream_jobs.ITEM_COUNTS), out, 1, ["item_id"])
+    cli.main(["compact", "item_popularity", "--output", out])
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"compacted_through_batch": 1}
+    got = sorted(tuple(r) for r in stream_jobs.read_item_popularity(spark, out).collect())
+    assert got == [(1, 5), (3, 4)]
