@@ -15,7 +15,7 @@ from shopper_analytics.llm.line_dedup import drop_repeated_lines
 from shopper_analytics.llm.mixing import mix_sources
 from shopper_analytics.llm.packing import pack_documents
 from shopper_analytics.llm.similarity_join import near_duplicate_classes
-from shopper_analytics.llm.storage import read_table, written
+from shopper_analytics.llm.storage import join_narrow, read_table, written
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,13 +36,13 @@ def drop_known_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each class of near copies."""
     first = near_duplicate_classes(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi")
+    return join_narrow(docs, first, "doc_id", "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies.hint("shuffle_hash"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    repeated = join_narrow(docs, copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from .components import connected_components
 from .shingles import shingle_set
-from .storage import written
+from .storage import join_narrow, written
 
 #: Longest list of frequent shingles; it decides the order only, so that any length gives the same links.
 FREQUENT = 100_000
@@ -189,12 +189,11 @@ def _find_links(reps: DataFrame, bodies: DataFrame, words: int, percent: int) ->
     """Links ``a, b`` between documents of different sets, enough to join every class.
 
     The documents that hold a shingle in their prefixes meet in the group of one of
-    them, the first by a hash of its id. Near copies share most shingles, so they
+    them, the one with the smallest id. Near copies share most shingles, so they
     meet in a few groups, not in one for each shingle.
     """
     entries = reps.select("doc_id", F.explode("prefix").alias("token"))
-    first = F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"]
-    hubs = entries.groupBy("token").agg(first.alias("hub"), F.count("*").alias("n")).where("n > 1").select("token", "hub")
+    hubs = entries.groupBy("token").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("token", "hub")
     shared = entries.join(hubs, "token").groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"), F.collect_list("token").alias("tokens"))
     members = written(shared.join(reps.select("doc_id", "n_shingles", "need"), "doc_id").withColumn("hub", F.explode("hubs")).drop("hubs"), "members")
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
@@ -204,7 +203,7 @@ def _find_links(reps: DataFrame, bodies: DataFrame, words: int, percent: int) ->
         F.concat_ws(":", "hub", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "doc_id", "n_shingles", "need", "tokens"
     )
     partners = written(_by_group(grouped, functools.partial(_partners, percent=percent), "group string, doc_id long"), "partners")
-    wanted = bodies.join(partners.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
+    wanted = join_narrow(bodies, partners.select("doc_id").distinct(), "doc_id")
     sets = wanted.mapInArrow(functools.partial(_sets, words=words), "doc_id long, shingles binary")
     return _by_group(partners.join(sets, "doc_id"), functools.partial(_links, percent=percent), "a long, b long")
 
@@ -233,10 +232,11 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 75, i
         ),
         "signatures",
     )
-    same = F.struct("n_shingles", "need", "prefix")
-    reps = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first(same).alias("set"))
-    reps = written(reps.select("digest", "doc_id", "copies", "set.*"), "distinct-sets")
-    classes = connected_components(_find_links(reps, bodies, words, percent))
-    joined = reps.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").where("copies > 1 or component is not null")
-    joined = joined.select("digest", F.coalesce("component", "doc_id").alias("component"))
-    return signatures.join(joined, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    filled = signatures.where("n_shingles > 0")
+    equal = written(filled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"), "equal-sets")
+    later = filled.select("doc_id", "digest").join(equal, "digest").where("doc_id > first").select("doc_id", "first")
+    copies = written(later, "copies")
+    reps = join_narrow(filled, copies.select("doc_id"), "doc_id", "left_anti")
+    classes = written(connected_components(_find_links(reps, bodies, words, percent)), "classes")
+    first = signatures.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("node", F.coalesce("first", "doc_id"))
+    return first.join(classes, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))

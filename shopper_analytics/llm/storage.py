@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import fresh_durable_path
 
+#: Rows of a narrow table that may be sent whole to every executor, some 20 MB.
+FEW_ROWS = 1_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder, which may be any URI Spark can read."""
@@ -22,3 +25,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_durable_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_narrow(df: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join wide rows with a table of a few numbers a row.
+
+    ``narrow`` is written and counted. Up to ``FEW_ROWS`` rows go to every
+    executor, which saves shuffling the wide rows; more are joined by a shuffle.
+    """
+    narrow = written(narrow, "narrow")
+    return df.join(F.broadcast(narrow) if narrow.count() <= FEW_ROWS else narrow.hint("shuffle_hash"), on, how)
