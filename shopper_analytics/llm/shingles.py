@@ -51,7 +51,7 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
-    """The sorted hashes of the text's distinct shingles of ``words`` words.
+    """The sorted 48-bit hashes of the text's distinct shingles of ``words`` words.
 
     A shorter text is one shingle; a text without words has none.
     """
@@ -60,4 +60,15 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
         return hashes
     width = min(words, len(hashes))
     last = len(hashes) - width + 1
-    return np.unique(_mixed(sum(hashes[i : i + last] * PLACES[i] for i in range(width))))
+    return np.unique(_mixed(sum(hashes[i : i + last] * PLACES[i] for i in range(width))) >> np.uint64(16))
+
+
+def packed(shingles: np.ndarray) -> bytes:
+    """A set in 6 bytes a shingle."""
+    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def unpacked(content: bytes) -> np.ndarray:
+    wide = np.zeros((len(content) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(content, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel().astype(np.uint64, copy=False)

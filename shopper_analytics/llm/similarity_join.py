@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from .components import connected_components
-from .shingles import shingle_set
+from .shingles import packed, shingle_set, unpacked
 from .storage import join_narrow, written
 
 #: Longest list of frequent shingles; it decides the order only, so that any length gives the same links.
@@ -94,8 +94,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], order: ShingleOrder, words: i
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(text, words).tobytes() for text in batch["text"].to_pylist()]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.binary())})
+        sets = [packed(shingle_set(text, words)) for text in batch["text"].to_pylist()]
+        yield pa.record_batch({"group": batch["group"], "doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.binary())})
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -133,21 +133,26 @@ def overlaps(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
 
 
 def _partners(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Members of a group that another one matches often enough and in size."""
+    """Members of a group that another one matches often enough and in size.
+
+    Two documents that meet in several groups count in that of the smallest hub only.
+    """
     for rows in _groups(batches):
         sizes, needs = np.array([r["n_shingles"] for r in rows]), np.array([r["need"] for r in rows])
-        tokens = [np.unique(np.array(r["tokens"], np.int64)) for r in rows]
+        hubs, tokens = [np.array(r["hubs"], np.int64) for r in rows], [np.array(r["tokens"], np.int64) for r in rows]
+        earlier = [t[h < r["hub"]] for h, t, r in zip(hubs, tokens, rows, strict=True)]
         kept = np.zeros(len(rows), bool)
         for start in range(0, len(rows), 512):
             part = slice(start, start + 512)
             fits = overlaps(tokens[part], tokens) >= np.minimum(needs[part, None], needs)
             fits &= 100 * np.minimum(sizes[part, None], sizes) >= percent * np.maximum(sizes[part, None], sizes)
             fits[np.arange(len(fits)), np.arange(start, start + len(fits))] = False
+            if fits.any():
+                fits &= overlaps(earlier[part], earlier) == 0
             kept[part] = fits.any(axis=1)
         if kept.any():
-            yield pa.record_batch({
-                "group": pa.array([rows[0]["group"]] * int(kept.sum()), pa.string()), "doc_id": pa.array([r["doc_id"] for r, k in zip(rows, kept, strict=True) if k], pa.int64())
-            })
+            ids = np.array([r["doc_id"] for r in rows])[kept]
+            yield pa.record_batch({"group": pa.array([rows[0]["group"]] * len(ids), pa.string()), "doc_id": ids})
 
 
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -157,7 +162,7 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
     compared with each other; the rest are compared with all.
     """
     for rows in _groups(batches):
-        ids, sets = np.array([r["doc_id"] for r in rows]), [np.frombuffer(r["shingles"], np.uint64) for r in rows]
+        ids, sets = np.array([r["doc_id"] for r in rows]), [unpacked(r["shingles"]) for r in rows]
         sizes = np.array([len(s) for s in sets])
 
         def linked(some: np.ndarray, ids=ids, sets=sets, sizes=sizes) -> np.ndarray:
@@ -194,18 +199,18 @@ def _find_links(reps: DataFrame, bodies: DataFrame, words: int, percent: int) ->
     """
     entries = reps.select("doc_id", F.explode("prefix").alias("token"))
     hubs = entries.groupBy("token").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("token", "hub")
-    shared = entries.join(hubs, "token").groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"), F.collect_list("token").alias("tokens"))
-    members = written(shared.join(reps.select("doc_id", "n_shingles", "need"), "doc_id").withColumn("hub", F.explode("hubs")).drop("hubs"), "members")
+    shared = entries.join(hubs, "token").groupBy("doc_id").agg(F.collect_list(F.struct("hub", "token")).alias("shared"))
+    shared = shared.select("doc_id", F.col("shared.hub").alias("hubs"), F.col("shared.token").alias("tokens"))
+    members = written(shared.join(reps.select("doc_id", "n_shingles", "need"), "doc_id").withColumn("hub", F.explode(F.array_distinct("hubs"))), "members")
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id", "hub"), "blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     grouped = members.join(blocks, "hub").withColumn("own", own).withColumn("other", other).select(
-        F.concat_ws(":", "hub", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "doc_id", "n_shingles", "need", "tokens"
+        F.concat_ws(":", "hub", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "doc_id", "n_shingles", "need", "hub", "hubs", "tokens"
     )
-    partners = written(_by_group(grouped, functools.partial(_partners, percent=percent), "group string, doc_id long"), "partners")
-    wanted = join_narrow(bodies, partners.select("doc_id").distinct(), "doc_id")
-    sets = wanted.mapInArrow(functools.partial(_sets, words=words), "doc_id long, shingles binary")
-    return _by_group(partners.join(sets, "doc_id"), functools.partial(_links, percent=percent), "a long, b long")
+    partners = _by_group(grouped, functools.partial(_partners, percent=percent), "group string, doc_id long")
+    sets = join_narrow(bodies, partners, "doc_id").mapInArrow(functools.partial(_sets, words=words), "group string, doc_id long, shingles binary")
+    return _by_group(sets, functools.partial(_links, percent=percent), "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,7 +220,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 75, i
     equal sets of shingles are joined by a digest and stand for each other; the
     others link if 100 * intersection >= ``percent`` * union, which is checked on
     the whole sets. ``component_id`` is the smallest id of the class. Shingles are
-    compared by 64-bit hashes.
+    compared by 48-bit hashes.
 
     Texts of fewer words than a shingle are one shingle. Null texts and texts
     without words have no shingles and link with nothing. Ids must be unique and
