@@ -47,13 +47,13 @@ class ShingleOrder:
         self.frequent, self.counts = frequent[order], counts[order]
 
     def sort(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The set in order, and the estimated number of other documents that hold each."""
+        """The set in order, and the estimated number of documents that hold each."""
         if not len(self.frequent):
-            return shingles, np.zeros(len(shingles))
+            return shingles, np.ones(len(shingles))
         at = np.minimum(np.searchsorted(self.frequent, shingles), len(self.frequent) - 1)
         common = self.frequent[at] == shingles
         often = at[common][np.lexsort((shingles[common], self.counts[at[common]]))]
-        return np.concatenate([shingles[~common], self.frequent[often]]), np.concatenate([np.zeros((~common).sum()), self.counts[often]])
+        return np.concatenate([shingles[~common], self.frequent[often]]), np.concatenate([np.ones((~common).sum()), self.counts[often]])
 
 
 def prefix_of(shingles: np.ndarray, order: ShingleOrder, percent: int) -> tuple[np.ndarray, int]:
@@ -135,16 +135,22 @@ def overlaps(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
 def _partners(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Members of a group that another one matches often enough and in size.
 
+    Of what two sets share, the prefixes hold all but the rest of the set whose
+    prefix ends first. So a pair that links must match in its prefixes as often as
+    the overlap that its sizes ask for, less the longer rest.
+
     Two documents that meet in several groups count in that of the smallest hub only.
     """
     for rows in _groups(batches):
         sizes, needs = np.array([r["n_shingles"] for r in rows]), np.array([r["need"] for r in rows])
         hubs, tokens = [np.array(r["hubs"], np.int64) for r in rows], [np.array(r["tokens"], np.int64) for r in rows]
         earlier = [t[h < r["hub"]] for h, t, r in zip(hubs, tokens, rows, strict=True)]
+        rests = -(-percent * sizes // 100) - needs
         kept = np.zeros(len(rows), bool)
         for start in range(0, len(rows), 512):
             part = slice(start, start + 512)
-            fits = overlaps(tokens[part], tokens) >= np.minimum(needs[part, None], needs)
+            asked = -(-percent * (sizes[part, None] + sizes) // (100 + percent)) - np.maximum(rests[part, None], rests)
+            fits = overlaps(tokens[part], tokens) >= np.maximum(asked, np.minimum(needs[part, None], needs))
             fits &= 100 * np.minimum(sizes[part, None], sizes) >= percent * np.maximum(sizes[part, None], sizes)
             fits[np.arange(len(fits)), np.arange(start, start + len(fits))] = False
             if fits.any():
@@ -156,7 +162,7 @@ def _partners(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 
 
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links that join the group's documents as all its links do.
+    """Links that join the group's documents as all its links do, fewer than it has members.
 
     Documents that link to the first one are joined already and needn't be
     compared with each other; the rest are compared with all.
@@ -165,25 +171,20 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         ids, sets = np.array([r["doc_id"] for r in rows]), [unpacked(r["shingles"]) for r in rows]
         sizes = np.array([len(s) for s in sets])
 
-        def linked(some: np.ndarray, ids=ids, sets=sets, sizes=sizes) -> np.ndarray:
+        def linked(some: np.ndarray, sets=sets, sizes=sizes) -> np.ndarray:
             shared = overlaps([sets[i] for i in some], sets).astype(np.int64)
             return 100 * shared >= percent * (sizes[some, None] + sizes - shared)
 
         to_first = linked(np.array([0]))[0]
-        a, b = [np.full(int(to_first.sum()), ids[0])], [ids[to_first]]
+        joined = np.where(to_first, 0, np.arange(len(rows)))
         rest = np.flatnonzero(~to_first)
         for start in range(0, len(rest), 512):
-            some = rest[start : start + 512]
-            links = linked(some)
-            # A link to a document of the first one's stands for all such links.
-            joined = np.argmax(links & to_first, axis=1)
-            has = (links & to_first)[np.arange(len(some)), joined]
-            i, j = np.nonzero(links & ~to_first)
-            a += [ids[some[has]], ids[some[i]]]
-            b += [ids[joined[has]], ids[j]]
-        a, b = np.concatenate(a), np.concatenate(b)
-        if (a != b).any():
-            yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
+            for row in linked(rest[start : start + 512]):
+                classes = np.unique(joined[row])
+                if len(classes) > 1:
+                    joined[np.isin(joined, classes)] = classes[0]
+        if (joined != np.arange(len(rows))).any():
+            yield pa.record_batch({"a": ids[joined], "b": ids})
 
 
 def _by_group(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
