@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from .storage import written
 
 #: Words whose token ids a task remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_500_000
 #: Pieces that one packer places; more are dealt to several packers.
 PACKED_TOGETHER = 20_000
 
