@@ -12,11 +12,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from .storage import written
 
 #: Words whose token ids a task remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 #: Pieces that one packer places; more are dealt to several packers.
 PACKED_TOGETHER = 20_000
 
@@ -31,6 +32,8 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.ids = Tokenizer.from_file(tokenizer_file), {}
+        in_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.in_bytes = {code: in_bytes(chr(code))[0][0] for code in range(128, 256)}
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -46,24 +49,25 @@ class WordEncoder:
             self.ids = {}
         parts = {word: _parts(word) for word in words if word not in self.ids}
         new = list({part for pair in parts.values() for part in pair if part and part not in self.ids})
-        encoded = self.tokenizer.encode_batch([part.decode("utf-8", "replace") for part in new], add_special_tokens=False)
-        self.ids.update((part, struct.pack(f"<{len(found.ids)}I", *found.ids)) for part, found in zip(new, encoded, strict=True))
+        for part in new:
+            ids = self._ids(part.decode("utf-8", "replace"))
+            self.ids[part] = struct.pack(f"<{len(ids)}I", *ids)
         self.ids.update((word, self.ids[stem] + self.ids[mark]) for word, (stem, mark) in parts.items() if mark)
 
+    def _ids(self, word: str) -> list[int]:
+        """The word's ids; one of Latin letters alone needs no normalising and splitting."""
+        if word.isalpha() and max(word) < "\u0100":
+            return [token.id for token in self.tokenizer.model.tokenize(word.lower().translate(self.in_bytes))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
 
 def _parts(word: bytes) -> tuple[bytes, bytes]:
     """The word and the full stop or comma behind its last ASCII letter or digit."""
     return (word[:-1], word[-1:]) if word[-1] in b".," and word[-2:-1].isalnum() else (word, b"")
 
 
-@functools.cache
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder for all tasks that a Python worker runs."""
-    return WordEncoder(tokenizer_file)
-
-
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, room: int, end: int) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(tokenizer_file)
+    encoder = WordEncoder(tokenizer_file)
     for batch in batches:
         out = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32")}
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
