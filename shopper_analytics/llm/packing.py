@@ -62,8 +62,10 @@ class WordEncoder:
 
 
 def _parts(word: bytes) -> tuple[bytes, bytes]:
-    """The word and the full stop or comma behind its last ASCII letter or digit."""
-    return (word[:-1], word[-1:]) if word[-1] in b".," and word[-2:-1].isalnum() else (word, b"")
+    """The word and the punctuation behind its last letter or digit, if that is a Latin one."""
+    stem = word.rstrip(b".,;:!?*$%&#")
+    latin = stem[-1:].isalnum() or (stem[-2:-1] == b"\xc3" and stem[-1:] not in b"\x97\xb7")
+    return (stem, word[len(stem) :]) if latin else (word, b"")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, room: int, end: int) -> Iterator[pa.RecordBatch]:
