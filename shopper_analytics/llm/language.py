@@ -5,10 +5,12 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window, functions as F
 
+from .storage import in_slices
+
 #: Bytes that are compressed at a time; a dictionary helps each block anew, so that long texts stay comparable.
 BLOCK = 4096
 #: Documents per language and code points from the middle of each that make up a dictionary.
@@ -64,12 +66,13 @@ class CompressionClassifier:
         return sizes[0][1], margin, len(content)
 
 
-def _identify(batches: Iterator[pd.DataFrame], dictionaries: dict[str, bytes], text_col: str, least_margin: float, enough: int) -> Iterator[pd.DataFrame]:
+def _identify(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes], text_col: str, least_margin: float, enough: int) -> Iterator[pa.RecordBatch]:
     classifier = CompressionClassifier(dictionaries)
-    for rows in batches:
-        found = pd.DataFrame([classifier.classify(text) for text in rows[text_col]], columns=["lang_pred", "score", "compared"], index=rows.index)
-        narrow = (found["score"] < least_margin) & (found["compared"] >= enough)
-        yield rows.assign(lang_pred=found["lang_pred"], score=found["score"], rejected=narrow | (found["lang_pred"] == "und"))
+    for batch in in_slices(batches):
+        found = [classifier.classify(text) for text in batch[text_col].to_pylist()]
+        rejected = [lang == "und" or (margin < least_margin and compared >= enough) for lang, margin, compared in found]
+        own = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()), pa.array(rejected, pa.bool_())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *own], [*batch.schema.names, "lang_pred", "score", "rejected"])
 
 
 def identify_language(
@@ -88,4 +91,4 @@ def identify_language(
     kept = docs.drop("lang_pred", "score", "rejected")
     schema = kept.selectExpr("*", "'' AS lang_pred", "0D AS score", "false AS rejected").schema
     identify = functools.partial(_identify, dictionaries=dictionaries, text_col=text_col, least_margin=least_margin, enough=enough)
-    return kept.mapInPandas(identify, schema)
+    return kept.mapInArrow(identify, schema)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from .storage import written
+from .storage import in_slices, written
 
 
 def line_key(line: bytes, least: int) -> bytes | None:
@@ -24,7 +24,7 @@ def line_key(line: bytes, least: int) -> bytes | None:
 
 
 def _document_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         ids, keys = [], []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             found = {line_key(line, least) for line in (text or b"").split(b"\n")} - {None}
@@ -34,7 +34,7 @@ def _document_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[p
 
 
 def _without_dropped(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts, lines, dropped = [], [], []
         for text, keys in zip(batch["text"].to_pylist(), batch["keys"].to_pylist(), strict=True):
             all_lines = (text or b"").split(b"\n")

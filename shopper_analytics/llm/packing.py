@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from .storage import written
+from .storage import in_slices, written
 
 #: Words whose token ids a task remembers; it starts afresh beyond that.
 REMEMBERED_WORDS = 500_000
@@ -70,7 +70,7 @@ def _parts(word: bytes) -> tuple[bytes, bytes]:
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, room: int, end: int) -> Iterator[pa.RecordBatch]:
     encoder = WordEncoder(tokenizer_file)
-    for batch in batches:
+    for batch in in_slices(batches):
         out = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32")}
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             ids = encoder.encode(text or b"") + end.to_bytes(4, "little")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from .components import connected_components
 from .shingles import packed, shingle_set, unpacked
-from .storage import join_narrow, written
+from .storage import in_slices, join_narrow, written
 
 #: Longest list of frequent shingles; it decides the order only, so that any length gives the same links.
 FREQUENT = 100_000
@@ -31,11 +31,11 @@ GROUP_ROWS = 2000
 
 
 def _frequent(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Shingles that several documents of a batch hold, with their number."""
-    for batch in batches:
+    """Shingles that several documents of a slice hold, with their number."""
+    for batch in in_slices(batches, 2000):
         sets = [shingle_set(text, words) for text in batch["text"].to_pylist()]
         found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-        several = n >= 4
+        several = n >= 3
         yield pa.record_batch({"shingle": found[several].view(np.int64), "n": n[several]})
 
 
@@ -74,7 +74,7 @@ def prefix_of(shingles: np.ndarray, order: ShingleOrder, percent: int) -> tuple[
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], order: ShingleOrder, words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         digests, sizes, needs, prefixes = [], [], [], []
         for text in batch["text"].to_pylist():
             shingles = shingle_set(text, words)
@@ -93,7 +93,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], order: ShingleOrder, words: i
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sets = [packed(shingle_set(text, words)) for text in batch["text"].to_pylist()]
         yield pa.record_batch({"group": batch["group"], "doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.binary())})
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import fresh_durable_path
@@ -11,6 +13,16 @@ from ..session import fresh_durable_path
 #: Rows of a narrow table that may be sent whole to every executor, some 20 MB.
 FEW_ROWS = 1_000_000
 
+#: Documents that a task turns into Python objects at a time.
+SLICE_ROWS = 500
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches cut into smaller ones, so that few texts are unpacked at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder, which may be any URI Spark can read."""
