@@ -84,7 +84,7 @@ def is_calendar_mmdd(text: Column) -> Column:
     day = F.substring(text, 3, 2).try_cast("int")
     days = F.array(*[F.lit(d) for d in DAYS_IN_MONTH])
     return F.coalesce(
-        text.rlike("^[0-9]{4}$")
+        text.rlike(r"^[0-9]{4}\z")
         & month.between(1, 12)
         & (day >= 1)
         & (day <= F.try_element_at(days, month)),

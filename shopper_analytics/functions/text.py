@@ -14,9 +14,9 @@ from .codes import col_of
 FIELD_TRIM = " \t\r"
 BYTE_ORDER_MARK = "﻿"
 
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-UNSIGNED_INTEGER = r"^[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+UNSIGNED_INTEGER = r"^[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Report line layouts over (rank, key, count).
 RANKING_LAYOUTS = {

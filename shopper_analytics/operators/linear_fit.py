@@ -33,8 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STEP_CANDIDATES = np.array([2.0**-k for k in range(0, 20)])
 ROWS_PER_PARTITION = 500_000
-POLISH_FROM_WIDTH = 0.1
-WEIGHT_TOLERANCE = 1e-6
+SUMMED_TOLERANCE = 1e-6
 STAGE_TOLERANCE = 1e-7
 
 
@@ -84,67 +83,6 @@ def _to_blocks(rows, dim):
         yield (np.asarray(xs, dtype=float).reshape(-1, dim), np.asarray(ys, dtype=float), np.asarray(ws, dtype=float))
 
 
-def _margin_split(beta, tau):
-    """Per block: the hinge sum over rows inside the margin, and the rows on it.
-
-    Rows with margin s * x.beta below 1 - tau are inside (their hinge is
-    active), above 1 + tau outside, and the rest lie on the margin.
-    """
-
-    def run(block):
-        x, y, w = block
-        sign = 2 * y - 1
-        margin = sign * (x @ beta)
-        active = margin < 1 - tau
-        inside = x[active].T @ (w[active] * sign[active])
-        on = ~active & (margin <= 1 + tau)
-        edges = np.column_stack([x[on], sign[on], w[on]])
-        return inside, edges
-
-    return run
-
-
-def _closest_in_box(b: np.ndarray, target: np.ndarray, iterations: int = 20_000) -> float:
-    """min over a in [0, 1]^m of |b a - target| (accelerated projected gradient).
-
-    b is d x m with d the (small) number of features; returns the smallest
-    residual norm reached.
-    """
-    m = b.shape[1]
-    lipschitz = float(np.linalg.norm(b, 2) ** 2) or 1.0
-    a = np.full(m, 0.5)
-    z = a.copy()
-    t = 1.0
-    best = float(np.linalg.norm(b @ a - target))
-    for _ in range(iterations):
-        grad = b.T @ (b @ z - target)
-        nxt = np.clip(z - grad / lipschitz, 0.0, 1.0)
-        t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
-        z = nxt + (t - 1) / t_next * (nxt - a)
-        a, t = nxt, t_next
-        best = min(best, float(np.linalg.norm(b @ a - target)))
-        if best == 0.0:
-            break
-    return best
-
-
-def _kkt_check(beta, candidate, tau, tol):
-    """Per block: rows whose side of the margin under ``candidate`` breaks the assumption."""
-
-    def run(block):
-        x, y, w = block
-        sign = 2 * y - 1
-        before = sign * (x @ beta)
-        after = sign * (x @ candidate)
-        inside = before < 1 - tau
-        outside = before > 1 + tau
-        edge = ~inside & ~outside
-        bad = (inside & (after > 1 + tol)) | (outside & (after < 1 - tol)) | (edge & (np.abs(after - 1) > tol))
-        return int(bad.sum())
-
-    return run
-
-
 @dataclass
 class LinearFit:
     """Fitted weights, with the objective value and the number of Newton steps taken."""
@@ -159,10 +97,6 @@ def _add(a, b):
     return a + b
 
 
-def _merge_splits(a, b):
-    return a[0] + b[0], np.vstack([a[1], b[1]])
-
-
 class _Problem:
     def __init__(self, blocks, dim: int, loss: str, reg: float, total: float):
         self.blocks = blocks
@@ -189,44 +123,6 @@ class _Problem:
     def at(self, beta):
         return self.along(beta, np.zeros(self.dim))[0]
 
-    def polish_hinge(self, beta, tau: float, limit: int = 10_000):
-        """The hinge optimum (to within WEIGHT_TOLERANCE) if the margin sets seen at ``beta`` are final.
-
-        With I the rows inside the margin and E the rows on it, optimality
-        needs reg * N * w = sum_I c s x + sum_E a c s x with 0 <= a <= 1 and
-        s x.w = 1 on E. The weights solving that small system are unique;
-        one more pass checks that every row lies on its assumed side, and the
-        multipliers' fit bounds the remaining distance to the optimum.
-        Returns None when any check fails or more than ``limit`` rows lie on
-        the margin.
-        """
-        d = self.dim
-        on_margin = self.blocks.map(_margin_split(beta, tau))
-        count = on_margin.map(lambda pair: len(pair[1])).sum()
-        if count > limit:
-            return None
-        inside, edges = on_margin.treeReduce(_merge_splits, depth=2)
-        scale = self.reg * self.total
-        if len(edges) == 0:
-            candidate = inside / scale
-        else:
-            x, sign, weight = edges[:, :d], edges[:, d], edges[:, d + 1]
-            b = (x * (weight * sign)[:, None]).T
-            c = x * sign[:, None]
-            a, *_ = np.linalg.lstsq(c @ b, scale - c @ inside, rcond=None)
-            # Every solution a gives the same weights, since b = c.T diag(weight).
-            candidate = (inside + b @ a) / scale
-            if np.abs(c @ candidate - 1).max() > 1e-9:
-                return None
-            # With every row on its assumed side, any a in the box gives the
-            # subgradient (scale * w - inside - b a) / N; strong convexity then
-            # bounds the distance to the optimum by its norm / reg.
-            if _closest_in_box(b, scale * candidate - inside) > WEIGHT_TOLERANCE * scale:
-                return None
-        if self.blocks.map(_kkt_check(beta, candidate, tau, 1e-9)).sum() > 0:
-            return None
-        return candidate
-
 
 def _direction(g, h, dim):
     # A tiny diagonal shift keeps the solve defined when features are collinear.
@@ -241,7 +137,12 @@ def _newton(problem: _Problem, beta, max_steps: int, tol: float, history: list):
         history.append(f)
         step = _direction(g, h, problem.dim)
         decrease = float(g @ step)
-        if not np.isfinite(decrease) or decrease <= tol * max(1.0, abs(f)):
+        if not np.isfinite(decrease):
+            break
+        if problem.loss == "logistic" and decrease * problem.total <= SUMMED_TOLERANCE:
+            # Judged on the sum, so that a few rare rows among very many are fitted too.
+            return beta - step, steps + 1
+        if problem.loss != "logistic" and decrease <= tol * max(1.0, abs(f)):
             break
         steps += 1
         candidates = problem.along(beta, step)
@@ -279,7 +180,7 @@ def fit_linear(
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("total")).first()
     # Few, large partitions: a Newton pass costs a task per partition.
     parts = max(1, -(-int(stats["n"]) // ROWS_PER_PARTITION))
-    blocks = rows.coalesce(parts).rdd.mapPartitions(lambda it: _to_blocks(it, dim))
+    blocks = rows.repartition(parts).rdd.mapPartitions(lambda it: _to_blocks(it, dim))
     cached = blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         problem = _Problem(cached, dim, loss, reg, float(stats["total"] or 0.0))
@@ -294,18 +195,12 @@ def fit_linear(
         steps = 0
         for width in widths:
             problem.width = width
-            # A stage followed by a verified exact finish only needs to find the
-            # margin sets, not to converge tightly.
+            # A stage before the last only warm-starts the next one.
             stage_tol = tol
             if loss == "hinge" and width > final_width:
                 stage_tol = max(STAGE_TOLERANCE, 1e-3 * width)
             beta, used = _newton(problem, beta, max_steps - steps, stage_tol, history)
             steps += used
-            if loss == "hinge" and reg > 0 and width <= POLISH_FROM_WIDTH:
-                exact = problem.polish_hinge(beta, tau=10 * width)
-                if exact is not None:
-                    beta = exact
-                    break
             if steps >= max_steps:
                 break
         if loss == "hinge":

@@ -1,6 +1,6 @@
 """Bounded-memory summaries: distinct counts, quantiles and frequent items.
 
-Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
+Distinct counts use Spark's HyperLogLog sketches and quantiles its
 Greenwald-Khanna aggregate; both merge partial sketches across tasks. For
 frequent items each task keeps a Misra-Gries summary of at most k counters
 (merging every Arrow batch into it), so memory per task is bounded by k
@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def approx_distinct(df: DataFrame, group: list[str], col: str, name: str, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct non-null ``col`` per group (HyperLogLog++ with relative error ``rsd``)."""
-    return df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+def approx_distinct(df: DataFrame, group: list[str], col: str, name: str, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct non-null ``col`` per group, from HyperLogLog sketches of 2**``lg_k`` buckets.
+
+    Sketches of small groups list their values, so that small counts are exact.
+    """
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias(name))
 
 
 def approx_quantiles(df: DataFrame, col: str, quantiles, accuracy: int = 10_000) -> DataFrame:

@@ -11,16 +11,16 @@ from ..operators import aggregates, sketches
 POPULARITY_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_buyers_per_seller(log: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_buyers_per_seller(log: DataFrame, lg_k: int = 12) -> DataFrame:
     """seller_id, buyers_estimate: estimated distinct shoppers with a purchase at each seller."""
     purchases = log.where((F.col("action_type") == codes.PURCHASE) & F.col("seller_id").isNotNull())
-    return sketches.approx_distinct(purchases, ["seller_id"], "user_id", "buyers_estimate", rsd)
+    return sketches.approx_distinct(purchases, ["seller_id"], "user_id", "buyers_estimate", lg_k)
 
 
-def approx_distinct_users_per_day(log: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_users_per_day(log: DataFrame, lg_k: int = 12) -> DataFrame:
     """day, users_estimate: estimated distinct active shoppers per readable day."""
     days = log.withColumn("day", codes.day_of()).where(F.col("day").isNotNull())
-    return sketches.approx_distinct(days, ["day"], "user_id", "users_estimate", rsd)
+    return sketches.approx_distinct(days, ["day"], "user_id", "users_estimate", lg_k)
 
 
 def approx_item_popularity_quantiles(log: DataFrame, quantiles=POPULARITY_QUANTILES, accuracy: int = 10_000) -> DataFrame:
