@@ -4,9 +4,12 @@
     python -m shopper_analytics top-items-report --data DIR --out PATH [--k 100] [--layout tab|tuple]
     python -m shopper_analytics top-sellers-young-report --data DIR --out PATH [--ages 1,2,3]
     python -m shopper_analytics predict --data DIR --out PATH --model lr|svm [--model-out PATH] [--single-file]
+    python -m shopper_analytics predict --data DIR --out PATH --saved-model PATH [--probabilities]
     python -m shopper_analytics ingest --data DIR --table PATH --quarantine PATH
-    python -m shopper_analytics compact item_popularity --output STREAM_OUTPUT
+    python -m shopper_analytics compact item_popularity --output STREAM_OUTPUT --checkpoint STREAM_CHECKPOINT
 
+Reports and predictions also read a folder of CSV files (``--input csv``);
+reports read delivered text lines too (``--input lines``).
 ``--master`` picks the Spark master (default: the one spark-submit provides).
 """
 
@@ -17,7 +20,7 @@ import json
 import sys
 
 from . import jobs
-from .plans import features, models, popularity
+from .plans import delivery, features, models, popularity
 from .session import build_session, cut_lineage
 from .sources import sinks, tables
 
@@ -40,35 +43,53 @@ def _run(args):
         df.show(args.show, truncate=False)
 
 
+def _table(spark, args, name):
+    read = tables.read_delivered_csv if args.input == "csv" else tables.read_table
+    return read(spark, args.data, name)
+
+
 def _items_report(args):
     spark = _session(args)
-    ranked = popularity.top_items(tables.user_log(spark, args.data), args.k)
+    if args.input == "lines":
+        ranked = delivery.top_items_from_text(tables.raw_lines(spark, args.data), args.k)
+    else:
+        ranked = popularity.top_items(_table(spark, args, "user_log"), args.k)
     sinks.write_ranking_text(ranked, args.out, "item_id", args.layout)
 
 
 def _sellers_report(args):
     spark = _session(args)
     ages = [int(a) for a in args.ages.split(",")]
-    ranked = popularity.top_sellers_young(
-        tables.user_log(spark, args.data), tables.user_info(spark, args.data), ages=ages, k=args.k
-    )
+    if args.input == "lines":
+        ranked = delivery.top_sellers_young_from_delivery(tables.raw_lines(spark, args.data), args.k, ages)
+    else:
+        ranked = popularity.top_sellers_young(_table(spark, args, "user_log"), _table(spark, args, "user_info"), ages=ages, k=args.k)
     sinks.write_ranking_text(ranked, args.out, "seller_id", args.layout)
 
 
 def _predict(args):
     spark = _session(args)
-    log, info = tables.user_log(spark, args.data), tables.user_info(spark, args.data)
-    train = features.pair_features_train(tables.train_pairs(spark, args.data), log, info)
-    test = features.pair_features_test(tables.test_pairs(spark, args.data), log, info)
+    log, info = _table(spark, args, "user_log"), _table(spark, args, "user_info")
+    test = features.pair_features_test(_table(spark, args, "test_pairs"), log, info)
+    model = models.LinearClassifier.load(spark, args.saved_model) if args.saved_model else _fit(spark, args, log, info)
+    if args.probabilities and model.kind != "logistic":
+        raise SystemExit("only a logistic regression gives probabilities")
+    scored = (models.probabilities if args.probabilities else models.predictions)(model, test)
+    sinks.write_predictions_csv(scored, args.out, single_file=args.single_file)
+
+
+def _fit(spark, args, log, info):
+    """Fit on the split, print the holdout's report and save the model if asked to."""
+    train = features.pair_features_train(_table(spark, args, "train_pairs"), log, info)
     which = models.LOGISTIC if args.model == "lr" else models.SVM
     fitted = models.fit_on_split(train, which=[which], materialize=cut_lineage)
     model = fitted.logistic if which == models.LOGISTIC else fitted.svm
     holdout = model.transform(fitted.holdout())
     report = (models.holdout_metrics if which == models.LOGISTIC else models.error_rate)(holdout).first().asDict()
     print(json.dumps({"model": which, "holdout": report, "weights": [float(w) for w in model.weights]}))
-    sinks.write_predictions_csv(models.predictions(model, test), args.out, single_file=args.single_file)
     if args.model_out:
         model.save(spark, args.model_out)
+    return model
 
 
 def _ingest(args):
@@ -92,7 +113,7 @@ def _compact(args):
 
     spark = _session(args)
     schema_name, keys = COMPACTABLE[args.table_kind]
-    upto = stream_io.compact(spark, args.output, getattr(stream_jobs, schema_name), keys)
+    upto = stream_io.compact(spark, args.output, getattr(stream_jobs, schema_name), keys, args.checkpoint)
     print(json.dumps({"compacted_through_batch": upto}))
 
 
@@ -115,6 +136,7 @@ def main(argv=None):
         p.add_argument("--k", type=int, default=100)
         p.add_argument("--layout", choices=["tab", "tuple"], default="tab")
         p.add_argument("--ages", default="1,2,3")
+        p.add_argument("--input", choices=["parquet", "csv", "lines"], default="parquet")
         p.set_defaults(fn=fn)
 
     p = sub.add_parser("predict", help="fit on 70%% of the labelled pairs, report the holdout, score the test pairs")
@@ -122,6 +144,9 @@ def main(argv=None):
     p.add_argument("--out", required=True)
     p.add_argument("--model", choices=["lr", "svm"], default="lr")
     p.add_argument("--model-out", default=None)
+    p.add_argument("--saved-model", default=None, help="score with this model instead of fitting one")
+    p.add_argument("--probabilities", action="store_true", help="write the probability of label 1 instead of the class")
+    p.add_argument("--input", choices=["parquet", "csv"], default="parquet")
     p.add_argument(
         "--single-file",
         action="store_true",
@@ -138,6 +163,7 @@ def main(argv=None):
     p = sub.add_parser("compact", help="fold a stream's published change table into a base")
     p.add_argument("table_kind", choices=sorted(COMPACTABLE))
     p.add_argument("--output", required=True, help="the stream's output folder")
+    p.add_argument("--checkpoint", required=True, help="the stream's checkpoint folder")
     p.set_defaults(fn=_compact)
 
     args = parser.parse_args(argv)

@@ -165,13 +165,13 @@ def infer_delivery_schema(raw: DataFrame) -> DataFrame:
     lines = (
         raw.withColumn("source", source)
         .where(F.col("source").isNotNull() & ~T.is_blank_line("value"))
-        .withColumn("fields", T.split_fields(T.strip_bom("value")))
+        .withColumn("fields", T.split_fields("value"))
         .withColumn("header", T.is_header(F.col("fields")))
     )
     headers = (
         lines.where("header")
         .groupBy("source")
-        .agg(F.min_by("fields", F.struct("file_name", "line_no")).alias("names"))
+        .agg(F.min_by(T.split_fields(T.strip_bom("value")), F.struct("file_name", "line_no")).alias("names"))
         .select("source", F.posexplode("names").alias("pos", "column_name"))
         .select("source", (F.col("pos") + 1).cast("int").alias("position"), "column_name")
     )
@@ -302,12 +302,13 @@ WITH src AS (
   SELECT CASE WHEN contains(file_name, 'user_log') THEN 'user_log'
               WHEN contains(file_name, 'user_info') THEN 'user_info' END AS source,
          file_name, line_no, value,
+         list_transform(string_split(value, ','), lambda f: trim(f, {_TRIM})) AS fields,
          list_transform(string_split(regexp_replace(value, '^' || chr(65279), ''), ','),
-                        lambda f: trim(f, {_TRIM})) AS fields
+                        lambda f: trim(f, {_TRIM})) AS unmarked
   FROM raw_lines),
-lines AS (SELECT *, fields[1] = 'user_id' AS header FROM src
+lines AS (SELECT *, unmarked[1] = 'user_id' AS header FROM src
           WHERE source IS NOT NULL AND trim(value, {_TRIM}) <> ''),
-heads AS (SELECT source, arg_min(fields, (file_name, line_no)) AS names FROM lines WHERE header GROUP BY source),
+heads AS (SELECT source, arg_min(unmarked, (file_name, line_no)) AS names FROM lines WHERE header GROUP BY source),
 cols AS (SELECT source, generate_subscripts(names, 1) AS position, unnest(names) AS column_name FROM heads),
 vals AS (SELECT source, generate_subscripts(fields, 1) AS position, unnest(fields) AS text
          FROM lines WHERE NOT header),

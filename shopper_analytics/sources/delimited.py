@@ -58,9 +58,10 @@ def scan_by_file_name(
     header: bool = True,
     mode: str = "PERMISSIVE",
 ) -> DataFrame:
-    """One table out of a mixed delivery folder, taken from files whose name contains ``name``.
+    """One table out of a mixed delivery folder, taken from the files and folders in it whose name contains ``name``.
 
-    Blank lines are skipped by the CSV reader; unrelated files are never opened.
+    A folder's files all count, whatever their own names are. Blank lines are
+    skipped by the CSV reader; unrelated files are never opened.
     """
     return (
         spark.read.schema(schema)
@@ -68,10 +69,9 @@ def scan_by_file_name(
         .option("quote", "")
         .option("mode", mode)
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", f"*{name}*")
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
-        .csv(folder)
+        .csv(f"{folder.rstrip('/')}/*{name}*")
     )
 
 

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
+from .delimited import scan_by_file_name
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,3 +42,12 @@ def test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_lines")
+
+
+#: What the names of a table's delivered CSV files or folders contain.
+DELIVERED_AS = {"user_log": "user_log", "user_info": "user_info", "train_pairs": "train", "test_pairs": "test"}
+
+
+def read_delivered_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` from a folder of delivered CSV files with headers."""
+    return scan_by_file_name(spark, folder, DELIVERED_AS[name], schemas.TABLES[name])

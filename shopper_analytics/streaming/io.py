@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,32 +42,32 @@ def _is_file(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
-def append_missing(df: DataFrame, path: str, keys: list[str], scope: DataFrame | None = None, partition_by=None) -> None:
+def append_missing(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet.
 
-    ``scope`` (a frame of partition values, e.g. one batch id) limits the
-    check to the partitions this write can touch. Files become visible only
-    when a write commits, so after a failed attempt a rerun finds exactly the
-    rows still missing: appends are idempotent and nothing is ever deleted.
+    Files become visible only when a write commits, so after a failed attempt
+    a rerun finds exactly the rows still missing: appends are idempotent and
+    nothing is ever deleted.
     """
     spark = df.sparkSession
     if exists(spark, path):
         stored = spark.read.schema(df.schema).parquet(path)
-        if scope is not None:
-            stored = stored.join(scope, scope.columns, "left_semi")
         df = df.join(stored.select(*keys), keys, "left_anti")
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("append").parquet(path)
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    """The folder that holds the rows of one batch of the table at ``path``."""
+    return os.path.join(path, f"{BATCH}={batch_id}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
-    """Store one micro-batch's rows under ``batch_id``; a replayed batch adds only what is missing."""
-    spark = df.sparkSession
-    rows = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    scope = spark.createDataFrame([(batch_id,)], f"{BATCH} long")
-    append_missing(rows, path, [BATCH, *keys], scope, [BATCH])
+    """Store one micro-batch's rows in its own folder; a replayed batch adds only what is missing.
+
+    Only that folder is looked into, so a batch costs the same however many
+    came before it.
+    """
+    append_missing(df, batch_path(path, batch_id), keys)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -81,7 +82,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-BASE_VERSION = "upto"
+FINISHED_BASES = T.StructType([T.StructField("upto", T.LongType()), T.StructField("folder", T.StringType())])
 
 
 def base_path(path: str) -> str:
@@ -89,18 +90,43 @@ def base_path(path: str) -> str:
     return path.rstrip("/") + "_base"
 
 
+def _finished_bases(path: str) -> str:
+    """A table that lists each base once it is whole: the last batch in it and its folder."""
+    return path.rstrip("/") + "_finished_bases"
+
+
 def _newest_base(spark: SparkSession, path: str, schema: T.StructType):
-    """(rows, batch) of the newest compacted base, or (None, -1) when there is none."""
-    bases = base_path(path)
-    if not exists(spark, bases):
+    """(rows, batch) of the newest finished base, or (None, -1) when there is none."""
+    finished = _finished_bases(path)
+    if not exists(spark, finished):
         return None, -1
-    versioned = spark.read.schema(
-        T.StructType(list(schema.fields) + [T.StructField(BASE_VERSION, T.LongType())])
-    ).parquet(bases)
-    newest = versioned.agg(F.max(BASE_VERSION)).first()[0]
+    newest = spark.read.schema(FINISHED_BASES).parquet(finished).agg(F.max(F.struct("upto", "folder"))).first()[0]
     if newest is None:
         return None, -1
-    return versioned.where(F.col(BASE_VERSION) == newest).drop(BASE_VERSION), int(newest)
+    return spark.read.schema(schema).parquet(os.path.join(base_path(path), newest["folder"])), newest["upto"]
+
+
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The newest batch that the stream with this checkpoint has finished (-1 if none)."""
+    commits = os.path.join(checkpoint, "commits")
+    if not exists(spark, commits):
+        return -1
+    names = spark.read.text(commits).select(F.col("_metadata.file_name").alias("name"))
+    newest = names.agg(F.max(F.col("name").try_cast("long"))).first()[0]
+    return -1 if newest is None else newest
+
+
+def _latest_rows(spark, path, schema, keys, base, after: int, upto: int | None = None) -> DataFrame:
+    """The newest row of every key in ``base`` and the batches later than ``after``, up to ``upto``."""
+    data_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    changes = spark.read.schema(data_schema).parquet(path).where(F.col(BATCH) > after)
+    if upto is not None:
+        changes = changes.where(F.col(BATCH) <= upto)
+    if base is not None:
+        changes = changes.unionByName(base.withColumn(BATCH, F.lit(after).cast("long")))
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
 def read_latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
@@ -112,41 +138,27 @@ def read_latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys:
     base, upto = _newest_base(spark, path, schema)
     if not exists(spark, path):
         return base if base is not None else spark.createDataFrame([], schema)
-    data_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    changes = spark.read.schema(data_schema).parquet(path).where(F.col(BATCH) > upto)
-    if base is not None:
-        changes = changes.unionByName(base.withColumn(BATCH, F.lit(upto).cast("long")))
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return _latest_rows(spark, path, schema, keys, base, upto)
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> int:
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], checkpoint: str) -> int:
     """Fold every committed batch into a new base; returns the newest batch folded in (-1 if none).
 
-    Readers then skip the folded batches. Nothing is deleted: older bases and
-    batch folders stay until an operator prunes them. Safe to run next to a
-    live query, since a base only covers batches already visible.
+    Readers then skip the folded batches. A batch counts as committed once the
+    stream's ``checkpoint`` says so; one that stopped half-way and will be
+    replayed stays out. A base is used only after it has been written whole: an
+    interrupted compaction leaves a folder that nothing reads. Nothing is
+    deleted: older bases and batch folders stay until an operator prunes them.
+    Safe to run next to a live query.
     """
-    if not exists(spark, path):
-        return -1
-    data_schema = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    upto = spark.read.schema(data_schema).parquet(path).agg(F.max(BATCH)).first()[0]
-    if upto is None:
-        return -1
-    _, current = _newest_base(spark, path, schema)
-    if upto <= current:
+    upto = last_committed_batch(spark, checkpoint)
+    base, current = _newest_base(spark, path, schema)
+    if upto <= current or not exists(spark, path):
         return current
-    data = spark.read.schema(data_schema).parquet(path).where(F.col(BATCH) <= upto)
-    base, _ = _newest_base(spark, path, schema)
-    if base is not None:
-        data = data.where(F.col(BATCH) > current).unionByName(base.withColumn(BATCH, F.lit(current).cast("long")))
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = data.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
-    folded = latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-    target = os.path.join(base_path(path), f"{BASE_VERSION}={int(upto)}")
-    append_missing(folded, target, keys)
-    return int(upto)
+    folder = f"upto-{upto}-{uuid.uuid4().hex}"
+    _latest_rows(spark, path, schema, keys, base, current, upto).write.parquet(os.path.join(base_path(path), folder))
+    spark.createDataFrame([(upto, folder)], FINISHED_BASES).coalesce(1).write.mode("append").parquet(_finished_bases(path))
+    return upto
 
 
 def read_latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -157,5 +169,3 @@ def read_latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -
     snapshots = spark.read.schema(data_schema).parquet(path)
     newest = snapshots.select(F.max(BATCH).alias("newest"))
     return snapshots.join(newest, snapshots[BATCH] == newest["newest"], "left_semi").select(*schema.fieldNames())
-
-

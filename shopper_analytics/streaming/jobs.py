@@ -20,9 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schemas
 from ..functions import codes
 from ..operators import aggregates, ranking
-from ..plans import delivery
+from ..plans import ingest
 from . import io
 
+#: Join keys that one shopper's log rows are spread over.
+SALTS = 16
+
 ITEM_COUNTS = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("popularity", T.LongType())])
 RANKED_ITEMS = T.StructType(
     [
@@ -111,15 +114,21 @@ def start_top_sellers_young(
     ages=codes.YOUNG_AGE_CODES,
     trigger=None,
 ) -> StreamingQuery:
-    """Young-shopper seller ranking; the profile table is joined to each batch of log rows."""
+    """Young-shopper seller ranking; the profile table is joined to each batch of log rows.
+
+    Each shopper's rows are spread over ``SALTS`` join keys, so that a very busy
+    shopper doesn't end up in one task.
+    """
     copies = (
         info.where(F.col("age_range").isin(*ages) & F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     )
     engaged = log.where(codes.is_engagement_or_unknown() & F.col("seller_id").isNotNull())
+    salted = engaged.withColumn("salt", F.pmod(F.xxhash64("item_id", "seller_id", "time_stamp", "action_type"), F.lit(SALTS)).cast("int"))
     counts = (
-        engaged.join(copies, "user_id", "inner")
+        salted.join(copies, ["user_id", "salt"], "inner")
         .groupBy("seller_id")
         .agg(F.sum("copies").cast("long").alias("popularity"))
     )
@@ -173,23 +182,15 @@ def start_ingest_log_lines(
 ) -> StreamingQuery:
     """Load delivered log lines as they arrive; each (file_name, line_no) is loaded once.
 
-    A line delivered again in a later batch is dropped by the de-duplication
-    state; a batch replayed after a failure appends only the rows its first
-    attempt did not commit.
+    The tables themselves tell which lines are loaded, as for a batch load, so
+    the stream keeps no state. A line delivered again, in the same or a later
+    batch, adds nothing, nor does a replayed batch.
     """
-    lines = raw.dropDuplicates(["file_name", "line_no"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        classified = delivery.classify_log_lines(batch).cache()
-        try:
-            good = classified.where(F.col("reason").isNull()).select(*schemas.PARSED_LOG.fieldNames())
-            bad = classified.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
-            io.write_batch(good, table, batch_id, ["file_name", "line_no"])
-            io.write_batch(bad, quarantine, batch_id, ["file_name", "line_no"])
-        finally:
-            classified.unpersist()
+        ingest.append_log_lines(batch.dropDuplicates(["file_name", "line_no"]), table, quarantine)
 
-    return _start(lines, "append", checkpoint, sink, None, trigger)
+    return _start(raw, "append", checkpoint, sink, None, trigger)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -226,14 +227,10 @@ def read_pair_action_counts(spark: SparkSession, output: str) -> DataFrame:
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     if not io.exists(spark, table):
         return spark.createDataFrame([], schemas.PARSED_LOG)
-    return spark.read.schema(
-        T.StructType(list(schemas.PARSED_LOG.fields) + [T.StructField(io.BATCH, T.LongType())])
-    ).parquet(table).select(*schemas.PARSED_LOG.fieldNames())
+    return ingest.read_action_table(spark, table)
 
 
 def read_quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
     if not io.exists(spark, quarantine):
         return spark.createDataFrame([], schemas.QUARANTINE)
-    return spark.read.schema(
-        T.StructType(list(schemas.QUARANTINE.fields) + [T.StructField(io.BATCH, T.LongType())])
-    ).parquet(quarantine).select(*schemas.QUARANTINE.fieldNames())
+    return ingest.read_quarantine(spark, quarantine)

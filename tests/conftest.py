@@ -35,6 +35,16 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+def commit(folder: str, *batches: int) -> str:
+    """A checkpoint folder, as a stream leaves it, that marks the batches as finished."""
+    checkpoint = os.path.join(folder, "checkpoint")
+    os.makedirs(os.path.join(checkpoint, "commits"), exist_ok=True)
+    for batch in batches:
+        with open(os.path.join(checkpoint, "commits", str(batch)), "w") as fh:
+            fh.write('v1\n{"nextBatchWatermarkMs":0}')
+    return checkpoint
+
+
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

@@ -110,10 +110,11 @@ def test_ingest_is_idempotent_across_reruns(spark, scratch):
     table = os.path.join(scratch, "actions")
     quarantine = os.path.join(scratch, "quarantine")
     first = ingest.ingest_log_delivery(raw(spark), table, quarantine)
-    assert first.counts == {"loaded": 5, "skipped": 3, "quarantined": 10}
+    assert first.counts == {"loaded": 5, "already_loaded": 0, "quarantined": 10, "already_quarantined": 0, "skipped": 3}
     rows_first = sorted(tuple(r) for r in first.loaded.collect())
     second = ingest.ingest_log_delivery(raw(spark), table, quarantine)
     rows_second = sorted(tuple(r) for r in second.loaded.collect())
+    assert second.counts == {"loaded": 0, "already_loaded": 5, "quarantined": 0, "already_quarantined": 10, "skipped": 3}
     assert rows_first == rows_second
     assert len(rows_second) == 5
     # the two equal lines 17 and 18 stay two rows
@@ -136,3 +137,18 @@ def test_ingest_after_a_partial_earlier_load_adds_only_missing_lines(spark, scra
     result = ingest.ingest_log_delivery(raw(spark), table, quarantine)
     lines = sorted(r["line_no"] for r in result.loaded.collect())
     assert lines == [2, 3, 16, 17, 18]
+
+
+def test_a_second_delivery_adds_one_file_per_delivered_file(spark, scratch):
+    table, quarantine = os.path.join(scratch, "actions"), os.path.join(scratch, "quarantine")
+    ingest.ingest_log_delivery(raw(spark), table, quarantine)
+    rows = [(f"user_log/{n}.csv", line, f"{line},10,1,100,5,0511,2") for n in range(3) for line in range(1, 200)]
+    before = len(spark.read.parquet(table).inputFiles())
+    ingest.ingest_log_delivery(spark.createDataFrame(rows, schemas.RAW_LINES).repartition(8), table, quarantine)
+    assert len(spark.read.parquet(table).inputFiles()) == before + 3
+
+
+def test_a_byte_order_mark_is_dropped_from_header_lines_only(spark):
+    rows = [("user_info.csv", 1, "\ufeffuser_id,age_range"), ("user_info.csv", 2, "\ufeff1,2"), ("user_info.csv", 3, "2,3")]
+    found = delivery.infer_delivery_schema(spark.createDataFrame(rows, schemas.RAW_LINES)).orderBy("position").collect()
+    assert [(r["column_name"], r["inferred_type"]) for r in found] == [("user_id", "string"), ("age_range", "int")]

@@ -83,6 +83,18 @@ def test_young_sellers_stream(spark, scratch, odd):
     same(got, popularity.top_sellers_young(log, info))
 
 
+def test_young_sellers_stream_with_one_very_busy_shopper(spark, scratch, odd):
+    log, info, _ = odd
+    busy = log.withColumn("user_id", F.when(F.pmod(F.xxhash64("item_id"), F.lit(3)) == 0, info.where("age_range = 2").first()["user_id"]).otherwise(F.col("user_id")))
+    chunks = stage_chunks(busy, scratch, "log")
+
+    def start(stream, checkpoint, output):
+        return sj.start_top_sellers_young(stream, info, checkpoint, output)
+
+    got = run_in_two_rounds(spark, scratch, chunks, schemas.USER_LOG, start, sj.read_top_sellers)
+    same(got, popularity.top_sellers_young(busy, info))
+
+
 def test_gender_share_stream_counts_each_buyer_once(spark, scratch, odd):
     log, info, _ = odd
     chunks = stage_chunks(log, scratch, "log")
