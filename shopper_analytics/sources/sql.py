@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Register each DataFrame as a temporary view under its keyword and run ``sql``.
+    """Run ``sql`` with each DataFrame as a temporary view under its keyword.
 
-    Catalyst plans the SQL exactly as the equivalent DataFrame calls, so the
-    views cost nothing until the result is used.
+    The views last until the SQL has been analysed. A temporary view of the
+    session's own that has such a name is back afterwards.
     """
+    hidden = {name: spark.table(name) for name in tables if any(t.isTemporary for t in spark.catalog.listTables(pattern=name))}
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+            if name in hidden:
+                hidden[name].createOrReplaceTempView(name)

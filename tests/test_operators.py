@@ -6,6 +6,7 @@ from shopper_analytics import schemas
 from shopper_analytics.functions import codes, text
 from shopper_analytics.operators import aggregates, filters, joins, ranking
 from shopper_analytics.plans import reports
+from shopper_analytics.sources.sql import sql_over_views
 
 from .edge_data import frames
 
@@ -97,3 +98,11 @@ def test_strict_integer_parsing(spark):
 def test_format_shares_labels_in_words(spark):
     shares = spark.createDataFrame([(0, 3, 0.6), (1, 2, 0.4)], "gender int, buyers long, proportion double")
     assert rows(reports.format_shares(shares, "gender")) == [("female", 3, 0.6, "0.6000"), ("male", 2, 0.4, "0.4000")]
+
+
+def test_sql_over_views_leaves_the_sessions_own_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("kept_view")
+    found = sql_over_views(spark, "SELECT count(*) AS n FROM kept_view JOIN passing_view USING (id)", kept_view=spark.range(5), passing_view=spark.range(9))
+    assert found.first()["n"] == 5
+    assert spark.table("kept_view").count() == 3
+    assert not spark.catalog.tableExists("passing_view")
