@@ -41,10 +41,13 @@ def word_hashes(text: bytes) -> np.ndarray:
     while start < len(text):
         gap = WHITE.search(text, start + SLICE)
         end = gap.end() if gap else len(text)
-        values = BYTES[np.frombuffer(text, np.uint8, end - start, start)]
+        values = BYTES.take(np.frombuffer(text, np.uint8, end - start, start))
         powers, inverse = _powers(1 << max(20, (end - start).bit_length()))
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], values != 0, [False]])))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[: len(values)], dtype=np.uint64)])
+        inside = np.zeros(len(values) + 2, bool)
+        np.not_equal(values, 0, out=inside[1:-1])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers[: len(values)], out=sums[1:])
         found.append((sums[edges[1::2]] - sums[edges[::2]]) * inverse[edges[::2]])
         start = end
     return _mixed(np.concatenate(found)) if found else np.zeros(0, np.uint64)
@@ -60,7 +63,8 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
         return hashes
     width = min(words, len(hashes))
     last = len(hashes) - width + 1
-    return np.unique(_mixed(sum(hashes[i : i + last] * PLACES[i] for i in range(width))) >> np.uint64(16))
+    shingles = np.sort(_mixed(sum(hashes[i : i + last] * PLACES[i] for i in range(width))) >> np.uint64(16))
+    return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
 
 
 def packed(shingles: np.ndarray) -> bytes:
