@@ -47,18 +47,27 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids = {}
-        parts = {word: _parts(word) for word in words if word not in self.ids}
-        new = list({part for pair in parts.values() for part in pair if part and part not in self.ids})
-        for part in new:
-            ids = self._ids(part.decode("utf-8", "replace"))
-            self.ids[part] = struct.pack(f"<{len(ids)}I", *ids)
-        self.ids.update((word, self.ids[stem] + self.ids[mark]) for word, (stem, mark) in parts.items() if mark)
-
-    def _ids(self, word: str) -> list[int]:
+        known = self.ids
+        for word in words:
+            if word in known:
+                continue
+            stem, mark = _parts(word)
+            if stem not in known:
+                known[stem] = self._ids(stem)
+            if mark:
+                if mark not in known:
+                    known[mark] = self._ids(mark)
+                known[word] = known[stem] + known[mark]
+
+    def _ids(self, word: bytes) -> bytes:
         """The word's ids; one of Latin letters alone needs no normalising and splitting."""
-        if word.isalpha() and max(word) < "\u0100":
-            return [token.id for token in self.tokenizer.model.tokenize(word.lower().translate(self.in_bytes))]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+        if word.isalpha():  # ASCII letters only
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
+        elif (text := word.decode("utf-8", "replace")).isalpha() and max(text) < "\u0100":
+            ids = [token.id for token in self.tokenizer.model.tokenize(text.lower().translate(self.in_bytes))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _parts(word: bytes) -> tuple[bytes, bytes]:
