@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
@@ -21,36 +22,49 @@ ASIDE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav navbar"
     " navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that may be a page's main container.
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 #: An opening tag that ends an open element of these kinds.
 CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
 CLOSES |= {tag: {"p"} for tag in "address article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
 WHITE = re.compile(r"[\x20\x09-\x0D]+")
+WORD = re.compile(r"\w")
+
+
+class Run(NamedTuple):
+    """A piece of text with the containers that it stands in; ``linked`` is None for the end of a block."""
+
+    inside: tuple[int, ...]
+    text: str
+    linked: bool | None
+    heading: bool
 
 
 class PageText(HTMLParser):
     """Collects a page's text together with the containers that it stands in.
 
-    ``runs`` has (containers, text, linked) for each piece of text outside menus,
-    notices and the like; a line break or a new block puts a space between pieces.
-    Containers are numbers into ``paths``, which generalises an element to its tag
-    and classes without digits below its parents.
+    ``runs`` has the text outside menus, notices and the like; a line break or a new
+    block puts a space between pieces. Containers are numbers into ``paths``, which
+    generalises an element to its tag and classes without digits below its parents.
+    ``blocks`` has (containers, is a heading, length) for each heading and each block
+    that is mostly unlinked: the page's article text.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int | None, bool]] = []
         self.paths: list[str] = []
-        self.runs: list[tuple[tuple[int, ...], str, bool]] = []
-        self.aside = self.links = 0
+        self.runs: list[Run] = []
+        self.aside = self.links = self.headings = 0
         self.inside: tuple[int, ...] = ()
         self.feed(html)
         self.close()
+        self.blocks = list(self._article_blocks())
 
     def _break(self) -> None:
-        if self.runs and self.runs[-1][1] != " ":
-            self.runs.append((self.inside, " ", False))
+        if self.runs and self.runs[-1].linked is not None:
+            self.runs.append(Run(self.inside, " ", None, False))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -77,6 +91,7 @@ class PageText(HTMLParser):
         self.open.append((tag, container, aside))
         self.aside += aside
         self.links += tag == "a"
+        self.headings += tag in HEADINGS
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -92,27 +107,38 @@ class PageText(HTMLParser):
         for tag, container, aside in self.open[i:]:
             self.aside -= aside
             self.links -= tag == "a"
+            self.headings -= tag in HEADINGS
             if container is not None:
                 self.inside = self.inside[:-1]
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
         if not self.aside:
-            self.runs.append((self.inside, data, self.links > 0))
+            self.runs.append(Run(self.inside, data, self.links > 0, self.headings > 0))
+
+    def _article_blocks(self) -> Iterator[tuple[tuple[int, ...], bool, int]]:
+        inside, heading, sizes = (), False, [0, 0]
+        for run in [*self.runs, Run((), " ", None, False)]:
+            if run.linked is None:
+                if sizes[0] > sizes[1] or (heading and sizes[1]):
+                    yield inside, heading, sum(sizes)
+                heading, sizes = False, [0, 0]
+            elif WORD.search(run.text):
+                inside, heading = run.inside, heading or run.heading
+                sizes[run.linked] += len(run.text.strip())
 
     def best_path(self) -> str | None:
-        """The path of the innermost container that holds nearly all of the page's unlinked text."""
-        held = [0] * len(self.paths)
-        for inside, text, linked in self.runs:
-            for i in inside:
-                held[i] += 0 if linked else len(text.strip())
-        most = max(held, default=0)
-        return self.paths[max(i for i, n in enumerate(held) if n >= 0.8 * most)] if most else None
+        """The path of the innermost container that holds all of the page's article text."""
+        if not self.blocks:
+            return None
+        places = [inside for inside, _, _ in self.blocks]
+        shared = [i for i, j in zip(min(places), max(places), strict=False) if i == j]
+        return self.paths[shared[-1]] if shared else None
 
     def text(self, path: str | None) -> str:
         """The text in the containers of this path, or all of it if the path is None."""
         wanted = {i for i, p in enumerate(self.paths) if p == path}
-        return WHITE.sub(" ", "".join(text for inside, text, _ in self.runs if path is None or not wanted.isdisjoint(inside))).strip(" ")
+        return WHITE.sub(" ", "".join(run.text for run in self.runs if path is None or not wanted.isdisjoint(run.inside))).strip(" ")
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,8 +159,8 @@ def _extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id, url, text, by_consensus``: the article on every page.
 
-    1. Each page votes for the path of the container that holds most of its text
-       outside links, menus, adverts, comments and the like.
+    1. Each page votes for the path of the innermost container that holds all its
+       headings and unlinked blocks outside menus, adverts, comments and the like.
     2. The path with most votes wins its host; ties go to the first by name.
     3. Every page is read again, taking the containers of the winning path. A page
        without such a container uses its own vote (``by_consensus`` false).

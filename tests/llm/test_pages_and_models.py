@@ -33,6 +33,11 @@ def test_url_rules_and_aliases(spark):
     assert judge_urls(pages.where("false"), RULES, page_links(pages)).count() == 0
 
 
+def page_texts(spark, *bodies):
+    rows = [(i, "http://h.com/", f"<body>{body}</body>") for i, body in enumerate(bodies)]
+    return [r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
 def test_main_text(spark):
     page = '<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy now, a very long advert, longer than the text</div>'
     page += '<div class="post-{n}"><h1>A &amp; B</h1><p>One  <b>bo</b>ld\n two<br>three<p>last{n}<div class="comments">first!</div></div><footer>f</footer>'
@@ -41,6 +46,11 @@ def test_main_text(spark):
     assert found == {**{i: f"A & B One bold two three last{i}" for i in range(3)}, 7: "", 8: "", 9: "a < b <c"}
 
 
+def test_main_text_keeps_headline_and_lead_outside_the_largest_container(spark):
+    page = "<nav>Menu</nav><article><h1>Title</h1><p>lead</p><div class=content>" + "<p>long text</p>" * 20 + "</div></article><div><a href=/>Home</a></div>"
+    assert page_texts(spark, page, page) == ["Title lead" + " long text" * 20] * 2
+
+
 def test_vector_search_matches_all_products(spark):
     rng = np.random.default_rng(1)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(300)}
