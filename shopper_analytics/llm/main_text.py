@@ -58,6 +58,7 @@ class PageText(HTMLParser):
         self.runs: list[Run] = []
         self.aside = self.links = self.headings = 0
         self.inside: tuple[int, ...] = ()
+        self.articles: set[int] = set()
         self.feed(html)
         self.close()
         self.blocks = list(self._article_blocks())
@@ -88,6 +89,8 @@ class PageText(HTMLParser):
             above = self.paths[self.inside[-1]] if self.inside else ""
             self.paths.append(above + "/" + ".".join([tag, *classes]))
             self.inside = (*self.inside, container)
+            if tag in {"article", "main"}:
+                self.articles.add(container)
         self.open.append((tag, container, aside))
         self.aside += aside
         self.links += tag == "a"
@@ -135,6 +138,25 @@ class PageText(HTMLParser):
         shared = [i for i, j in zip(min(places), max(places), strict=False) if i == j]
         return self.paths[shared[-1]] if shared else None
 
+    def fits(self, path: str | None) -> bool:
+        """Whether the containers of this path hold the page's article.
+
+        That is most of its article text, with every heading and all that stands in
+        an article element.
+        """
+        wanted = {i for i, p in enumerate(self.paths) if p == path}
+        if not self.blocks:
+            return bool(wanted and self.text(path))
+        held = missed = 0
+        for inside, heading, size in self.blocks:
+            if not wanted.isdisjoint(inside):
+                held += size
+            elif heading or not self.articles.isdisjoint(inside):
+                return False
+            else:
+                missed += size
+        return held > missed
+
     def text(self, path: str | None) -> str:
         """The text in the containers of this path, or all of it if the path is None."""
         wanted = {i for i, p in enumerate(self.paths) if p == path}
@@ -151,7 +173,7 @@ def _extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, agreed = [], []
         for html, path in zip(rows["html"], rows["path"], strict=True):
             page = PageText(html or "")
-            agreed.append(path in page.paths)
+            agreed.append(page.fits(path))
             texts.append(page.text(path if agreed[-1] else page.best_path()))
         yield rows.drop(columns=["html", "path"]).assign(text=texts, by_consensus=agreed)
 
@@ -163,7 +185,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
        headings and unlinked blocks outside menus, adverts, comments and the like.
     2. The path with most votes wins its host; ties go to the first by name.
     3. Every page is read again, taking the containers of the winning path. A page
-       without such a container uses its own vote (``by_consensus`` false).
+       whose article isn't in them uses its own vote (``by_consensus`` false).
 
     White space in a block becomes one space, as does the end of a block. Null and
     empty html and pages without text give an empty text. Pages without a host

@@ -51,6 +51,15 @@ def test_main_text_keeps_headline_and_lead_outside_the_largest_container(spark):
     assert page_texts(spark, page, page) == ["Title lead" + " long text" * 20] * 2
 
 
+def test_main_text_of_a_rarer_template(spark):
+    usual = "<div class=post><h1>A</h1><p>usual text</p></div>"
+    odd = "<div class=post></div><div class=story><h1>B</h1><p>another story</p></div>"
+    short = "<div class=post><p>see below</p></div><section><p>a story that is longer than the note above it</p></section>"
+    noted = usual + "<p>a note</p>"
+    found = page_texts(spark, usual, usual, usual, odd, short, noted)
+    assert found == ["A usual text"] * 3 + ["B another story", "see below a story that is longer than the note above it", "A usual text"]
+
+
 def test_vector_search_matches_all_products(spark):
     rng = np.random.default_rng(1)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(300)}
