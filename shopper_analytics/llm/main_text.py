@@ -22,6 +22,8 @@ ASIDE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu modal nav navbar"
     " navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Beginnings of names that say what an element has or is about, not what it is.
+ABOUT = ("has-", "with-", "no-", "category-", "tag-")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that may be a page's main container.
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
@@ -33,12 +35,13 @@ WORD = re.compile(r"\w")
 
 
 class Run(NamedTuple):
-    """A piece of text with the containers that it stands in; ``linked`` is None for the end of a block."""
+    """A piece of text with the containers and the elements marked by name that it stands in; ``linked`` is None for the end of a block."""
 
     inside: tuple[int, ...]
     text: str
     linked: bool | None
     heading: bool
+    marks: tuple[int, ...]
 
 
 class PageText(HTMLParser):
@@ -53,19 +56,23 @@ class PageText(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int | None, bool]] = []
+        self.open: list[tuple[str, int | None, bool, bool]] = []
         self.paths: list[str] = []
         self.runs: list[Run] = []
-        self.aside = self.links = self.headings = 0
+        self.aside = self.links = self.headings = self.marked = 0
         self.inside: tuple[int, ...] = ()
-        self.articles: set[int] = set()
+        self.marks: tuple[int, ...] = ()
+        self.articles: dict[int, tuple[int, ...]] = {}
         self.feed(html)
         self.close()
+        if self.marked:
+            kept = self._kept_marks()
+            self.runs = [run for run in self.runs if kept.issuperset(run.marks)]
         self.blocks = list(self._article_blocks())
 
     def _break(self) -> None:
         if self.runs and self.runs[-1].linked is not None:
-            self.runs.append(Run(self.inside, " ", None, False))
+            self.runs.append(Run(self.inside, " ", None, False, ()))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -79,9 +86,12 @@ class PageText(HTMLParser):
                     break
                 if self.open[i][1] is not None or self.open[i][0] in {"ul", "ol", "table", "dl"}:
                     break
-        names = [n for key in ("class", "id") for n in (dict(attrs).get(key) or "").lower().split()]
-        aside = tag in ASIDE or any(part in ASIDE_NAMES for n in names for part in re.split(r"[^a-z]+", n))
-        aside = (aside and tag != "body") or (tag == "header" and not any(self.paths[i].rpartition("/")[2].startswith(("article", "main")) for i in self.inside))
+        aside = tag in ASIDE or (tag == "header" and not any(self.paths[i].rpartition("/")[2].startswith(("article", "main")) for i in self.inside))
+        names = [n for key in ("class", "id") for n in (dict(attrs).get(key) or "").lower().split() if not n.startswith(ABOUT)]
+        named = tag not in {"html", "body", "main", "article"} and any(part in ASIDE_NAMES for n in names for part in re.split(r"[^a-z]+", n))
+        if named:
+            self.marks = (*self.marks, self.marked)
+            self.marked += 1
         container = None
         if tag in CONTAINERS:
             container = len(self.paths)
@@ -90,8 +100,8 @@ class PageText(HTMLParser):
             self.paths.append(above + "/" + ".".join([tag, *classes]))
             self.inside = (*self.inside, container)
             if tag in {"article", "main"}:
-                self.articles.add(container)
-        self.open.append((tag, container, aside))
+                self.articles[container] = self.marks
+        self.open.append((tag, container, aside, named))
         self.aside += aside
         self.links += tag == "a"
         self.headings += tag in HEADINGS
@@ -107,21 +117,42 @@ class PageText(HTMLParser):
                 break  # an inline end tag doesn't reach out of its container
 
     def _close_down_to(self, i: int) -> None:
-        for tag, container, aside in self.open[i:]:
+        for tag, container, aside, named in self.open[i:]:
             self.aside -= aside
             self.links -= tag == "a"
             self.headings -= tag in HEADINGS
             if container is not None:
                 self.inside = self.inside[:-1]
+            if named:
+                self.marks = self.marks[:-1]
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
         if not self.aside:
-            self.runs.append(Run(self.inside, data, self.links > 0, self.headings > 0))
+            self.runs.append(Run(self.inside, data, self.links > 0, self.headings > 0, self.marks))
+
+    def _kept_marks(self) -> set[int]:
+        """The elements that stay although their name marks them as something beside the main text.
+
+        These wrap the page's first or longest article or, on a page without
+        articles, two thirds of the unlinked text.
+        """
+        articles, marks, total = dict.fromkeys(self.articles, 0), [0] * self.marked, 0
+        for run in self.runs:
+            if not run.linked and (size := len(run.text.strip())):
+                total += size
+                for i in run.inside:
+                    if i in articles:
+                        articles[i] += size
+                for i in run.marks:
+                    marks[i] += size
+        if filled := [i for i, size in articles.items() if size]:
+            return {*self.articles[filled[0]], *self.articles[max(filled, key=articles.__getitem__)]}
+        return {i for i, size in enumerate(marks) if 3 * size > 2 * total}
 
     def _article_blocks(self) -> Iterator[tuple[tuple[int, ...], bool, int]]:
         inside, heading, sizes = (), False, [0, 0]
-        for run in [*self.runs, Run((), " ", None, False)]:
+        for run in [*self.runs, Run((), " ", None, False, ())]:
             if run.linked is None:
                 if sizes[0] > sizes[1] or (heading and sizes[1]):
                     yield inside, heading, sum(sizes)
@@ -151,7 +182,7 @@ class PageText(HTMLParser):
         for inside, heading, size in self.blocks:
             if not wanted.isdisjoint(inside):
                 held += size
-            elif heading or not self.articles.isdisjoint(inside):
+            elif heading or not self.articles.keys().isdisjoint(inside):
                 return False
             else:
                 missed += size

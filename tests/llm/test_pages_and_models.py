@@ -60,6 +60,14 @@ def test_main_text_of_a_rarer_template(spark):
     assert found == ["A usual text"] * 3 + ["B another story", "see below a story that is longer than the note above it", "A usual text"]
 
 
+def test_main_text_in_elements_named_like_something_else(spark):
+    assert page_texts(spark, "<div class='page has-sidebar'><h1>A</h1><p>text</p><div class=sidebar>more</div></div>") == ["A text"]
+    assert page_texts(spark, "<article class='post category-social'><p>text</p></article>", "<main id=social><p>text</p></main>") == ["text", "text"]
+    assert page_texts(spark, "<div class=widget><article><p>text</p></article></div><div class=comments><article>me</article></div>") == ["text"]
+    assert page_texts(spark, "<div class=social><p>the whole text of the page</p></div><p>note</p>") == ["the whole text of the page note"]
+    assert page_texts(spark, "<div class=ad>an advert that is longer than the article</div><article>text</article>") == ["text"]
+
+
 def test_vector_search_matches_all_products(spark):
     rng = np.random.default_rng(1)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(300)}
