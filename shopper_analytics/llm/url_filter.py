@@ -22,12 +22,17 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_query(url: Column) -> Column:
+    """The query with its ``?``, up to ``#`` or the end; empty without one."""
+    return F.coalesce(F.regexp_extract(url, r"://[^?#]*(\?[^#]*)", 1), F.lit(""))
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Alias edges ``host, path, to_host, to_path`` that pages state about themselves.
+    """Alias edges ``host, path, query, to_host, to_path, to_query`` that pages state about themselves.
 
     A page's canonical link and its immediate redirect (a ``refresh`` meta tag)
     name another address of the same content. Relative addresses are resolved
-    against the page.
+    against the page. Links from or to an address without a host are left out.
     """
     html = F.col(html_col)
     tags = F.concat(
@@ -35,7 +40,7 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
         F.regexp_extract_all(html, F.lit(r"(?i)(<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>)"), 1),
     )
     linked = pages.where(html.rlike(r"(?i)\b(canonical|refresh)\b")).select(
-        url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"), F.explode(tags).alias("tag")
+        url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"), url_query(F.col(url_col)).alias("query"), F.explode(tags).alias("tag")
     )
     to = F.trim(F.replace(F.regexp_extract("tag", r"(?i)\b(?:href\s*=\s*|url\s*=\s*)[\"']?\s*([^\"'>\s]+)", 1), F.lit("&amp;"), F.lit("&")))
     folder = F.concat(F.lit("x://"), F.col("host"), F.coalesce(F.nullif(F.regexp_extract("path", r"^(.*/)", 1), F.lit("")), F.lit("/")))
@@ -43,9 +48,11 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
         F.when(to.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), to)
         .when(to.startswith("//"), F.concat(F.lit("x:"), to))
         .when(to.startswith("/"), F.concat(F.lit("x://"), F.col("host"), to))
+        .when(to.startswith("?"), F.concat(F.lit("x://"), F.col("host"), F.col("path"), to))
         .otherwise(F.concat(folder, to))
     )
-    return linked.where((to != "") & ~to.startswith("#")).select("host", "path", url_host(whole).alias("to_host"), url_path(whole).alias("to_path"))
+    ends = [url_host(whole).alias("to_host"), url_path(whole).alias("to_path"), url_query(whole).alias("to_query")]
+    return linked.where((to != "") & ~to.startswith("#")).select("host", "path", "query", *ends).where("host <> '' and to_host <> ''")
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -75,7 +82,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFra
     ``rules``: (host, path, ``allow`` or ``block``), as a sequence or a DataFrame
     ``rule_host, rule_path, verdict``. ``links``: alias edges as ``page_links``
     gives them; a crawler's redirect log fits too. Addresses that links join,
-    directly or in steps, are aliases.
+    directly or in steps, are aliases. They count with their query, as
+    ``/index.php?id=7`` and ``?id=8`` are different pages, while rules look at host
+    and path.
 
     A page's own rule decides. Without one, an alias with an allowing rule lets
     the page pass, else an alias with a blocking rule blocks it, else it passes.
@@ -85,19 +94,21 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] | DataFra
     """
     if not isinstance(rules, DataFrame):
         rules = pages.sparkSession.createDataFrame(list(rules), "rule_host string, rule_path string, verdict string")
-    judged = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    links = written(links.select("host", "path", "to_host", "to_path"), "alias-links")
-    a, b = F.concat("host", "path"), F.concat("to_host", "to_path")
-    aliases = connected_components(links.select(a.alias("a"), b.alias("b")))
-    ends = links.select("host", "path").unionByName(links.select(F.col("to_host").alias("host"), F.col("to_path").alias("path")))
+    url = F.col(url_col)
+    node = F.concat("host", "path", "query")
+    judged = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), url_query(url).alias("query"))
+    links = links.where("host <> '' and to_host <> ''").select("host", "path", "query", "to_host", "to_path", "to_query")
+    links = written(links, "alias-links")
+    aliases = connected_components(links.select(node.alias("a"), F.concat("to_host", "to_path", "to_query").alias("b")))
+    ends = links.select("host", "path", "query").union(links.select("to_host", "to_path", "to_query")).distinct()
     decided = (
-        match_rules(ends, rules).select(a.alias("node"), "verdict").join(aliases, "node")
+        ends.join(match_rules(ends, rules), ["host", "path"]).select(node.alias("node"), "verdict").join(aliases, "node")
         .groupBy("component").agg(F.min("verdict").alias("alias_verdict"))  # 'allow' sorts before 'block'
     )
     by_alias = aliases.join(decided, "component").select("node", "alias_verdict")
     return (
         judged.join(match_rules(judged, rules), ["host", "path"], "left")
-        .withColumn("node", a).join(by_alias, "node", "left")
+        .withColumn("node", F.when(F.col("host") != "", node)).join(by_alias, "node", "left")
         .select(
             "page_id", "host", "path", "rule",
             F.coalesce("verdict", "alias_verdict", F.lit("allow")).alias("verdict"),

@@ -33,6 +33,19 @@ def test_url_rules_and_aliases(spark):
     assert judge_urls(pages.where("false"), RULES, page_links(pages)).count() == 0
 
 
+def test_aliases_keep_their_query_and_need_a_host(spark):
+    to_blocked = '<link rel="canonical" href="http://bad.org/z">'
+    pages = spark.createDataFrame(
+        [
+            (1, "http://ok.com/index.php?id=7#top", to_blocked), (2, "http://ok.com/index.php?id=8", ""), (3, "http://ok.com/index.php?id=7", ""),
+            (4, "http://ok.com/index.php?id=9", '<link rel="canonical" href="?id=7">'), (5, "no host", to_blocked), (6, None, to_blocked), (7, "other", ""),
+        ],
+        "page_id long, url string, html string",
+    )
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, RULES, page_links(pages)).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "allow"}
+
+
 def page_texts(spark, *bodies):
     rows = [(i, "http://h.com/", f"<body>{body}</body>") for i, body in enumerate(bodies)]
     return [r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
