@@ -26,16 +26,19 @@ def plain(text: str) -> bytes:
 def language_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """Sample text of every language in ``lang_col``, to be used as raw compression dictionaries.
 
-    A dictionary joins passages of ``SAMPLED_DOCUMENTS`` documents, chosen by a
-    hash of the text. Rows without text or language don't count.
+    A dictionary joins passages of ``SAMPLED_DOCUMENTS`` different texts, chosen by
+    a hash of the text, so that copies of one text can't fill it. Rows without text
+    or language don't count.
     """
     text, length = F.col(text_col), F.length(text_col)
     passages = labelled.where(text.isNotNull() & F.col(lang_col).isNotNull() & (length > 0)).select(
         F.col(lang_col).alias("lang"), F.xxhash64(text).alias("chosen"),
         text.substr(F.greatest(F.lit(1), ((length - SAMPLED_LENGTH) / 2).cast("int")), F.lit(SAMPLED_LENGTH)).alias("passage"),
     )
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("chosen", "passage"))
-    rows = passages.withColumn("rank", first).where(F.col("rank") <= SAMPLED_DOCUMENTS).orderBy("lang", "rank").collect()
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("chosen"))
+    picked = passages.select("lang", "chosen").distinct().withColumn("rank", first).where(F.col("rank") <= SAMPLED_DOCUMENTS)
+    found_once = passages.join(F.broadcast(picked), ["lang", "chosen"]).groupBy("lang", "rank").agg(F.min("passage").alias("passage"))
+    rows = found_once.orderBy("lang", "rank").collect()
     found: dict[str, list[bytes]] = {}
     for row in rows:
         found.setdefault(row["lang"], []).append(plain(row["passage"]))

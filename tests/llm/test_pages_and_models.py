@@ -108,6 +108,13 @@ def test_language_of_unseen_texts(spark):
     assert all(r["lang_pred"] == r["expected"] and r["rejected"] == (r["expected"] == "und") and 0 <= r["score"] <= 1 for r in found)
 
 
+def test_copies_of_a_text_fill_one_place_of_a_dictionary(spark):
+    texts = [f"text {'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}" for i in range(50)]
+    labelled = spark.createDataFrame([(text, "aa") for text in texts for _ in range(200)], "text string, lang string")
+    dictionary = language_dictionaries(labelled)["aa"].decode()
+    assert sorted(dictionary.replace(" text", "\ntext").split("\n")) == texts
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up insults: one fixed word and one stem with changing endings.
     rng = np.random.default_rng(3)
