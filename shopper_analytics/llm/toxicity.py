@@ -169,12 +169,13 @@ def choose_voters(toxic_documents: list[list[str]], clean_counts: dict[str, int]
 
 
 def fit_toxicity(
-    labelled: DataFrame, most_documents: int = 20_000, most_voters: int = 200, precision: float = 0.7, least_documents: int = 5
+    labelled: DataFrame, most_documents: int = 20_000, most_voters: int = 200, precision: float = 0.7, least_documents: int = 5, id_col: str = "doc_id"
 ) -> ToxicityModel:
     """Fit a classifier on texts labelled by voters.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1); about ``most_documents`` of
-    its rows are used, chosen by a hash of the text.
+    ``labelled`` has unique ids, ``text`` and ``toxic`` (0 or 1); about
+    ``most_documents`` of its rows are used, chosen by a hash of the id, so that
+    a large group of copies is sampled like other rows.
 
     1. Voters: words (a lexicon) and word beginnings (patterns) that speak up in
        at least ``least_documents`` documents, of which at least the share
@@ -185,9 +186,10 @@ def fit_toxicity(
 
     Without labels or voters the model scores every text about 0.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    labelled = labelled.where("text is not null and toxic in (0, 1)").select(F.col(id_col).alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, most_documents / max(1, labelled.count()))
-    sample = written(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)), "toxicity-sample")
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    sample = written(labelled.where(chosen).select("text", "toxic"), "toxicity-sample")
     loud = written(sample.mapInPandas(_loud_terms, "toxic int, terms array<string>"), "loud-terms")
     counts = loud.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     precise = written(counts.where((F.col("toxic") >= least_documents) & (F.col("toxic") >= precision * F.col("n"))), "precise-terms")

@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from shopper_analytics.llm import toxicity
 from shopper_analytics.llm.language import identify_language, language_dictionaries
 from shopper_analytics.llm.main_text import extract_main_text
 from shopper_analytics.llm.toxicity import fit_toxicity, score_toxicity
@@ -133,3 +134,16 @@ def test_toxicity_of_held_out_texts(spark):
     wrong = [i for i, score in scores.items() if (score >= 0.3) != (i % 4 == 0 and i < 9000)]
     assert len(scores) == 202 and len(wrong) <= 4
     assert fit_toxicity(rows.where("false")).weights == {}
+
+
+def test_toxicity_samples_a_large_group_of_copies(spark, monkeypatch):
+    sizes, written = {}, toxicity.written
+
+    def counted(df, name):
+        table = written(df, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(toxicity, "written", counted)
+    fit_toxicity(spark.range(4000).selectExpr("id AS doc_id", "'one text' AS text", "0 AS toxic"), most_documents=400)
+    assert 300 < sizes["toxicity-sample"] < 500
