@@ -57,7 +57,7 @@ class LineRuns:
     batches leave about log n runs to look through.
     """
 
-    def __init__(self, fan_in: int = 4):
+    def __init__(self, fan_in: int = 3):
         self.fan_in, self.levels = fan_in, [[]]
 
     def all_runs(self) -> DataFrame | None:
@@ -87,9 +87,10 @@ def drop_repeated_lines(docs: DataFrame, least: int = 10, batches: int = 4, id_c
     Lines are compared without outer ASCII white space and with A-Z in lower
     case; those of fewer than ``least`` code points stay. Documents are taken in
     ``batches`` of rising ids. A batch's keys are merge-anti-joined with the runs
-    of earlier batches (``LineRuns``) and what is new becomes a run, so a run
-    holds each key once, with the document that keeps it. A line repeated within
-    the document that keeps it stays as often as it stands there.
+    of earlier batches (``LineRuns``), merged ones among them, and what is new
+    becomes a run, so a run holds each key once, with the document that keeps it.
+    A line repeated within the document that keeps it stays as often as it stands
+    there.
 
     Returns ``doc_id, text, n_lines, n_dropped`` per document; ``text`` joins the
     lines that stay. Null and empty texts are one empty line. Ids must be unique

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopper_analytics.llm.components import connected_components
 from shopper_analytics.llm.exact_dedup import exact_duplicates
-from shopper_analytics.llm.line_dedup import drop_repeated_lines
+from shopper_analytics.llm.line_dedup import LineRuns, drop_repeated_lines
 from shopper_analytics.llm.mixing import mix_sources
 from shopper_analytics.llm.packing import best_fit, pack_documents
 from shopper_analytics.llm.similarity_join import near_duplicate_classes
@@ -71,6 +71,15 @@ def test_repeated_lines(docs, nothing):
     assert drop_repeated_lines(nothing).count() == 0
 
 
+def test_later_lines_meet_merged_runs(spark, monkeypatch):
+    add, merged = LineRuns.add, []
+    monkeypatch.setattr(LineRuns, "add", lambda runs, lines: (merged.append(any(runs.levels[1:])), add(runs, lines))[1])
+    rows = [(i, f"a line that all hold\nline of document {i}\nline of pair {i % 20}") for i in range(40)]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_dropped"] for r in found} == {i: (i > 0) + (i >= 20) for i in range(40)}
+    assert any(merged)
+
+
 def test_near_duplicate_classes(docs, nothing):
     sets = {}
     for i, text in TEXTS.items():
