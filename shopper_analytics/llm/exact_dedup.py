@@ -1,4 +1,4 @@
-"""Exact deduplication by a tree-merge of sorted digest runs."""
+"""Exact deduplication by a tree-merge of digest runs."""
 
 from __future__ import annotations
 
@@ -20,7 +20,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Every input partition becomes a run of SHA-256 digests in digest order. A
     round then merges the runs of ``fan_in`` neighbours into one and keeps, for
     each digest, the smallest id and the number of copies; the rounds end with
-    a single run. Spark merges within the tasks first, so a group of copies
+    a single run. Spark's grouping does the merging and doesn't rely on the
+    order of the runs. It merges within the tasks first, so a group of copies
     sends one row a run and round, however large it is.
 
     Returns one row per input row: ``doc_id, keep_id, group_size, kept,
