@@ -19,6 +19,7 @@ from .mixing import mix_sources
 from .packing import pack_documents
 from .similarity_join import near_duplicate_classes
 from .storage import read_table
+from .token_counts import count_tokens
 from .toxicity import fit_toxicity, score_toxicity
 from .url_filter import judge_urls, page_links
 from .vector_search import search_top_k
@@ -80,6 +81,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether it exceeds a context of 512."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
