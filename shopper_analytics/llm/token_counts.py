@@ -91,7 +91,7 @@ def _spliced(huge: DataFrame, tokenizer_file: str, size: int, overlap: int) -> D
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_file: str, size: int = 32_768, overlap: int = 512, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_file: str, size: int = 49_152, overlap: int = 512, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id, n_bytes, n_tokens``: how many UTF-8 bytes and tokens every text has.
 

@@ -141,7 +141,7 @@ def test_closing_parentheses_are_found():
     assert Parentheses(np.array(signs)).find_close(at).tolist() == [closes[i] for i in at.tolist()]
 
 
-@pytest.mark.parametrize(("size", "overlap"), [(40, 20), (300, 60), (32_768, 512)])
+@pytest.mark.parametrize(("size", "overlap"), [(40, 20), (300, 60), (49_152, 512)])
 def test_token_counts_match_whole_encodings(spark, size, overlap):
     draw = random.Random(3)
     parts = ["a", "ab cd", " ", "  ", "\n\n", "<|endoftext|>", "'re", "don't", "12345", "été", "。中文字符", "\x1c", "!!!", "😀", "\t\r\n", "  ", "x" * 30]
