@@ -104,6 +104,7 @@ COMPACTABLE = {
     "item_popularity": ("ITEM_COUNTS", ["item_id"]),
     "daily_seller_engagements": ("DAILY_SELLER", ["day", "seller_id"]),
     "pair_action_counts": ("PAIR_COUNTS", ["user_id", "merchant_id"]),
+    "seller_conversion": ("SELLER_CONVERSION", ["seller_id"]),
 }
 
 

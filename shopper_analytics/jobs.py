@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from . import schemas, session
 
 from .operators import joins
-from .plans import activity, approx, delivery, demographics, features, ingest, models, popularity, profiles, quality, reports
-from .sources import tables
+from .plans import (
+    activity, approx, delivery, demographics, features, ingest, model_checks, models, popularity, profiles, quality, recommendations, reports, retention, segments,
+)
+from .sources import sinks, tables
 from .streaming import io as stream_io
 from .streaming import jobs as stream_jobs
 
@@ -446,3 +448,54 @@ def pair_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyer_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.feature_importance(pair_features_train(spark, data_dir), materialize=_materialize)
+
+
+def items_bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return recommendations.items_bought_together(tables.user_log(spark, data_dir), k)
+
+
+def recommend_sellers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return recommendations.recommend_sellers(tables.user_log(spark, data_dir), k)
+
+
+def shopper_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return segments.shopper_segments(tables.user_log(spark, data_dir), k)
+
+
+def monthly_buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.monthly_buyer_retention(tables.user_log(spark, data_dir))
+
+
+def seller_returning_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.seller_returning_buyers(tables.user_log(spark, data_dir))
+
+
+def saved_but_never_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.saved_but_never_bought(tables.user_log(spark, data_dir))
+
+
+def repeat_buyer_lr_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_checks.lr_cross_validation(pair_features_train(spark, data_dir))
+
+
+def pair_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_checks.pair_feature_drift(pair_features_train(spark, data_dir), pair_features_test(spark, data_dir))
+
+
+def score_delivery_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on all labelled pairs, save the model, and score a delivery's buyers with what was saved.
+
+    The scores are also written as CSV; model and scores lie in new folders under
+    the shared checkpoint folder.
+    """
+    folder = session.fresh_durable_path(spark, "delivery-scores")
+    models.fit_all_logistic(pair_features_train(spark, data_dir)).save(spark, os.path.join(folder, "model"))
+    scores = models.score_delivery(tables.raw_lines(spark, data_dir), models.LinearClassifier.load(spark, os.path.join(folder, "model")))
+    sinks.write_predictions_csv(scores, os.path.join(folder, "scores"))
+    return spark.read.schema(scores.schema).csv(os.path.join(folder, "scores"), header=True)
+
+
+def stream_seller_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint, output = _stream_paths(spark, data_dir, "seller_conversion")
+    stream_jobs.run_to_end(stream_jobs.start_seller_conversion(_log_stream(spark, data_dir), checkpoint, output))
+    return stream_jobs.read_seller_conversion(spark, output)

@@ -203,9 +203,82 @@ def fit_linear(
             steps += used
             if steps >= max_steps:
                 break
+        if loss == "hinge" and steps >= max_steps:
+            raise RuntimeError(f"the fit needs more than {max_steps} steps")
         if loss == "hinge":
             problem.width = 1e-300
         objective = problem.at(beta)[0]
         return LinearFit(beta, objective, steps, history)
     finally:
         cached.unpersist()
+
+
+def _to_folded_blocks(rows, dim):
+    """One (x, label, weight, fold) numpy block per partition."""
+    held = [(r["x"], r["label"], r["weight"], r["fold"]) for r in rows]
+    if held:
+        x, y, w, fold = zip(*held)
+        yield np.asarray(x, dtype=float).reshape(-1, dim), np.asarray(y, dtype=float), np.asarray(w, dtype=float), np.asarray(fold)
+
+
+def _fold_sums(weights, dim):
+    """Per block and (penalty, fold): held-out loss, then loss, gradient and Hessian over the other folds."""
+
+    def run(block):
+        x, y, w, fold = block
+        sums = np.zeros((*weights.shape[:2], 2 + dim + dim * dim))
+        for p, f in np.ndindex(weights.shape[:2]):
+            value, d1, d2 = _loss_terms(x @ weights[p, f], y, "logistic", 1.0)
+            inside = np.where(fold == f, 0.0, w)
+            sums[p, f, :2] = (w - inside) @ value, inside @ value
+            sums[p, f, 2 : 2 + dim] = x.T @ (inside * d1)
+            sums[p, f, 2 + dim :] = ((x * (inside * d2)[:, None]).T @ x).ravel()
+        return sums
+
+    return run
+
+
+def cross_validate_logistic(data: DataFrame, dim: int, penalties, folds: int, max_passes: int = 300) -> tuple[np.ndarray, float]:
+    """Mean held-out log loss for each of ``penalties``, and the rows' total weight.
+
+    ``data`` holds ``x, label, weight`` and ``fold`` (0 to ``folds`` - 1). For every
+    penalty and fold, weights without intercept minimise the other folds' mean log
+    loss + penalty/2 |w|^2. All fits take their Newton steps together: one pass
+    gives every fit its sums at its next weights, and a fit whose step went too
+    far tries half of it in the next pass.
+    """
+    sizes = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.sum("weight").alias("n")).collect()}
+    total = float(sum(sizes.values()))
+    reg = np.asarray(penalties, dtype=float)
+    if not total:
+        return np.full(len(reg), np.nan), 0.0
+    others = np.array([total - sizes.get(f, 0.0) for f in range(folds)])
+    parts = -(-data.count() // ROWS_PER_PARTITION)
+    blocks = data.select("x", "label", "weight", "fold").repartition(parts).rdd.mapPartitions(lambda it: _to_folded_blocks(it, dim))
+    cached = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shape = (len(reg), folds)
+        at, step, length = np.zeros((*shape, dim)), np.zeros((*shape, dim)), np.ones(shape)
+        loss, gain, held = np.full(shape, np.inf), np.zeros(shape), np.zeros(shape)
+        open_ = np.ones(shape, dtype=bool)
+        for _ in range(max_passes):
+            tried = np.where(open_[..., None], at - length[..., None] * step, at)
+            sums = cached.map(_fold_sums(tried, dim)).treeReduce(_add, depth=2)
+            for p, f in zip(*np.nonzero(open_)):
+                w, n = tried[p, f], max(others[f], 1.0)  # without other rows the penalty alone counts
+                now = sums[p, f, 1] / n + 0.5 * reg[p] * float(w @ w)
+                if now > loss[p, f] - 1e-4 * length[p, f] * gain[p, f]:
+                    length[p, f] /= 2
+                    open_[p, f] = length[p, f] > 1e-9  # no step helps any more: at the limit of rounding
+                    continue
+                at[p, f], loss[p, f], length[p, f], held[p, f] = w, now, 1.0, sums[p, f, 0]
+                g = sums[p, f, 2 : 2 + dim] / n + reg[p] * w
+                h = sums[p, f, 2 + dim :].reshape(dim, dim) / n + reg[p] * np.eye(dim)
+                step[p, f] = np.linalg.solve(h, g)
+                gain[p, f] = float(g @ step[p, f])
+                open_[p, f] = gain[p, f] > 1e-14
+            if not open_.any():
+                return held.sum(axis=1) / total, total
+        raise RuntimeError(f"cross-validation didn't converge in {max_passes} passes")
+    finally:
+        cached.unpersist()

@@ -19,9 +19,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -29,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions import codes
 from ..operators import linear_fit
 
 # Newton decrement at which logistic fitting stops: scores of rows with a
@@ -72,11 +70,6 @@ def compress_arrays(rows: DataFrame) -> DataFrame:
     return as_array.groupBy("x", "label").agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
 
 
-def compress(rows: DataFrame) -> DataFrame:
-    """Distinct (features, label) with ``weight`` = number of rows, for weighted fitting."""
-    return compress_arrays(rows).select(array_to_vector("x").alias("features"), "label", WEIGHT)
-
-
 @dataclass
 class LinearClassifier:
     """A linear model without intercept: score = weights . features.
@@ -132,7 +125,7 @@ class LinearClassifier:
         return cls(np.array([r["weight"] for r in rows]), rows[0]["kind"] if rows else "logistic")
 
 
-def fit_logistic_exact(train_rows: DataFrame, max_steps: int = 100) -> LinearClassifier:
+def train_logistic(train_rows: DataFrame, max_steps: int = 100) -> LinearClassifier:
     """Unpenalised logistic regression without intercept, by Newton's method.
 
     When the rows are separable along some direction no finite maximum
@@ -146,7 +139,7 @@ def fit_logistic_exact(train_rows: DataFrame, max_steps: int = 100) -> LinearCla
     return LinearClassifier(fit.weights, "logistic", fit.objective, fit.steps)
 
 
-def fit_svm_exact(train_rows: DataFrame, reg_param: float = 0.01, max_steps: int = 100) -> LinearClassifier:
+def train_svm(train_rows: DataFrame, reg_param: float = 0.01, max_steps: int = 100) -> LinearClassifier:
     """Linear SVM without intercept minimising mean hinge loss + reg_param/2 |w|^2, near exactly."""
     fit = linear_fit.fit_linear(
         compress_arrays(train_rows), len(schemas.FEATURE_COLUMNS), "hinge", reg_param, max_steps
@@ -154,69 +147,12 @@ def fit_svm_exact(train_rows: DataFrame, reg_param: float = 0.01, max_steps: int
     return LinearClassifier(fit.weights, "svm", fit.objective, fit.steps)
 
 
-def logistic_regression(max_iter: int = 100, tol: float = 1e-6) -> LogisticRegression:
-    return LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        weightCol=WEIGHT,
-        maxIter=max_iter,
-        tol=tol,
-        regParam=0.0,
-        elasticNetParam=0.0,
-        fitIntercept=False,
-        family="binomial",
-    )
-
-
-def linear_svm(max_iter: int = 100, reg_param: float = 0.01, tol: float = 1e-6) -> LinearSVC:
-    return LinearSVC(
-        featuresCol="features",
-        labelCol="label",
-        weightCol=WEIGHT,
-        maxIter=max_iter,
-        regParam=reg_param,
-        tol=tol,
-        fitIntercept=False,
-        standardization=False,
-    )
-
-
-def _fit(estimator, train_rows: DataFrame):
-    data = compress(train_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return estimator.fit(data)
-    finally:
-        data.unpersist()
-
-
-def train_logistic(train_rows: DataFrame, max_iter: int = 100, tol: float = 1e-6):
-    """Binary logistic regression, no intercept, no penalty, fitted by L-BFGS."""
-    return _fit(logistic_regression(max_iter, tol), train_rows)
-
-
-def train_svm(train_rows: DataFrame, max_iter: int = 100, reg_param: float = 0.01, tol: float = 1e-6):
-    """Linear SVM with hinge loss and an L2 penalty, no intercept, unscaled features."""
-    return _fit(linear_svm(max_iter, reg_param, tol), train_rows)
-
-
-def scoring_pipeline(model) -> PipelineModel:
-    """The fitted model behind its feature assembler, ready to save and to score raw feature rows."""
-    assembler = VectorAssembler(inputCols=schemas.FEATURE_COLUMNS, outputCol="features", handleInvalid="error")
-    return PipelineModel(stages=[assembler, model])
-
-
-def score_pairs(model, rows: DataFrame) -> DataFrame:
+def score_pairs(model: LinearClassifier, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` (0.0 or 1.0) and, for logistic regression, ``prob`` of label 1.
 
     ``rows`` hold the six feature columns; they stay distributed.
     """
-    if isinstance(model, LinearClassifier):
-        return model.transform(rows)
-    vectors = assemble_features(rows) if "features" not in rows.columns else rows
-    scored = model.transform(vectors)
-    if "probability" in scored.columns:
-        scored = scored.withColumn("prob", vector_to_array("probability")[1])
-    return scored
+    return model.transform(rows)
 
 
 def model_weights(model, model_name: str) -> DataFrame:
@@ -330,8 +266,8 @@ def fit_on_split(
     if materialize is not None:
         split = materialize(split)
     fit_rows = split.where(F.col("split") == TRAIN)
-    lr = fit_logistic_exact(fit_rows, max_iter) if LOGISTIC in which else None
-    svm = fit_svm_exact(fit_rows, max_steps=max_iter) if SVM in which else None
+    lr = train_logistic(fit_rows, max_iter) if LOGISTIC in which else None
+    svm = train_svm(fit_rows, max_steps=max_iter) if SVM in which else None
     return RepeatBuyerModels(split=split, logistic=lr, svm=svm)
 
 
@@ -372,12 +308,12 @@ def svm_holdout_error(models: RepeatBuyerModels) -> DataFrame:
 
 def fit_all_logistic(train_features: DataFrame, max_steps: int = 100) -> LinearClassifier:
     """Logistic regression fitted on every labelled row (labels 0 or 1)."""
-    return fit_logistic_exact(labelled_vectors(train_features), max_steps)
+    return train_logistic(labelled_vectors(train_features), max_steps)
 
 
 def fit_all_svm(train_features: DataFrame, max_steps: int = 200) -> LinearClassifier:
     """Linear SVM fitted on every labelled row to its optimum."""
-    return fit_svm_exact(labelled_vectors(train_features), max_steps=max_steps)
+    return train_svm(labelled_vectors(train_features), max_steps=max_steps)
 
 
 def feature_weights(model) -> DataFrame:
@@ -401,6 +337,21 @@ def predict_pairs_svm(train: DataFrame, test: DataFrame, log: DataFrame, info: D
     return predictions(fitted.svm, pair_features_test(test, log, info))
 
 
+def score_delivery(raw_lines: DataFrame, model: LinearClassifier) -> DataFrame:
+    """user_id, merchant_id, prob of every (shopper, seller) with a purchase in delivered text lines.
+
+    Actions and profiles come from the delivery alone. A pair appears once for
+    each profile row of its shopper, or once without any.
+    """
+    from .delivery import parse_log_lines, parse_profile_lines
+    from .features import pair_features_test
+
+    log = parse_log_lines(raw_lines)
+    bought = log.where((F.col("action_type") == codes.PURCHASE) & F.col("user_id").isNotNull() & F.col("seller_id").isNotNull())
+    pairs = bought.select("user_id", F.col("seller_id").alias("merchant_id")).distinct()
+    return probabilities(model, pair_features_test(pairs, log, parse_profile_lines(raw_lines)))
+
+
 def _without_feature(rows: DataFrame, position: int) -> DataFrame:
     """The rows with one feature (0-based ``position``) set to 0, which removes it from a model without intercept."""
     arr = vector_to_array("features")
@@ -423,7 +374,7 @@ def feature_importance(train_features: DataFrame, fraction: float = 0.7, seed: i
     parts = []
     for position, name in [(-1, "none")] + list(enumerate(schemas.FEATURE_COLUMNS)):
         rows = fit_rows if position < 0 else _without_feature(fit_rows, position)
-        model = fit_logistic_exact(rows)
+        model = train_logistic(rows)
         scored = model.transform(holdout if position < 0 else _without_feature(holdout, position))
         parts.append(error_rate(scored).withColumn("dropped_feature", F.lit(name)))
     result = parts[0]

@@ -66,6 +66,14 @@ PAIR_COUNTS = T.StructType(
         T.StructField("collect_count", T.LongType()),
     ]
 )
+SELLER_CONVERSION = T.StructType(
+    [
+        T.StructField("seller_id", T.LongType()),
+        T.StructField("visitors", T.LongType()),
+        T.StructField("buyers", T.LongType()),
+        T.StructField("conversion", T.DoubleType()),
+    ]
+)
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, sink, name: str | None, trigger: dict | None) -> StreamingQuery:
@@ -177,6 +185,21 @@ def start_pair_action_counts(log: DataFrame, checkpoint: str, output: str, trigg
     return _start(counts, "update", checkpoint, _upserts(output, ["user_id", "merchant_id"]), None, trigger)
 
 
+def start_seller_conversion(log: DataFrame, checkpoint: str, output: str, trigger=None) -> StreamingQuery:
+    """Visitors, buyers and conversion per seller; every batch publishes the sellers whose counts changed.
+
+    Each (seller, shopper) is remembered once as a visit and once as a purchase,
+    so one who buys in a later batch raises the buyers, but not the visitors again.
+    """
+    bought = F.col("action_type").eqNullSafe(codes.PURCHASE)
+    kinds = F.when(bought, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    known = log.where(F.col("seller_id").isNotNull() & F.col("user_id").isNotNull())
+    firsts = known.select("seller_id", "user_id", F.explode(kinds).alias("bought")).dropDuplicates(["seller_id", "user_id", "bought"])
+    counts = firsts.groupBy("seller_id").agg(F.count_if(~F.col("bought")).alias("visitors"), F.count_if("bought").alias("buyers"))
+    rates = counts.withColumn("conversion", F.col("buyers") / F.col("visitors"))
+    return _start(rates, "update", checkpoint, _upserts(output, ["seller_id"]), None, trigger)
+
+
 def start_ingest_log_lines(
     raw: DataFrame, checkpoint: str, table: str, quarantine: str, trigger=None
 ) -> StreamingQuery:
@@ -224,6 +247,10 @@ def read_pair_action_counts(spark: SparkSession, output: str) -> DataFrame:
     return io.read_latest_rows(spark, output, PAIR_COUNTS, ["user_id", "merchant_id"])
 
 
+def read_seller_conversion(spark: SparkSession, output: str) -> DataFrame:
+    return io.read_latest_rows(spark, output, SELLER_CONVERSION, ["seller_id"])
+
+
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     if not io.exists(spark, table):
         return spark.createDataFrame([], schemas.PARSED_LOG)

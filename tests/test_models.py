@@ -87,7 +87,7 @@ def test_split_is_repeatable_and_partitions_the_rows(spark):
 
 def test_exact_svm_matches_dual_coordinate_descent(spark):
     x, y = synthetic()
-    fitted = models.fit_svm_exact(feature_rows(spark, x, y), max_steps=200)
+    fitted = models.train_svm(feature_rows(spark, x, y), max_steps=200)
     reference = svm_by_dual_coordinate_descent(x, y, 0.01)
     close = np.abs(fitted.weights - reference) <= np.maximum(0.02 * np.abs(reference), 1e-4)
     assert close.all(), (fitted.weights, reference)
@@ -95,7 +95,7 @@ def test_exact_svm_matches_dual_coordinate_descent(spark):
 
 def test_exact_logistic_matches_numpy_newton(spark):
     x, y = synthetic(seed=5)
-    fitted = models.fit_logistic_exact(feature_rows(spark, x, y))
+    fitted = models.train_logistic(feature_rows(spark, x, y))
     reference = logistic_by_numpy_newton(x, y)
     assert np.allclose(fitted.weights, reference, rtol=1e-5, atol=1e-7)
 
@@ -104,19 +104,19 @@ def test_repeated_rows_weigh_like_copies(spark):
     x, y = synthetic(seed=7, n=60)
     doubled = feature_rows(spark, np.vstack([x, x]), np.concatenate([y, y]))
     once = feature_rows(spark, x, y)
-    assert np.allclose(models.fit_logistic_exact(doubled).weights, models.fit_logistic_exact(once).weights, rtol=1e-6)
+    assert np.allclose(models.train_logistic(doubled).weights, models.train_logistic(once).weights, rtol=1e-6)
 
 
 def test_svm_separates_a_separable_set(spark):
     x = np.array([[0, 0, 1, 0, 1, 0], [0, 0, 2, 0, 2, 1], [0, 0, 1, 1, 0, 0], [0, 0, 3, 0, 0, 3]], dtype=float)
     y = np.array([1.0, 1.0, 0.0, 0.0])
-    fitted = models.fit_svm_exact(feature_rows(spark, x, y), reg_param=0.001, max_steps=200)
+    fitted = models.train_svm(feature_rows(spark, x, y), reg_param=0.001, max_steps=200)
     assert ((x @ fitted.weights > 0) == (y == 1)).all()
 
 
 def test_predictions_are_sign_of_score_and_zero_features_score_half(spark):
     x, y = synthetic(seed=11)
-    model = models.fit_logistic_exact(feature_rows(spark, x, y))
+    model = models.train_logistic(feature_rows(spark, x, y))
     test = spark.createDataFrame(
         [(1, 1, *[int(v) for v in x[0]]), (2, 2, 0, 0, 0, 0, 0, 0), (3, 3, *[int(v) for v in x[1]])],
         "user_id long, merchant_id long, age_range int, gender int, log_count long, cart_count long, buy_count long, collect_count long",
@@ -153,15 +153,6 @@ def test_error_rate_of_empty_holdout_is_null(spark):
     assert row["holdout_rows"] == 0 and row["error_rate"] is None
 
 
-def test_mllib_estimators_fit_the_feature_rows(spark):
-    log, info, train, _ = frames(spark)
-    rows = models.labelled_vectors(features.pair_features_train(train, log, info))
-    lr = models.train_logistic(rows, max_iter=5)
-    svm = models.train_svm(rows, max_iter=5)
-    assert len(lr.coefficients) == len(schemas.FEATURE_COLUMNS)
-    assert models.score_pairs(svm, rows).select("prediction").distinct().count() >= 1
-
-
 def test_model_jobs_run_on_the_tables(spark, data_root):
     path = f"{data_root}/sf0.01"
     comparison = {r["model"]: r for r in jobs.repeat_buyer_model_comparison(spark, path).collect()}

@@ -124,6 +124,17 @@ def test_pair_counts_stream(spark, scratch, odd):
     same(got, features.pair_action_counts(log))
 
 
+def test_seller_conversion_stream_counts_a_later_buyer_as_one_visitor(spark, scratch, odd):
+    log, _, _ = odd
+    # Clicks come in the first batches and purchases in the last, after a restart.
+    by_action = log.withColumn("late", F.coalesce(F.col("action_type") == 2, F.lit(False)))
+    chunks = stage_chunks(by_action.where("NOT late").drop("late"), scratch, "clicks")[:2]
+    chunks += stage_chunks(by_action.where("late").drop("late"), scratch, "purchases")
+    got = run_in_two_rounds(spark, scratch, chunks, schemas.USER_LOG, sj.start_seller_conversion, sj.read_seller_conversion)
+    delivered = spark.read.schema(schemas.USER_LOG).parquet(*chunks)
+    same(got, activity.seller_conversion(delivered))
+
+
 def test_ingest_stream_loads_each_line_once_even_when_delivered_again(spark, scratch, odd):
     _, _, path = odd
     raw = tables.raw_lines(spark, path)
