@@ -16,48 +16,40 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from .storage import in_slices, written
 
-#: Words whose token ids a task remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 500_000
+#: Words after which those not met since the last such turn are forgotten.
+REMEMBERED_WORDS = 300_000
 #: Pieces that one packer places; more are dealt to several packers.
 PACKED_TOGETHER = 20_000
 
 
-class WordEncoder:
-    """Token ids of a text, looked up word by word.
+class WordEncoder(dict):
+    """Token ids of a text, looked up word by word, as little-endian unsigned 32-bit numbers.
 
     For tokenizers that ignore case, drop white space and part letters from
     punctuation: words repeat, so most are looked up instead of encoded.
     """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer, self.ids = Tokenizer.from_file(tokenizer_file), {}
+        self.tokenizer, self.older = Tokenizer.from_file(tokenizer_file), {}
         in_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.in_bytes = {code: in_bytes(chr(code))[0][0] for code in range(128, 256)}
 
     def encode(self, text: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
         words = (text if b"<|" in text else text.lower()).split()  # special tokens keep their case
-        try:
-            return b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            return b"".join(map(self.ids.__getitem__, words))
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids = {}
-        known = self.ids
-        for word in words:
-            if word in known:
-                continue
+        return b"".join(map(self.__getitem__, words))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(word)
+        if ids is None:
             stem, mark = _parts(word)
-            if stem not in known:
-                known[stem] = self._ids(stem)
-            if mark:
-                if mark not in known:
-                    known[mark] = self._ids(mark)
-                known[word] = known[stem] + known[mark]
+            ids = self[stem] + self[mark] if mark else self._ids(word)
+        self[word] = ids
+        return ids
 
     def _ids(self, word: bytes) -> bytes:
         """The word's ids; one of Latin letters alone needs no normalising and splitting."""
@@ -70,6 +62,12 @@ class WordEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder that a worker's tasks share, with the words that they have met."""
+    return WordEncoder(tokenizer_file)
+
+
 def _parts(word: bytes) -> tuple[bytes, bytes]:
     """The word and the punctuation behind its last letter or digit, if that is a Latin one."""
     stem = word.rstrip(b".,;:!?*$%&#")
@@ -78,7 +76,7 @@ def _parts(word: bytes) -> tuple[bytes, bytes]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, room: int, end: int) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer_file)
+    encoder = word_encoder(tokenizer_file)
     for batch in in_slices(batches):
         out = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32")}
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):

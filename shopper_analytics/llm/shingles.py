@@ -9,7 +9,7 @@ import numpy as np
 
 WHITE = re.compile(rb"[\x20\x09-\x0D]")
 #: Bytes hashed at a time; a longer text is cut at white space.
-SLICE = 1 << 20
+SLICE = 1 << 17
 #: Odd multipliers that mix hashes and tell the words of a shingle apart by place.
 PLACES = np.random.default_rng(5).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
@@ -42,7 +42,7 @@ def word_hashes(text: bytes) -> np.ndarray:
         gap = WHITE.search(text, start + SLICE)
         end = gap.end() if gap else len(text)
         values = BYTES.take(np.frombuffer(text, np.uint8, end - start, start))
-        powers, inverse = _powers(1 << max(20, (end - start).bit_length()))
+        powers, inverse = _powers(1 << max(18, (end - start).bit_length()))
         inside = np.zeros(len(values) + 2, bool)
         np.not_equal(values, 0, out=inside[1:-1])
         edges = np.flatnonzero(inside[1:] != inside[:-1])

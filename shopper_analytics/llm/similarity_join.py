@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from .components import connected_components
 from .shingles import packed, shingle_set, unpacked
-from .storage import in_slices, join_narrow, written
+from .storage import in_slices, join_narrow, return_memory, written
 
 #: Longest list of frequent shingles; it decides the order only, so that any length gives the same links.
 FREQUENT = 100_000
@@ -109,6 +109,8 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
             rows.append(row)
     if rows:
         yield rows
+    del rows
+    return_memory()
 
 
 def overlaps(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:

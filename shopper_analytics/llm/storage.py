@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 
@@ -22,6 +23,13 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iter
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    return_memory()
+
+
+def return_memory() -> None:
+    """Give the system what a task has freed, which the C library keeps otherwise; workers outlive their tasks."""
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
