@@ -7,7 +7,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopper_analytics.llm.jobs import held_out, tokenizer_path
 from shopper_analytics.llm.language import identify_language, language_dictionaries
@@ -18,19 +18,24 @@ from shopper_analytics.llm.similarity_join import near_duplicate_classes
 from shopper_analytics.llm.storage import join_narrow, read_table, written
 
 
+def whole_row() -> Column:
+    """All columns as one, so that those that a stage adds can't clash with them."""
+    return F.struct("*")
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that can be told; ``lang`` becomes what was found."""
     dictionaries = language_dictionaries(docs.where(~held_out()))
-    found = identify_language(docs, dictionaries).where("not rejected")
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = identify_language(docs.select("text", whole_row().alias("doc")), dictionaries).where("not rejected")
+    return found.select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one holds; those left without text go."""
-    cleaned = drop_repeated_lines(docs).select("doc_id", F.col("text").alias("cleaned"))
-    rest = docs.drop("text", "n_chars").join(cleaned, "doc_id").where(F.col("cleaned").rlike(r"[^\x20\x09-\x0D]"))
-    columns = {"text": F.col("cleaned"), "n_chars": F.char_length("cleaned").cast("long")}
-    return rest.withColumns(columns).select(docs.columns)
+    rest = F.struct(*(name for name in docs.columns if name != "text"))
+    cleaned = drop_repeated_lines(docs, carried=rest).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    doc = F.col("carried").withField("text", F.col("text")).withField("n_chars", F.char_length("text").cast("long"))
+    return cleaned.select(doc.alias("doc")).select("doc.*").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +47,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = join_narrow(docs, copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    taken = join_narrow(docs.select("doc_id", whole_row().alias("doc")), copies, "doc_id")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

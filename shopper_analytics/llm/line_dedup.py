@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .storage import in_slices, written
 
@@ -46,7 +46,8 @@ def _without_dropped(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[
             lines.append(len(all_lines))
             dropped.append(len(all_lines) - len(kept))
         own = {"text": pa.array(texts, pa.binary()), "n_lines": pa.array(lines, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
-        yield pa.record_batch({"doc_id": batch["doc_id"], **own})
+        rest = {name: batch[name] for name in batch.schema.names if name not in ("text", "keys")}
+        yield pa.record_batch(rest | own)
 
 
 class LineRuns:
@@ -81,7 +82,9 @@ class LineRuns:
             self._put(written(merged.repartition("key").sortWithinPartitions("key"), "line-run"), level + 1)
 
 
-def drop_repeated_lines(docs: DataFrame, least: int = 10, batches: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, least: int = 10, batches: int = 4, id_col: str = "doc_id", text_col: str = "text", carried: Column | None = None
+) -> DataFrame:
     """Remove lines that an earlier document holds, keeping them in the smallest ``doc_id``.
 
     Lines are compared without outer ASCII white space and with A-Z in lower
@@ -93,8 +96,10 @@ def drop_repeated_lines(docs: DataFrame, least: int = 10, batches: int = 4, id_c
     there.
 
     Returns ``doc_id, text, n_lines, n_dropped`` per document; ``text`` joins the
-    lines that stay. Null and empty texts are one empty line. Ids must be unique
-    and not null. An empty table gives no rows.
+    lines that stay. ``carried`` is a column to return with them under that name.
+    Null and empty texts are one empty line. Ids must be unique and not null; of
+    rows that share one, each loses the lines that any of them loses. An empty
+    table gives no rows.
     """
     bodies = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     lines = written(bodies.mapInArrow(functools.partial(_document_lines, least=least), "doc_id long, key binary"), "document-lines")
@@ -106,6 +111,8 @@ def drop_repeated_lines(docs: DataFrame, least: int = 10, batches: int = 4, id_c
         batch = lines if low is None else lines.where(F.col("doc_id") > low)
         runs.add(batch if high is None else batch.where(F.col("doc_id") <= high))
     repeated = lines.join(runs.all_runs(), ["doc_id", "key"], "left_anti").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    joined = bodies.join(repeated.hint("shuffle_hash"), "doc_id", "left")
-    cleaned = joined.mapInArrow(functools.partial(_without_dropped, least=least), "doc_id long, text binary, n_lines long, n_dropped long")
-    return cleaned.withColumn("text", F.col("text").cast("string"))
+    if carried is not None:
+        bodies = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"), carried.alias("carried"))
+    joined = bodies.join(repeated, "doc_id", "left")
+    schema = joined.drop("text", "keys").selectExpr("*", "X'' AS text", "0L AS n_lines", "0L AS n_dropped").schema
+    return joined.mapInArrow(functools.partial(_without_dropped, least=least), schema).withColumn("text", F.col("text").cast("string"))
