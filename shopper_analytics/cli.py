@@ -3,6 +3,7 @@
     python -m shopper_analytics run top_items_report --data DIR [--show 20]
     python -m shopper_analytics top-items-report --data DIR --out PATH [--k 100] [--layout tab|tuple]
     python -m shopper_analytics top-sellers-young-report --data DIR --out PATH [--ages 1,2,3]
+    python -m shopper_analytics buyer-shares --data DIR --out PATH [--input parquet|lines|text|inferred|positional]
     python -m shopper_analytics predict --data DIR --out PATH --model lr|svm [--model-out PATH] [--single-file]
     python -m shopper_analytics predict --data DIR --out PATH --saved-model PATH [--probabilities]
     python -m shopper_analytics ingest --data DIR --table PATH --quarantine PATH
@@ -20,7 +21,7 @@ import json
 import sys
 
 from . import jobs
-from .plans import delivery, features, models, popularity
+from .plans import delivery, demographics, features, models, popularity
 from .session import build_session, cut_lineage
 from .sources import sinks, tables
 
@@ -67,6 +68,18 @@ def _sellers_report(args):
     sinks.write_ranking_text(ranked, args.out, "seller_id", args.layout)
 
 
+def _buyer_shares(args):
+    spark = _session(args)
+    if args.input == "parquet":
+        log, info = tables.user_log(spark, args.data), tables.user_info(spark, args.data)
+    elif args.input == "lines":
+        lines = tables.raw_lines(spark, args.data)
+        log, info = delivery.parse_log_lines(lines), delivery.parse_profile_lines(lines)
+    else:
+        log, info = (tables.read_delivered_ids(spark, args.data, name, args.input) for name in ("user_log", "user_info"))
+    demographics.buyer_code_shares(log, info).coalesce(1).write.option("header", True).csv(args.out)  # at most ten rows
+
+
 def _predict(args):
     spark = _session(args)
     log, info = _table(spark, args, "user_log"), _table(spark, args, "user_info")
@@ -140,6 +153,13 @@ def main(argv=None):
         p.add_argument("--input", choices=["parquet", "csv", "lines"], default="parquet")
         p.set_defaults(fn=fn)
 
+    p = sub.add_parser("buyer-shares", help="write the gender and age-code split of buyers as CSV")
+    p.add_argument("--data", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--input", choices=["parquet", "lines", "text", "inferred", "positional"], default="parquet",
+                   help="Parquet tables, delivered lines, or CSV files whose columns are read as text, with inferred types or by position")
+    p.set_defaults(fn=_buyer_shares)
+
     p = sub.add_parser("predict", help="fit on 70%% of the labelled pairs, report the holdout, score the test pairs")
     p.add_argument("--data", required=True)
     p.add_argument("--out", required=True)

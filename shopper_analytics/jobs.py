@@ -499,3 +499,11 @@ def stream_seller_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, output = _stream_paths(spark, data_dir, "seller_conversion")
     stream_jobs.run_to_end(stream_jobs.start_seller_conversion(_log_stream(spark, data_dir), checkpoint, output))
     return stream_jobs.read_seller_conversion(spark, output)
+
+
+def seller_repeat_buyer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.seller_repeat_buyer_profile(tables.train_pairs(spark, data_dir), tables.user_info(spark, data_dir))
+
+
+def buyer_shares_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.buyer_code_shares(parse_log_lines(spark, data_dir), parse_profile_lines(spark, data_dir))

@@ -323,3 +323,14 @@ SELECT c.source, CAST(c.position AS INTEGER) AS position, c.column_name,
             ELSE 'string' END AS inferred_type
 FROM cols c LEFT JOIN stats s ON c.source = s.source AND c.position = s.position
 """
+
+BUYER_SHARES_FROM_CSV_SQL = f"""
+WITH buyers AS (SELECT DISTINCT user_id FROM ({PARSE_LOG_LINES_SQL}) l WHERE action_type = 2 AND user_id IS NOT NULL),
+profiles AS (SELECT * FROM ({PARSE_PROFILE_LINES_SQL}) p WHERE user_id IN (SELECT user_id FROM buyers)),
+pairs AS (SELECT DISTINCT 'gender' AS attribute, user_id, gender AS code FROM profiles WHERE gender IN (0, 1)
+          UNION ALL SELECT DISTINCT 'age_range', user_id, age_range FROM profiles WHERE age_range BETWEEN 1 AND 8),
+counts AS (SELECT attribute, code, count(*) AS buyers FROM pairs GROUP BY ALL),
+totals AS (SELECT *, sum(buyers) OVER (PARTITION BY attribute) AS total FROM counts)
+SELECT attribute, code, buyers, CAST(floor((20000 * buyers + total) / (2 * total)) AS DOUBLE) / 10000 AS proportion
+FROM totals
+"""

@@ -14,7 +14,7 @@ on the shopper key, so a hot seller's buyers spread over all join tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import codes
@@ -86,6 +86,34 @@ def seller_buyer_age_band_share(log: DataFrame, info: DataFrame) -> DataFrame:
     return _seller_shares(log, info, "age_range", "age_band")
 
 
+def buyer_code_shares(log: DataFrame, info: DataFrame) -> DataFrame:
+    """attribute, code, buyers, proportion: the gender split and the age-code split in one table."""
+    splits = {"gender": buyer_gender_share(log, info), "age_range": buyer_age_code_share(log, info)}
+    gender, age = (split.select(F.lit(name).alias("attribute"), F.col(name).alias("code"), "buyers", "proportion") for name, split in splits.items())
+    return gender.unionByName(age)
+
+
+def seller_repeat_buyer_profile(train: DataFrame, info: DataFrame) -> DataFrame:
+    """merchant_id, attribute, value, repeat_buyers, one_time_buyers, repeat_share, one_time_share.
+
+    Sets the gender and age bands of a merchant's labelled repeat buyers against
+    those of its one-time buyers. Shoppers are distinct per merchant and label, and
+    their known codes distinct per shopper, before the two are joined by shopper.
+    """
+    buyers = train.where(F.col("label").isin(0, 1)).select("merchant_id", "user_id", "label").distinct()
+    gender = info.where(codes.is_known_gender()).select("user_id", F.lit("gender").alias("attribute"), "gender", codes.gender_label().alias("value"))
+    age = info.where(codes.is_known_age()).select("user_id", F.lit("age_band"), "age_range", codes.age_band())
+    known = gender.union(age).distinct().drop("gender")
+    groups = {"repeat": 1, "one_time": 0}
+    counts = buyers.join(known, "user_id").groupBy("merchant_id", "attribute", "value").agg(
+        *(F.count_if(F.col("label") == label).alias(f"{name}_buyers") for name, label in groups.items())
+    )
+    within = Window.partitionBy("merchant_id", "attribute")  # at most seven rows
+    sums = counts.withColumns({f"{name}_sum": F.sum(f"{name}_buyers").over(within) for name in groups})
+    shares = [codes.round_half_up(f"{name}_buyers", f"{name}_sum").alias(f"{name}_share") for name in groups]
+    return sums.select("merchant_id", "attribute", "value", "repeat_buyers", "one_time_buyers", *shares)
+
+
 def buyer_profiles(log: DataFrame, info: DataFrame) -> DataFrame:
     """Distinct (user_id, age_range, gender) profile rows of buyers; nulls compare equal."""
     return joins.buyer_profiles(log, info, ["age_range", "gender"])
@@ -190,3 +218,23 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS purchases
 FROM user_log WHERE action_type = 2 AND user_id IS NOT NULL
 GROUP BY user_id
 """
+
+SELLER_REPEAT_BUYER_PROFILE_SQL = """
+WITH buyers AS (SELECT DISTINCT merchant_id, user_id, label FROM train_pairs WHERE label IN (0, 1)),
+known AS (SELECT DISTINCT user_id, 'gender' AS attribute, gender AS code, CASE gender WHEN 0 THEN 'female' ELSE 'male' END AS value
+          FROM user_info WHERE gender IN (0, 1)
+          UNION ALL
+          SELECT DISTINCT user_id, 'age_band', age_range,
+                 CASE age_range WHEN 1 THEN '<18' WHEN 2 THEN '[18,24]' WHEN 3 THEN '[25,29]' WHEN 4 THEN '[30,34]'
+                                WHEN 5 THEN '[35,39]' WHEN 6 THEN '[40,49]' ELSE '>=50' END
+          FROM user_info WHERE age_range BETWEEN 1 AND 8),
+counts AS (SELECT merchant_id, attribute, value, count(*) FILTER (WHERE label = 1) AS repeat_buyers,
+                  count(*) FILTER (WHERE label = 0) AS one_time_buyers
+           FROM buyers JOIN known USING (user_id) GROUP BY ALL),
+totals AS (SELECT *, sum(repeat_buyers) OVER w AS r, sum(one_time_buyers) OVER w AS o
+           FROM counts WINDOW w AS (PARTITION BY merchant_id, attribute))
+SELECT merchant_id, attribute, value, repeat_buyers, one_time_buyers,
+       CASE WHEN r > 0 THEN CAST(floor((20000 * repeat_buyers + r) / (2 * r)) AS DOUBLE) / 10000 END AS repeat_share,
+       CASE WHEN o > 0 THEN CAST(floor((20000 * one_time_buyers + o) / (2 * o)) AS DOUBLE) / 10000 END AS one_time_share
+FROM totals
+"""

@@ -9,9 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
-from .delimited import scan_by_file_name
+from ..functions.text import parse_integer, trim_field
+from .delimited import scan_by_file_name, scan_csv_inferred, scan_csv_strings, scan_positional
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,3 +53,18 @@ DELIVERED_AS = {"user_log": "user_log", "user_info": "user_info", "train_pairs":
 def read_delivered_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` from a folder of delivered CSV files with headers."""
     return scan_by_file_name(spark, folder, DELIVERED_AS[name], schemas.TABLES[name])
+
+
+def read_delivered_ids(spark: SparkSession, folder: str, name: str, columns: str) -> DataFrame:
+    """The integer columns of the table ``name`` from delivered CSV files with headers.
+
+    ``columns`` says how the files are read: ``text`` (all columns as text),
+    ``inferred`` (types from the data) or ``positional`` (by place, whatever the
+    header says). Well-formed files give the same rows each way.
+    """
+    path, schema = f"{folder.rstrip('/')}/*{DELIVERED_AS[name]}*", schemas.TABLES[name]
+    integers = [field for field in schema.fields if field.dataType.typeName() in ("long", "integer")]
+    if columns == "positional":
+        return scan_positional(spark, path, schema).select(*(field.name for field in integers))
+    rows = {"text": scan_csv_strings, "inferred": scan_csv_inferred}[columns](spark, path)
+    return rows.select(*(parse_integer(trim_field(F.col(field.name).cast("string")), field.dataType.simpleString()).alias(field.name) for field in integers))

@@ -53,6 +53,19 @@ def test_reports_and_predictions_from_csv_files_equal_those_from_parquet(spark,
         assert sorted(read_part(plain)) == sorted(read_part(csv))
 
 
+def test_buyer_shares_are_the_same_however_csv_files_are_read(spark, data_root, scratch):
+    data, folder = f"{data_root}/sf0.001", os.path.join(scratch, "delivered")
+    for name, delivered in [("user_log", "user_log_format1"), ("user_info", "user_info_format1")]:
+        tables.read_table(spark, data, name).repartition(2).write.option("header", True).csv(os.path.join(folder, delivered))
+    found = {}
+    for kind in ("parquet", "text", "inferred", "positional"):
+        out = os.path.join(scratch, kind)
+        cli.main(["buyer-shares", "--data", data if kind == "parquet" else folder, "--input", kind, "--out", out])
+        found[kind] = sorted(read_part(out, ".csv"))
+    assert "attribute,code,buyers,proportion" in found["parquet"] and len(found["parquet"]) > 8
+    assert found["text"] == found["inferred"] == found["positional"] == found["parquet"]
+
+
 def test_reports_from_delivered_lines(spark, data_root, scratch):
     data = f"{data_root}/sf0.001"
     for command, job, key in [("top-items-report", jobs.top_items_from_text, "item_id"), ("top-sellers-young-report", jobs.top_sellers_young_from_delivery, "seller_id")]:
