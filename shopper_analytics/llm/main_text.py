@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -35,44 +37,83 @@ WORD = re.compile(r"\w")
 
 
 class Run(NamedTuple):
-    """A piece of text with the containers and the elements marked by name that it stands in; ``linked`` is None for the end of a block."""
+    """A piece of text with the innermost container and element marked by name around it; ``linked`` is None for the end of a block."""
 
-    inside: tuple[int, ...]
+    inside: int
     text: str
     linked: bool | None
     heading: bool
-    marks: tuple[int, ...]
+    mark: int
+
+
+class Nested:
+    """Elements numbered as they open, each with the one around it (-1: none)."""
+
+    def __init__(self) -> None:
+        self.above: list[int] = []
+        self.inside = -1
+
+    def enter(self) -> int:
+        self.above.append(self.inside)
+        self.inside = len(self.above) - 1
+        return self.inside
+
+    def leave(self) -> None:
+        self.inside = self.above[self.inside]
+
+    def around(self, i: int) -> Iterator[int]:
+        """The element and all around it, outwards."""
+        while i >= 0:
+            yield i
+            i = self.above[i]
+
+    def within(self, chosen: Container[int]) -> set[int]:
+        """All elements that are chosen or lie in a chosen one."""
+        found: set[int] = set()
+        for i, above in enumerate(self.above):
+            if i in chosen or above in found:
+                found.add(i)
+        return found
+
+    def summed(self, own: dict[int, int]) -> list[int]:
+        """Each element's own size and that of all in it."""
+        sizes = [own.get(i, 0) for i in range(len(self.above))]
+        for i in range(len(sizes) - 1, -1, -1):
+            if self.above[i] >= 0:
+                sizes[self.above[i]] += sizes[i]
+        return sizes
 
 
 class PageText(HTMLParser):
     """Collects a page's text together with the containers that it stands in.
 
     ``runs`` has the text outside menus, notices and the like; a line break or a new
-    block puts a space between pieces. Containers are numbers into ``paths``, which
-    generalises an element to its tag and classes without digits below its parents.
-    ``blocks`` has (containers, is a heading, length) for each heading and each block
-    that is mostly unlinked: the page's article text.
+    block puts a space between pieces. Containers are numbers into ``paths``, a digest
+    of the tags and classes, without digits, of the element and those around it.
+    ``blocks`` has (container, is a heading, length) for each heading and each block that is
+    mostly unlinked: the page's article text. Memory grows with the page's length,
+    however deep its elements lie.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int | None, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.tags: Counter[str] = Counter()
         self.paths: list[str] = []
         self.runs: list[Run] = []
-        self.aside = self.links = self.headings = self.marked = 0
-        self.inside: tuple[int, ...] = ()
-        self.marks: tuple[int, ...] = ()
-        self.articles: dict[int, tuple[int, ...]] = {}
+        self.aside = self.links = self.headings = self.main = 0
+        self.containers, self.marked = Nested(), Nested()
+        self.articles: dict[int, int] = {}
         self.feed(html)
         self.close()
-        if self.marked:
-            kept = self._kept_marks()
-            self.runs = [run for run in self.runs if kept.issuperset(run.marks)]
+        if self.marked.above:
+            dropped = self.marked.within(set(range(len(self.marked.above))) - self._kept_marks())
+            self.runs = [run for run in self.runs if run.mark not in dropped]
         self.blocks = list(self._article_blocks())
 
     def _break(self) -> None:
         if self.runs and self.runs[-1].linked is not None:
-            self.runs.append(Run(self.inside, " ", None, False, ()))
+            self.runs.append(Run(self.containers.inside, " ", None, False, -1))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -84,24 +125,24 @@ class PageText(HTMLParser):
                 if self.open[i][0] in ends:
                     self._close_down_to(i)
                     break
-                if self.open[i][1] is not None or self.open[i][0] in {"ul", "ol", "table", "dl"}:
+                if self.open[i][1] or self.open[i][0] in {"ul", "ol", "table", "dl"}:
                     break
-        aside = tag in ASIDE or (tag == "header" and not any(self.paths[i].rpartition("/")[2].startswith(("article", "main")) for i in self.inside))
+        aside = tag in ASIDE or (tag == "header" and not self.main)
         names = [n for key in ("class", "id") for n in (dict(attrs).get(key) or "").lower().split() if not n.startswith(ABOUT)]
         named = tag not in {"html", "body", "main", "article"} and any(part in ASIDE_NAMES for n in names for part in re.split(r"[^a-z]+", n))
         if named:
-            self.marks = (*self.marks, self.marked)
-            self.marked += 1
-        container = None
-        if tag in CONTAINERS:
-            container = len(self.paths)
+            self.marked.enter()
+        if container := tag in CONTAINERS:
             classes = sorted({re.sub(r"\d+", "#", n) for n in (dict(attrs).get("class") or "").lower().split()})
-            above = self.paths[self.inside[-1]] if self.inside else ""
-            self.paths.append(above + "/" + ".".join([tag, *classes]))
-            self.inside = (*self.inside, container)
+            above = self.containers.inside
+            number = self.containers.enter()
+            around = self.paths[above] if above >= 0 else ""
+            self.paths.append(blake2b(" ".join([around, tag, *classes]).encode("utf-8", "replace"), digest_size=16).hexdigest())
             if tag in {"article", "main"}:
-                self.articles[container] = self.marks
+                self.articles[number] = self.marked.inside
         self.open.append((tag, container, aside, named))
+        self.tags[tag] += 1
+        self.main += tag in {"article", "main"}
         self.aside += aside
         self.links += tag == "a"
         self.headings += tag in HEADINGS
@@ -109,11 +150,13 @@ class PageText(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._break()
+        if not self.tags[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self._close_down_to(i)
                 break
-            if tag in INLINE and self.open[i][1] is not None:
+            if tag in INLINE and self.open[i][1]:
                 break  # an inline end tag doesn't reach out of its container
 
     def _close_down_to(self, i: int) -> None:
@@ -121,15 +164,17 @@ class PageText(HTMLParser):
             self.aside -= aside
             self.links -= tag == "a"
             self.headings -= tag in HEADINGS
-            if container is not None:
-                self.inside = self.inside[:-1]
+            self.main -= tag in {"article", "main"}
+            self.tags[tag] -= 1
+            if container:
+                self.containers.leave()
             if named:
-                self.marks = self.marks[:-1]
+                self.marked.leave()
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
         if not self.aside:
-            self.runs.append(Run(self.inside, data, self.links > 0, self.headings > 0, self.marks))
+            self.runs.append(Run(self.containers.inside, data, self.links > 0, self.headings > 0, self.marked.inside))
 
     def _kept_marks(self) -> set[int]:
         """The elements that stay although their name marks them as something beside the main text.
@@ -137,22 +182,19 @@ class PageText(HTMLParser):
         These wrap the page's first or longest article or, on a page without
         articles, two thirds of the unlinked text.
         """
-        articles, marks, total = dict.fromkeys(self.articles, 0), [0] * self.marked, 0
+        held, marks = Counter(), Counter()
         for run in self.runs:
             if not run.linked and (size := len(run.text.strip())):
-                total += size
-                for i in run.inside:
-                    if i in articles:
-                        articles[i] += size
-                for i in run.marks:
-                    marks[i] += size
-        if filled := [i for i, size in articles.items() if size]:
-            return {*self.articles[filled[0]], *self.articles[max(filled, key=articles.__getitem__)]}
-        return {i for i, size in enumerate(marks) if 3 * size > 2 * total}
-
-    def _article_blocks(self) -> Iterator[tuple[tuple[int, ...], bool, int]]:
-        inside, heading, sizes = (), False, [0, 0]
-        for run in [*self.runs, Run((), " ", None, False, ())]:
+                held[run.inside] += size
+                marks[run.mark] += size
+        sizes = self.containers.summed(held)
+        if filled := [i for i in self.articles if sizes[i]]:
+            return {mark for i in (filled[0], max(filled, key=sizes.__getitem__)) for mark in self.marked.around(self.articles[i])}
+        return {i for i, size in enumerate(self.marked.summed(marks)) if 3 * size > 2 * marks.total()}
+
+    def _article_blocks(self) -> Iterator[tuple[int, bool, int]]:
+        inside, heading, sizes = -1, False, [0, 0]
+        for run in [*self.runs, Run(-1, " ", None, False, -1)]:
             if run.linked is None:
                 if sizes[0] > sizes[1] or (heading and sizes[1]):
                     yield inside, heading, sum(sizes)
@@ -165,33 +207,39 @@ class PageText(HTMLParser):
         """The path of the innermost container that holds all of the page's article text."""
         if not self.blocks:
             return None
-        places = [inside for inside, _, _ in self.blocks]
-        shared = [i for i, j in zip(min(places), max(places), strict=False) if i == j]
-        return self.paths[shared[-1]] if shared else None
+        shared = self.blocks[0][0]
+        for other, _, _ in self.blocks:
+            while shared != other:  # an element has a higher number than those around it
+                shared, other = (self.containers.above[shared], other) if shared > other else (shared, self.containers.above[other])
+        return self.paths[shared] if shared >= 0 else None
+
+    def _in(self, path: str) -> set[int]:
+        return self.containers.within({i for i, p in enumerate(self.paths) if p == path})
 
     def fits(self, path: str | None) -> bool:
         """Whether the containers of this path hold the page's article.
 
-        That is most of its article text, with every heading and all that stands in
-        an article element.
+        Only remarks may stand outside them: shorter text without a heading that lies
+        loose around the containers, neither in one of its own nor in an article.
         """
-        wanted = {i for i, p in enumerate(self.paths) if p == path}
+        if path is None:
+            return False
+        wanted = self._in(path)
         if not self.blocks:
-            return bool(wanted and self.text(path))
-        held = missed = 0
-        for inside, heading, size in self.blocks:
-            if not wanted.isdisjoint(inside):
-                held += size
-            elif heading or not self.articles.keys().isdisjoint(inside):
-                return False
-            else:
-                missed += size
-        return held > missed
+            return bool(self.text(path))
+        outside = [block for block in self.blocks if block[0] not in wanted]
+        if not outside:
+            return True
+        holding = self.containers.summed(dict.fromkeys(wanted, 1))
+        around = {-1} | {i for i, n in enumerate(holding) if n and i not in wanted}
+        articles = self.containers.within(self.articles)
+        loose = all(inside in around and inside not in articles and not heading for inside, heading, _ in outside)
+        return loose and 2 * sum(size for _, _, size in outside) < sum(size for _, _, size in self.blocks)
 
     def text(self, path: str | None) -> str:
         """The text in the containers of this path, or all of it if the path is None."""
-        wanted = {i for i, p in enumerate(self.paths) if p == path}
-        return WHITE.sub(" ", "".join(run.text for run in self.runs if path is None or not wanted.isdisjoint(run.inside))).strip(" ")
+        wanted = self._in(path) if path is not None else None
+        return WHITE.sub(" ", "".join(run.text for run in self.runs if wanted is None or run.inside in wanted)).strip(" ")
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

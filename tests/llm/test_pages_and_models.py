@@ -1,13 +1,14 @@
 """Page, vector and model operators on small made-up rows."""
 
 import math
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from shopper_analytics.llm import toxicity
 from shopper_analytics.llm.language import identify_language, language_dictionaries
-from shopper_analytics.llm.main_text import extract_main_text
+from shopper_analytics.llm.main_text import PageText, extract_main_text
 from shopper_analytics.llm.toxicity import fit_toxicity, score_toxicity
 from shopper_analytics.llm.url_filter import judge_urls, page_links
 from shopper_analytics.llm.vector_search import search_top_k
@@ -147,3 +148,25 @@ def test_toxicity_samples_a_large_group_of_copies(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "written", counted)
     fit_toxicity(spark.range(4000).selectExpr("id AS doc_id", "'one text' AS text", "0 AS toxic"), most_documents=400)
     assert 300 < sizes["toxicity-sample"] < 500
+
+
+def test_text_outside_the_usual_container_stays(spark):
+    # Made-up pages of one host; the last one has a second part in a container that no other page has.
+    part = "<div class=text><p>{} first part of an article that runs over several lines.</p></div>"
+    second = "<div class=page2><p>And the second part, which is shorter.</p></div>"
+    rows = [(i, "http://host.example/", f"<body><nav>menu</nav>{part.format(i)}{second if i == 9 else ''}</body>") for i in range(10)]
+    texts = {row["page_id"]: row["text"] for row in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[1] == "1 first part of an article that runs over several lines."
+    assert texts[9] == "9 first part of an article that runs over several lines. And the second part, which is shorter."
+
+
+def test_memory_grows_with_the_length_of_a_broken_page():
+    tracemalloc.start()
+    peaks = []
+    for n in (5_000, 20_000):
+        tracemalloc.reset_peak()
+        page = PageText("<div>" * n + "<div class=ad>" * n + "<main><p>The text.</p>")
+        assert page.text(page.best_path()) == "The text."
+        peaks.append(tracemalloc.get_traced_memory()[1])
+    tracemalloc.stop()
+    assert peaks[1] < 6 * peaks[0]
