@@ -14,11 +14,12 @@ def feature_frame(spark, users, x, labels):
 
 
 def penalised_weights(x, y, penalty):
-    """Gradient descent with the step that the loss's curvature allows."""
+    """Newton's method on all rows at once."""
     w = np.zeros(x.shape[1])
-    for _ in range(60_000):
-        gradient = x.T @ (1 / (1 + np.exp(-(x @ w))) - y) / max(len(y), 1) + penalty * w
-        w -= gradient / (np.linalg.norm(x, 2) ** 2 / max(len(y), 1) / 4 + penalty)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-(x @ w)))
+        gradient = x.T @ (p - y) / max(len(y), 1) + penalty * w
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / max(len(y), 1) + penalty * np.eye(len(w)), gradient)
     return w
 
 
