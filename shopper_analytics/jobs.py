@@ -16,7 +16,8 @@ from . import schemas, session
 
 from .operators import joins
 from .plans import (
-    activity, approx, delivery, demographics, features, ingest, model_checks, models, popularity, profiles, quality, recommendations, reports, retention, segments,
+    activity, approx, categories, dashboard, delivery, demographics, features, ingest, model_checks, models, next_buyers, popularity, profiles, quality,
+    recommendations, reports, retention, segments,
 )
 from .sources import sinks, tables
 from .streaming import io as stream_io
@@ -507,3 +508,23 @@ def seller_repeat_buyer_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def buyer_shares_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.buyer_code_shares(parse_log_lines(spark, data_dir), parse_profile_lines(spark, data_dir))
+
+
+def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.brand_switching(tables.user_log(spark, data_dir))
+
+
+def category_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.category_basket_rules(tables.user_log(spark, data_dir))
+
+
+def category_repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.category_repurchase_curve(tables.user_log(spark, data_dir))
+
+
+def next_month_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return next_buyers.next_month_buyers(tables.user_log(spark, data_dir))
+
+
+def purchase_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.purchase_cube(tables.user_log(spark, data_dir), tables.user_info(spark, data_dir))

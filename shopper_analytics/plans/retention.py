@@ -58,6 +58,28 @@ def _in_leap_year(day):
     return F.to_date(F.concat(F.lit("2000"), day), "yyyyMMdd")
 
 
+def category_repurchase_curve(log: DataFrame) -> DataFrame:
+    """cat_id, days, at_risk, returned, still_away: how long shoppers take to buy from a category again.
+
+    A Kaplan-Meier curve: shoppers who haven't returned count as away until the
+    log's last purchase. Purchases are first gathered per shopper and category as a
+    set of days, then counted per category and length of wait, so a category has at
+    most 366 rows where its running sums are taken.
+    """
+    bought = log.where(codes.is_action(codes.PURCHASE) & F.col("cat_id").isNotNull()).select("user_id", "cat_id", codes.day_of().alias("day"))
+    last = bought.agg(F.max("day").alias("last")).scalar()
+    days = bought.where("user_id IS NOT NULL AND day IS NOT NULL").groupBy("cat_id", "user_id").agg(F.sort_array(F.collect_set("day")).alias("days"))
+    first, second = (F.try_element_at("days", F.lit(i)) for i in (1, 2))
+    waits = days.select("cat_id", first.alias("first"), second.alias("second")).groupBy("cat_id", "first", "second").agg(F.count(F.lit(1)).alias("n"))
+    wait = F.datediff(_in_leap_year(F.coalesce("second", last)), _in_leap_year(F.col("first")))
+    returned = F.coalesce(F.sum(F.when(F.col("second").isNotNull(), F.col("n"))), F.lit(0))
+    counts = waits.groupBy("cat_id", wait.alias("days")).agg(F.sum("n").alias("n"), returned.alias("returned"))
+    at_risk = F.sum("n").over(Window.partitionBy("cat_id").orderBy(F.desc("days")))
+    rows = counts.withColumn("at_risk", at_risk).where("returned > 0")
+    still_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.partitionBy("cat_id").orderBy("days"))
+    return rows.select("cat_id", "days", "at_risk", "returned", still_away.alias("still_away"))
+
+
 def saved_but_never_bought(log: DataFrame) -> DataFrame:
     """user_id, item_id, carts, favourites, last_day of items a shopper saved and never bought.
 
@@ -106,3 +128,17 @@ SELECT user_id, item_id, count(*) FILTER (WHERE action_type = 1) AS carts, count
 FROM user_log WHERE user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY user_id, item_id
 HAVING count(*) FILTER (WHERE action_type IN (1, 3)) > 0 AND count(*) FILTER (WHERE action_type = 2) = 0
 """
+
+CATEGORY_REPURCHASE_CURVE_SQL = f"""
+WITH bought AS (SELECT DISTINCT user_id, cat_id, strptime('2000' || {DAY_SQL}, '%Y%m%d') AS day FROM user_log
+                WHERE action_type = 2 AND cat_id IS NOT NULL AND {DAY_SQL} IS NOT NULL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY cat_id, user_id ORDER BY day) AS n FROM bought WHERE user_id IS NOT NULL),
+waits AS (SELECT cat_id, user_id, count(*) > 1 AS back,
+                 date_diff('day', min(day), coalesce(min(day) FILTER (WHERE n = 2), (SELECT max(day) FROM bought))) AS wait
+          FROM numbered GROUP BY ALL),
+lengths AS (SELECT cat_id, wait AS days, count(*) AS returned FROM waits WHERE back GROUP BY ALL),
+counts AS (SELECT l.cat_id, l.days, count(*) AS at_risk, any_value(l.returned) AS returned
+           FROM lengths l JOIN waits w ON w.cat_id = l.cat_id AND w.wait >= l.days GROUP BY ALL)
+SELECT c.cat_id, CAST(c.days AS INT) AS days, c.at_risk, c.returned, product(1 - e.returned / e.at_risk) AS still_away
+FROM counts c JOIN counts e ON e.cat_id = c.cat_id AND e.days <= c.days GROUP BY ALL
+"""
