@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .components import connected_components
 from .shingles import packed, shingle_set, unpacked
@@ -26,7 +26,7 @@ from .storage import in_slices, join_narrow, return_memory, written
 FREQUENT = 100_000
 #: Most matches that a prefix asks for, and what checking a candidate costs against looking up a shingle.
 MOST_MATCHES, CHECK_COST = 8, 20
-#: Members that are compared at once; larger groups are split into blocks, each pair of blocks compared in its own task.
+#: Members that are compared at once; of larger groups, pairs of blocks are compared, each under a key of its own.
 GROUP_ROWS = 2000
 
 
@@ -95,7 +95,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], order: ShingleOrder, words: i
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         sets = [packed(shingle_set(text, words)) for text in batch["text"].to_pylist()]
-        yield pa.record_batch({"group": batch["group"], "doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.binary())})
+        yield pa.record_batch({"group": batch["group"], "doc_id": batch["doc_id"], "asks": batch["asks"], "shingles": pa.array(sets, pa.binary())})
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -135,7 +135,7 @@ def overlaps(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
 
 
 def _partners(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Members of a group that another one matches often enough and in size.
+    """Members of a group that match one that ``asks``, or ask and are matched, often enough and in size.
 
     Of what two sets share, the prefixes hold all but the rest of the set whose
     prefix ends first. So a pair that links must match in its prefixes as often as
@@ -148,43 +148,47 @@ def _partners(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         hubs, tokens = [np.array(r["hubs"], np.int64) for r in rows], [np.array(r["tokens"], np.int64) for r in rows]
         earlier = [t[h < r["hub"]] for h, t, r in zip(hubs, tokens, rows, strict=True)]
         rests = -(-percent * sizes // 100) - needs
-        kept = np.zeros(len(rows), bool)
-        for start in range(0, len(rows), 512):
-            part = slice(start, start + 512)
+        kept, asks = np.zeros(len(rows), bool), np.array([r["asks"] for r in rows])
+        asking = np.flatnonzero(asks)
+        for start in range(0, len(asking), 512):
+            part = asking[start : start + 512]
             asked = -(-percent * (sizes[part, None] + sizes) // (100 + percent)) - np.maximum(rests[part, None], rests)
-            fits = overlaps(tokens[part], tokens) >= np.maximum(asked, np.minimum(needs[part, None], needs))
+            fits = overlaps([tokens[i] for i in part], tokens) >= np.maximum(asked, np.minimum(needs[part, None], needs))
             fits &= 100 * np.minimum(sizes[part, None], sizes) >= percent * np.maximum(sizes[part, None], sizes)
-            fits[np.arange(len(fits)), np.arange(start, start + len(fits))] = False
+            fits[np.arange(len(part)), part] = False
             if fits.any():
-                fits &= overlaps(earlier[part], earlier) == 0
-            kept[part] = fits.any(axis=1)
+                fits &= overlaps([earlier[i] for i in part], earlier) == 0
+            kept[part] |= fits.any(axis=1)
+            kept |= fits.any(axis=0)
         if kept.any():
             ids = np.array([r["doc_id"] for r in rows])[kept]
-            yield pa.record_batch({"group": pa.array([rows[0]["group"]] * len(ids), pa.string()), "doc_id": ids})
+            yield pa.record_batch({"group": pa.array([rows[0]["group"]] * len(ids), pa.string()), "doc_id": ids, "asks": asks[kept]})
 
 
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links that join the group's documents as all its links do, fewer than it has members.
+    """Links that join a group's documents as all links of those that ``ask`` do, fewer than it has members.
 
     Documents that link to the first one are joined already and needn't be
-    compared with each other; the rest are compared with all.
+    compared with each other. The rest are compared with all if they ask, else
+    with those that ask.
     """
     for rows in _groups(batches):
         ids, sets = np.array([r["doc_id"] for r in rows]), [unpacked(r["shingles"]) for r in rows]
-        sizes = np.array([len(s) for s in sets])
-
-        def linked(some: np.ndarray, sets=sets, sizes=sizes) -> np.ndarray:
-            shared = overlaps([sets[i] for i in some], sets).astype(np.int64)
-            return 100 * shared >= percent * (sizes[some, None] + sizes - shared)
-
-        to_first = linked(np.array([0]))[0]
-        joined = np.where(to_first, 0, np.arange(len(rows)))
-        rest = np.flatnonzero(~to_first)
-        for start in range(0, len(rest), 512):
-            for row in linked(rest[start : start + 512]):
-                classes = np.unique(joined[row])
-                if len(classes) > 1:
-                    joined[np.isin(joined, classes)] = classes[0]
+        sizes, asks, every = np.array([len(s) for s in sets]), np.array([r["asks"] for r in rows]), np.arange(len(rows))
+
+        def linked(some: np.ndarray, others: np.ndarray, sets=sets, sizes=sizes) -> np.ndarray:
+            shared = overlaps([sets[i] for i in some], [sets[i] for i in others]).astype(np.int64)
+            return 100 * shared >= percent * (sizes[some, None] + sizes[others] - shared)
+
+        to_first = linked(every[:1], every)[0]
+        joined = np.where(to_first, 0, every)
+        for rest, others in ((every[~to_first & asks], every), (every[~to_first & ~asks], every[1:][asks[1:]])):
+            for start in range(0, len(rest) if len(others) else 0, 512):
+                part = rest[start : start + 512]
+                for i, row in zip(part, linked(part, others), strict=True):
+                    classes = np.unique(joined[np.append(others[row], i)])
+                    if len(classes) > 1:
+                        joined[np.isin(joined, classes)] = classes[0]
         if (joined != np.arange(len(rows))).any():
             yield pa.record_batch({"a": ids[joined], "b": ids})
 
@@ -193,27 +197,57 @@ def _by_group(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     return rows.repartition("group").sortWithinPartitions("group", "doc_id").mapInArrow(function, schema)
 
 
+def _compare(rows: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` within each ``group`` of ``rows``, checked on whole sets."""
+    partners = _by_group(rows, functools.partial(_partners, percent=percent), "group string, doc_id long, asks boolean")
+    sets = join_narrow(bodies, partners, "doc_id").mapInArrow(functools.partial(_sets, words=words), "group string, doc_id long, asks boolean, shingles binary")
+    return _by_group(sets, functools.partial(_links, percent=percent), "a long, b long")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "hub"), F.greatest(F.col(blocks), F.lit(1))).cast("int")
+
+
 def _find_links(reps: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` between documents of different sets, enough to join every class.
 
     The documents that hold a shingle in their prefixes meet in the group of one of
-    them, the one with the smallest id. Near copies share most shingles, so they
-    meet in a few groups, not in one for each shingle.
+    them, the hub, which has the smallest id. Near copies share most shingles, so
+    they meet in a few groups, not in one for each shingle.
+
+    In a group of more than ``GROUP_ROWS``, every member is compared with the hub
+    first. Those that link to it are joined and needn't meet each other, so a large
+    group of near copies takes work in proportion to its size. Only what is left
+    asks: its blocks meet each other and those of the joined members.
     """
     entries = reps.select("doc_id", F.explode("prefix").alias("token"))
     hubs = entries.groupBy("token").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("token", "hub")
     shared = entries.join(hubs, "token").groupBy("doc_id").agg(F.collect_list(F.struct("hub", "token")).alias("shared"))
     shared = shared.select("doc_id", F.col("shared.hub").alias("hubs"), F.col("shared.token").alias("tokens"))
     members = written(shared.join(reps.select("doc_id", "n_shingles", "need"), "doc_id").withColumn("hub", F.explode(F.array_distinct("hubs"))), "members")
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id", "hub"), "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    grouped = members.join(blocks, "hub").withColumn("own", own).withColumn("other", other).select(
-        F.concat_ws(":", "hub", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "doc_id", "n_shingles", "need", "hub", "hubs", "tokens"
+    large = written(members.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks")).where("blocks > 1"), "large-groups")
+
+    in_large = join_narrow(members, large, "hub")
+    is_hub = F.col("doc_id") == F.col("hub")
+    block = F.explode(F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks"))))
+    # No hub lies before this one, so members meet theirs even if they do so in another group as well.
+    around_hub = in_large.withColumn("block", block).select(
+        F.concat_ws(":", "hub", "block").alias("group"), "doc_id", "n_shingles", "need", is_hub.alias("asks"), F.lit(-(2**63)).alias("hub"), "hubs", "tokens"
     )
-    partners = _by_group(grouped, functools.partial(_partners, percent=percent), "group string, doc_id long")
-    sets = join_narrow(bodies, partners, "doc_id").mapInArrow(functools.partial(_sets, words=words), "group string, doc_id long, shingles binary")
-    return _by_group(sets, functools.partial(_links, percent=percent), "a long, b long")
+    to_hub = written(_compare(around_hub, bodies, words, percent).where("a <> b"), "links-to-hubs")
+
+    joined = to_hub.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), F.lit(True).alias("joined"))
+    marked = in_large.join(joined, ["hub", "doc_id"], "left").withColumn("asks", ~is_hub & F.col("joined").isNull()).select(*members.columns, "asks")
+    blocks = [F.ceil(F.count_if(c) / GROUP_ROWS).cast("int").alias(name) for name, c in (("asking", F.col("asks")), ("quiet", ~F.col("asks")))]
+    split = join_narrow(marked, marked.groupBy("hub").agg(*blocks).where("asking > 0"), "hub")
+    small = join_narrow(members, large.select("hub"), "hub", "left_anti").selectExpr("*", "true AS asks", "1 AS asking", "0 AS quiet")
+    # The asking blocks come first; each meets all, the others meet the asking ones.
+    own = F.when(F.col("asks"), _block("asking")).otherwise(F.col("asking") + _block("quiet"))
+    met = F.when(F.col("asks"), F.col("asking") + F.col("quiet")).otherwise(F.col("asking"))
+    grouped = small.unionByName(split).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).select(
+        F.concat_ws(":", "hub", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "doc_id", "n_shingles", "need", "asks", "hub", "hubs", "tokens"
+    )
+    return _compare(grouped, bodies, words, percent).unionByName(to_hub)
 
 
 def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

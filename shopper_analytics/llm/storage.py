@@ -51,7 +51,7 @@ def join_narrow(df: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -
     """Join wide rows with a table of a few numbers a row.
 
     ``narrow`` is written and counted. Up to ``FEW_ROWS`` rows go to every
-    executor, which saves shuffling the wide rows; more are joined by a shuffle.
+    executor, which saves shuffling the wide rows; for more, Spark chooses the join.
     """
     narrow = written(narrow, "narrow")
-    return df.join(F.broadcast(narrow) if narrow.count() <= FEW_ROWS else narrow.hint("shuffle_hash"), on, how)
+    return df.join(F.broadcast(narrow) if narrow.count() <= FEW_ROWS else narrow, on, how)

@@ -5,9 +5,11 @@ import os
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shopper_analytics.llm import similarity_join
 from shopper_analytics.llm.components import connected_components
 from shopper_analytics.llm.exact_dedup import exact_duplicates
 from shopper_analytics.llm.line_dedup import LineRuns, drop_repeated_lines
@@ -96,6 +98,36 @@ def test_near_duplicate_classes(docs, nothing):
     assert near_duplicate_classes(nothing).count() == 0
 
 
+def test_large_groups_lose_no_link_and_take_work_in_proportion(spark, monkeypatch):
+    # Made-up near copies: most differ from the first in one word, some form classes of their own that touch the others or not.
+    draw = np.random.default_rng(6)
+    base, texts = [f"term{i}" for i in range(60)], {}
+    for i in range(400):
+        changed = list(base)
+        for at in draw.choice(60, 1 if i % 10 else int(draw.integers(1, 5)), replace=False) if i else ():
+            changed[at] = f"other{draw.integers(0, 50)}"
+        texts[i] = " ".join(changed)
+    sets = {i: {tuple(text.split()[j : j + 5]) for j in range(56)} for i, text in texts.items()}
+    classes = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    while any(classes[a] != classes[b] for a, b in links):
+        for a, b in links:
+            classes[a] = classes[b] = min(classes[a], classes[b])
+    assert len(set(classes.values())) > 1
+
+    grouped, by_group = [], similarity_join._by_group
+    monkeypatch.setattr(similarity_join, "_by_group", lambda rows, *rest: (grouped.append(rows), by_group(rows, *rest))[1])
+    monkeypatch.setattr(similarity_join, "GROUP_ROWS", 20)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicate_classes(docs).collect()} == classes
+
+    grouped.clear()
+    same = spark.range(1, 3000).selectExpr("id AS doc_id", f"concat('{' '.join(base)} own', id) AS text")
+    found = near_duplicate_classes(same)
+    assert found.where("component_id <> 1").count() == 0 and found.count() == 2999
+    assert sum(rows.count() for rows in grouped) < 4 * 2999  # 150 blocks that all met each other would be 150 times as many
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     odd = spark.createDataFrame([(100, 100), (None, 3), (200, 201), (200, 201)], "a long, b long")
@@ -126,7 +158,6 @@ def test_best_fit_uses_the_tightest_open_bin():
 def test_packed_pieces_hold_the_tokens(docs, nothing):
     import zlib
 
-    import numpy as np
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
