@@ -149,6 +149,23 @@ def test_mix_meets_targets_and_repeats(spark, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_targets_match_shares_handed_out_step_by_step(spark):
+    # Source b is small and gets more than twice its words at first, so the others share the rest.
+    sizes = {"a": 9000, "b": 500, "c": 7000, "d": 2000, None: 6000}
+    rows = [(1000 * n + i, "w " * 10, source) for n, (source, size) in enumerate(sizes.items()) for i in range(size // 10)]
+    weights = dict(zip(["a", "b", "c", "d", None], [3, 1, 2, 3, 1], strict=True))
+    left, targets = 1.5 * sum(sizes.values()), {}
+    while over := {s: 2 * sizes[s] for s in weights if s not in targets and left * weights[s] / sum(weights[o] for o in weights if o not in targets) > 2 * sizes[s]}:
+        targets |= over
+        left -= sum(over.values())
+    open_weights = sum(weights[s] for s in weights if s not in targets)
+    targets |= {s: left * weights[s] / open_weights for s in weights if s not in targets}
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = {r["source"]: (r["target"], r["taken"]) for r in mix.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()}
+    assert {s: target for s, (target, _) in found.items()} == pytest.approx(targets)
+    assert all(abs(taken - target) <= 20 for target, taken in found.values())
+
+
 def test_best_fit_uses_the_tightest_open_bin():
     assert best_fit([6, 5, 4, 5, 3], 10, 8) == ([0, 1, 0, 1, 2], [0, 0, 6, 5, 0])
     # With one open bin, the fuller of two closes.

@@ -1,6 +1,7 @@
 """Page, vector and model operators on small made-up rows."""
 
 import math
+import re
 import tracemalloc
 
 import numpy as np
@@ -35,6 +36,39 @@ def test_url_rules_and_aliases(spark):
     assert judge_urls(pages.where("false"), RULES, page_links(pages)).count() == 0
 
 
+def test_verdicts_match_rules_and_aliases_followed_one_by_one(spark):
+    draw = np.random.default_rng(11)
+    pick = lambda values: values[draw.integers(0, len(values))]
+    address = lambda: pick(["", "www.", "a.b."]) + pick(["good.net", "other.net", "bad.org", "fine.org", "x.com"]) + pick(["", "/", "/en/1", "/en", "/de/2"])
+    urls = [f"http://{address()}{pick(['', '', '?id=1', '?id=2'])}" for _ in range(300)] + [None, "no address", "://"] * 2
+    links = [(pick(urls[:300]), pick(urls[:300])) for _ in range(60)]
+
+    def parts(url):
+        found = re.match(r".*?://([^/?#]*)([^?#]*)([^#]*)", url or "")
+        return found.groups() if found else ("", "", "")
+
+    def rule(url):
+        host, path, _ = parts(url)
+        fits = [(len(h + p), h + p, verdict) for h, p, verdict in RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return max(fits)[1:] if fits else (None, None)
+
+    alike = {parts(url): {parts(url)} for url in urls}
+    for a, b in links:
+        both = alike[parts(a)] | alike[parts(b)]
+        alike.update(dict.fromkeys(both, both))
+    stated = {parts(url): rule(url)[1] for url in urls}
+
+    def verdict(url):
+        others = {stated[node] for node in alike[parts(url)]}
+        return rule(url)[1] or ("allow" if "allow" in others or "block" not in others else "block")
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    edges = spark.createDataFrame([parts(a) + parts(b) for a, b in links], "host string, path string, query string, to_host string, to_path string, to_query string")
+    found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judge_urls(pages, RULES, edges).collect()}
+    assert found == {i: (*parts(url)[:2], rule(url)[0], verdict(url)) for i, url in enumerate(urls)}
+    assert sum(rule(url)[1] is None and verdict(url) == "block" for url in urls) > 5
+
+
 def test_aliases_keep_their_query_and_need_a_host(spark):
     to_blocked = '<link rel="canonical" href="http://bad.org/z">'
     pages = spark.createDataFrame(
@@ -110,6 +144,21 @@ def test_language_of_unseen_texts(spark):
     assert all(r["lang_pred"] == r["expected"] and r["rejected"] == (r["expected"] == "und") and 0 <= r["score"] <= 1 for r in found)
 
 
+def test_narrow_margins_reject_texts_of_any_length(spark):
+    # Made-up languages; a text half in each is as close to one as to the other.
+    words = {"aa": [f"kalo{a}{b}" for a in "aeiou" for b in "mntr"], "bb": [f"{a}{b}üsch" for a in "gdfw" for b in "rlnst"]}
+    labelled = spark.createDataFrame([(" ".join(words[lang]), lang) for lang in words], "text string, lang string")
+    long = " ".join(words["aa"]) + " "
+    texts = [("zq", True), ("zq zq", True), ("qxz jvw " * 3000, True), (long, False), (long * 500, False)]
+    docs = spark.createDataFrame(texts, "text string, expected boolean")
+    dictionaries = language_dictionaries(labelled)
+    found = identify_language(docs, dictionaries, least_margin=0.01).collect()
+    assert [r["rejected"] for r in found] == [r["expected"] for r in found]
+    assert identify_language(docs.where("false"), dictionaries).count() == 0
+    assert language_dictionaries(labelled.where("false")) == {}
+    assert {(r["lang_pred"], r["rejected"]) for r in identify_language(docs, {}).collect()} == {("und", True)}
+
+
 def test_copies_of_a_text_fill_one_place_of_a_dictionary(spark):
     texts = [f"text {'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}" for i in range(50)]
     labelled = spark.createDataFrame([(text, "aa") for text in texts for _ in range(200)], "text string, lang string")
