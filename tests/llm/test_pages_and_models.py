@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 from pyspark.sql import functions as F
 
-from shopper_analytics.llm import toxicity
+from shopper_analytics.llm import toxicity, vector_search
 from shopper_analytics.llm.language import identify_language, language_dictionaries
 from shopper_analytics.llm.main_text import PageText, extract_main_text
 from shopper_analytics.llm.toxicity import fit_toxicity, score_toxicity
@@ -133,6 +133,23 @@ def test_vector_search_matches_all_products(spark):
     assert search_top_k(frame.where("false"), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_later_blocks_return_what_reaches_the_kth_score(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 60)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)
+    visits, visit = [], vector_search._visit
+    monkeypatch.setattr(vector_search, "_visit", lambda *args: (visits.append(visit(*args)), visits[-1])[1])
+    whole = np.random.default_rng(9).integers(-3, 4, (1500, 6))  # few values, so that scores tie
+    frame = spark.createDataFrame([(i, [float(x) / 64 for x in v]) for i, v in enumerate(whole)], "vec_id long, embedding array<float>")
+    found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in search_top_k(frame, F.col("vec_id") % 50 == 0, k=5).collect()}
+    expected = {}
+    for q in range(0, 1500, 50):
+        best = sorted((-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q)[:5]
+        expected |= {(q, rank): (i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert found == expected
+    first, later = (rows.count() for rows in visits)
+    assert first == 30 * 5 * 5 and later < 0.5 * 30 * 5 * 20  # 5 blocks in full, 20 from the floor on
+
+
 def test_language_of_unseen_texts(spark):
     # Made-up languages with their own syllables.
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schre", "gön", "fla", "ühm"]}
