@@ -1,6 +1,7 @@
 """Co-purchases, seller recommendations and shopper segments."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,26 @@ def test_segments_of_few_and_no_shoppers(spark):
     groups = [row["segment"] for row in found]
     assert groups[0] == groups[1] and len(set(groups)) == 3
     assert segments.shopper_segments(log_of(spark, [])).count() == 0
+
+
+def test_blocks_of_shoppers_and_sellers_lose_no_recommendation(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "SHOPPER_BLOCK", 7)
+    monkeypatch.setattr(recommendations, "SELLER_BLOCK", 9)
+    bought = {(1, seller) for seller in range(38)} | {(user, seller) for user in range(2, 20) for seller in (user, 38, 39)}
+    found = recommendations.recommend_sellers(log_of(spark, [(user, 1, seller, PURCHASE) for user, seller in sorted(bought)]), k=50).toPandas()
+    new = {(user, seller) for user in range(1, 20) for seller in range(40)} - bought
+    assert len(found) == len(new) and set(zip(found["user_id"], found["seller_id"], strict=True)) == new
+
+
+def test_best_of_block_matches_sorting_all_scores():
+    draw = np.random.default_rng(6)
+    likes, tastes = draw.integers(0, 3, (50, 2)), draw.integers(0, 3, (600, 2))  # small numbers, so that many scores are equal
+    ids = draw.permutation(50) * 10
+    bought = [draw.choice(600, draw.integers(0, 200), replace=False) for _ in tastes]
+    shoppers = pa.table({"user_id": range(600), "features": pa.array(tastes.astype("float32").tolist()), "bought": pa.array([x.tolist() for x in bought], pa.list_(pa.int64()))})
+    sellers = pa.table({"seller_id": ids, "features": pa.array(likes.astype("float32").tolist())})
+    expected = []
+    for user, taste in enumerate(tastes):
+        offers = sorted((-int(taste @ like), int(seller)) for seller, like in zip(ids, likes, strict=True) if seller not in bought[user])
+        expected += [(user, seller, -score) for score, seller in offers[:5]]
+    assert [tuple(row.values()) for row in recommendations._best_of_block(shoppers, sellers, 5).to_pylist()] == expected
