@@ -9,10 +9,11 @@ shopper is spread over many tasks before its values are counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import codes
+from ..operators.dealing import deal
 
 
 def action_type_counts(log: DataFrame) -> DataFrame:
@@ -91,10 +92,19 @@ def festival_share_by_seller(log: DataFrame, festival_day: str = FESTIVAL_DAY) -
     )
 
 
+def _day_number() -> Column:
+    """The day as the number MMDD: groupings keep a number's minimum in place, but sort all rows for a text's."""
+    return codes.day_of().cast("int")
+
+
+def _day_text(number: str) -> Column:
+    return F.lpad(F.col(number).cast("string"), 4, "0").alias(number)
+
+
 def _distinct_per_user(rows: DataFrame, col: str, name: str) -> DataFrame:
     """user_id and the number of distinct non-null values of ``col``, by two plain groupings."""
     return (
-        rows.where(F.col(col).isNotNull())
+        deal(rows.where(F.col(col).isNotNull()).select("user_id", col), "user_id", col)
         .groupBy("user_id", col)
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("user_id")
@@ -107,14 +117,15 @@ def user_activity_summary(log: DataFrame) -> DataFrame:
 
     Counts by type are first summed per (shopper, day), which also yields the
     distinct days as the non-null day rows of the second grouping; items and
-    sellers are each their own two-level grouping. All three results are
-    hash partitioned on user_id, so the joins that put them side by side add
-    no shuffle.
+    sellers are each their own two-level grouping. Rows are dealt to the tasks
+    by both keys first, as most shoppers meet an item, seller or day only a few
+    times. All three results are hash partitioned on user_id, so the joins that
+    put them side by side add no shuffle.
     """
     a = F.col("action_type")
     rows = log.where(F.col("user_id").isNotNull())
     per_day = (
-        rows.withColumn("day", codes.day_of())
+        deal(rows.select("user_id", _day_number().alias("day"), "action_type"), "user_id", "day")
         .groupBy("user_id", "day")
         .agg(
             F.count(F.lit(1)).alias("actions"),
@@ -142,8 +153,8 @@ def user_activity_summary(log: DataFrame) -> DataFrame:
         F.coalesce("items", zero).alias("items"),
         F.coalesce("sellers", zero).alias("sellers"),
         "active_days",
-        "first_day",
-        "last_day",
+        _day_text("first_day"),
+        _day_text("last_day"),
     )
 
 

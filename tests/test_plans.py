@@ -61,3 +61,13 @@ def test_young_seller_ranking_joins_aggregated_rows_not_raw_actions(spark, data_
     join_at = text.index("Join")
     assert "HashAggregate" in text[text.index("Scan parquet"):] and join_at > 0
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def dealt(df):
+    """How many groupings get rows that were dealt to a fixed number of tasks; how many sort their input."""
+    text = plan(df)
+    return text.count("REPARTITION_BY_NUM"), text.count("SortAggregate")
+
+
+def test_shopper_summaries_group_rows_that_were_dealt_out(spark, data_root):
+    assert dealt(jobs.user_activity_summary(spark, f"{data_root}/sf0.001")) == (3, 0)
