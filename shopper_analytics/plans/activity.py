@@ -200,20 +200,18 @@ def pair_activity_span(log: DataFrame) -> DataFrame:
     """Per (user_id, merchant_id): first_day, last_day, active_days and actions with a day.
 
     Counted per (shopper, merchant, day) first, so the distinct days are the
-    rows of the second grouping.
+    rows of the second grouping. Both groupings run where the pair's rows were
+    dealt to, with one shuffle.
     """
-    per_day = (
-        log.withColumn("day", codes.day_of())
-        .where(F.col("day").isNotNull())
-        .groupBy("user_id", F.col("seller_id").alias("merchant_id"), "day")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_day.groupBy("user_id", "merchant_id").agg(
+    days = log.select("user_id", F.col("seller_id").alias("merchant_id"), _day_number().alias("day")).where(F.col("day").isNotNull())
+    per_day = deal(days, "user_id", "merchant_id").groupBy("user_id", "merchant_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    spans = per_day.groupBy("user_id", "merchant_id").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.count(F.lit(1)).alias("active_days"),
         F.sum("n").cast("long").alias("actions"),
     )
+    return spans.select("user_id", "merchant_id", _day_text("first_day"), _day_text("last_day"), "active_days", "actions")
 
 
 # A calendar day MMDD after trimming spaces (February up to 29), else null; shared by the SQL below.

@@ -71,3 +71,8 @@ def dealt(df):
 
 def test_shopper_summaries_group_rows_that_were_dealt_out(spark, data_root):
     assert dealt(jobs.user_activity_summary(spark, f"{data_root}/sf0.001")) == (3, 0)
+
+
+def test_pair_spans_are_grouped_where_their_rows_were_dealt(spark, data_root):
+    df = jobs.pair_activity_span(spark, f"{data_root}/sf0.001")
+    assert dealt(df) == (1, 0) and plan(df).count("Exchange") == 1
