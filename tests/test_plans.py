@@ -76,3 +76,7 @@ def test_shopper_summaries_group_rows_that_were_dealt_out(spark, data_root):
 def test_pair_spans_are_grouped_where_their_rows_were_dealt(spark, data_root):
     df = jobs.pair_activity_span(spark, f"{data_root}/sf0.001")
     assert dealt(df) == (1, 0) and plan(df).count("Exchange") == 1
+
+
+def test_bought_pairs_are_dealt_out_before_they_are_counted(spark, data_root):
+    assert dealt(jobs.items_bought_together(spark, f"{data_root}/sf0.001")) == (3, 0)
